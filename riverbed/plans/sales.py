@@ -212,7 +212,7 @@ def customer_rows(customers: DataFrame, locations: DataFrame, erp: DataFrame) ->
 def dim_customers(customers: DataFrame, locations: DataFrame, erp: DataFrame) -> DataFrame:
     """Customer dimension with ``customer_key`` 1..n by customer id, then the other columns."""
     rows = customer_rows(customers, locations, erp)
-    numbered = sequence_key(rows, [F.col(c).asc_nulls_first() for c in rows.columns], "customer_key")
+    numbered = sequence_key(rows, [F.col(c).asc_nulls_last() for c in rows.columns], "customer_key")
     return numbered.select("customer_key", *rows.columns)
 
 
@@ -239,7 +239,7 @@ def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
     """Product dimension with ``product_key`` 1..n by product key, start date and id."""
     rows = product_rows(products, categories)
     order = ["_prd_key", "start_date", "product_id"] + [c for c in rows.columns if c not in ("_prd_key", "start_date", "product_id")]
-    numbered = sequence_key(rows, [F.col(c).asc_nulls_first() for c in order], "product_key")
+    numbered = sequence_key(rows, [F.col(c).asc_nulls_last() for c in order], "product_key")
     return numbered.select("product_key", *[c for c in rows.columns if c != "_prd_key"])
 
 
@@ -393,7 +393,7 @@ def orders_wide_job(spark: SparkSession, root: str) -> DataFrame:
         F.col("sls_price").alias("price"),
     )
     order = ["order_number", "product_key", "customer_key"] + [c for c in rows.columns if c not in ("order_number", "product_key", "customer_key")]
-    numbered = sequence_key(rows, [F.col(c).asc_nulls_first() for c in order], "id")
+    numbered = sequence_key(rows, [F.col(c).asc_nulls_last() for c in order], "id")
     return numbered.select("id", *rows.columns)
 
 
@@ -408,7 +408,7 @@ def profit_extract_job(spark: SparkSession, root: str) -> DataFrame:
         (F.col("sales_amount") - F.col("product_cost") * F.col("quantity")).alias("profit"),
     )
     order = ["order_number", "product_key", "customer_key"] + [c for c in rows.columns if c not in ("order_number", "product_key", "customer_key")]
-    numbered = sequence_key(rows, [F.col(c).asc_nulls_first() for c in order], "row_id")
+    numbered = sequence_key(rows, [F.col(c).asc_nulls_last() for c in order], "row_id")
     return numbered.select("row_id", *rows.columns)
 
 
