@@ -45,3 +45,16 @@ def wall_clock(text: Column) -> Column:
     trimmed = F.trim(text)
     cast = F.regexp_replace(trimmed, "T", " ").try_cast("timestamp_ntz")
     return F.when(trimmed.rlike(_WALL_CLOCK_SHAPE), cast)
+
+
+_EPOCH_NTZ = "1970-01-01 00:00:00"
+
+
+def epoch_seconds(ts: Column) -> Column:
+    """Whole seconds of a wall-clock (TIMESTAMP_NTZ) value since 1970-01-01, fraction dropped.
+
+    Computed on the wall clock itself, so the session time zone and its
+    daylight-saving jumps never enter.
+    """
+    epoch = F.lit(_EPOCH_NTZ).cast("timestamp_ntz")
+    return F.timestamp_diff("SECOND", epoch, ts.cast("timestamp_ntz"))

@@ -6,7 +6,7 @@ landed tables, and returns a DataFrame.
 
 from __future__ import annotations
 
-from riverbed.plans import names, sales, taxi
+from riverbed.plans import bike, names, sales, taxi
 
 JOBS = {
     # taxi
@@ -59,4 +59,17 @@ JOBS = {
     "top_names_per_year": names.top_names_per_year_job,
     "top_names_in_range": names.top_names_in_range_job,
     "enrichment_candidates": names.enrichment_candidates_job,
+    # bike
+    "bike_clean_trips": bike.clean_trips_job,
+    "bike_weather_hourly": bike.weather_hourly_job,
+    "bike_trip_facts": bike.trip_facts_job,
+    "bike_top_start_stations": bike.top_start_stations_job,
+    "bike_top_end_stations": bike.top_end_stations_job,
+    "bike_monthly_rides_by_rider": bike.monthly_rides_by_rider_job,
+    "bike_monthly_rides_by_vehicle": bike.monthly_rides_by_vehicle_job,
+    "bike_rides_by_hour": bike.rides_by_hour_job,
+    "bike_peak_hours_weather": bike.peak_hours_job,
+    "bike_fact_tests": bike.fact_tests_job,
+    "bike_archive_listing": bike.archive_listing_job,
+    "bike_pending_archives": bike.pending_archives_job,
 }
