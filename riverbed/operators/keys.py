@@ -72,44 +72,77 @@ def latest_with_ties(df: DataFrame, key: str, ts: str) -> DataFrame:
     return valid.join(latest, on=[key, ts], how="left_semi")
 
 
-def sequence_key(
-    df: DataFrame,
-    order: Sequence[ColumnLike],
-    name: str,
-    partitions: int | None = None,
-) -> DataFrame:
-    """Add ``name`` numbering rows 1..n in the given total order, without one-task windows.
+def _range_tagged(df: DataFrame, order: Sequence[ColumnLike], partitions: int | None = None) -> DataFrame:
+    """Rows range-partitioned and sorted on ``order``, tagged with ``_seq_mid``, checkpointed.
 
-    The rows are range-partitioned on the order and sorted within partitions;
-    each row's position is its partition's offset (the row count of all
-    earlier partitions) plus its index inside the partition. The tagged rows
-    are checkpointed to the shared checkpoint folder so that the sampled range
-    boundaries, and therefore the numbers, stay fixed if tasks are retried.
-    The offset table has one row per partition and is broadcast.
+    ``_seq_mid`` holds the partition index above bit 33 and the position
+    inside the partition below it. The checkpoint (to the shared checkpoint
+    folder) fixes the sampled range boundaries, so every later use and every
+    retried task sees the same tags.
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = [_col(c) for c in order]
-    tagged = (
+    return (
         df.repartitionByRange(n, *cols)
         .sortWithinPartitions(*cols)
         .withColumn("_seq_mid", F.monotonically_increasing_id())
         .checkpoint(eager=True)
     )
-    part = F.shiftright(F.col("_seq_mid"), _PARTITION_BITS)
+
+
+def _part() -> Column:
+    return F.shiftright(F.col("_seq_mid"), _PARTITION_BITS)
+
+
+def sequence_key(
+    df: DataFrame,
+    order: Sequence[ColumnLike],
+    name: str,
+    partitions: int | None = None,
+) -> DataFrame:
+    """Add ``name`` numbering rows 1..n in the given total order, without one-task windows.
+
+    The rows are range-partitioned on the order and sorted within partitions;
+    each row's position is its partition's offset (the row count of all
+    earlier partitions) plus its index inside the partition. The offset table
+    has one row per partition and is broadcast.
+    """
+    tagged = _range_tagged(df, order, partitions)
     local = F.col("_seq_mid").bitwiseAND(F.lit((1 << _PARTITION_BITS) - 1))
-    counts = tagged.groupBy(part.alias("_seq_part")).agg(F.count(F.lit(1)).alias("_seq_n"))
+    counts = tagged.groupBy(_part().alias("_seq_part")).agg(F.count(F.lit(1)).alias("_seq_n"))
     before = Window.orderBy("_seq_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
         "_seq_part", F.coalesce(F.sum("_seq_n").over(before), F.lit(0)).alias("_seq_offset")
     )
-    numbered = tagged.join(F.broadcast(offsets), part == F.col("_seq_part"))
+    numbered = tagged.join(F.broadcast(offsets), _part() == F.col("_seq_part"))
     return numbered.withColumn(name, F.col("_seq_offset") + local + 1).drop(
         "_seq_mid", "_seq_part", "_seq_offset"
     )
 
 
+def running_max_before(
+    df: DataFrame, order: Sequence[ColumnLike], value: str, out: str, partitions: int | None = None
+) -> DataFrame:
+    """Add ``out``: the largest ``value`` over all rows strictly before each row in ``order``.
+
+    Null for the first row. Each range partition contributes its maximum to a
+    one-row-per-partition table whose prefix maxima are broadcast back; inside
+    a partition a running window adds the rows before. No task sees more than
+    its own range.
+    """
+    tagged = _range_tagged(df, order, partitions).withColumn("_rm_part", _part())
+    per_part = tagged.groupBy("_rm_part").agg(F.max(value).alias("_rm_pmax"))
+    earlier = Window.orderBy("_rm_part").rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_part.select("_rm_part", F.max("_rm_pmax").over(earlier).alias("_rm_carry"))
+    inside = Window.partitionBy("_rm_part").orderBy("_seq_mid").rowsBetween(Window.unboundedPreceding, -1)
+    joined = tagged.join(F.broadcast(carry), "_rm_part")
+    return joined.withColumn(out, F.greatest(F.col("_rm_carry"), F.max(value).over(inside))).drop(
+        "_rm_part", "_rm_carry", "_seq_mid"
+    )
+
+
 def fill_from_neighbors(
     df: DataFrame, target: str, source: str, order: Sequence[ColumnLike]
 ) -> DataFrame:

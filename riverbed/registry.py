@@ -6,7 +6,7 @@ landed tables, and returns a DataFrame.
 
 from __future__ import annotations
 
-from riverbed.plans import bike, names, sales, taxi
+from riverbed.plans import bike, names, sales, streams, taxi
 
 JOBS = {
     # taxi
@@ -72,4 +72,13 @@ JOBS = {
     "bike_fact_tests": bike.fact_tests_job,
     "bike_archive_listing": bike.archive_listing_job,
     "bike_pending_archives": bike.pending_archives_job,
+    # stations, ticks and green trip streams
+    "station_info_ingest": streams.station_info_job,
+    "station_status_ingest": streams.station_status_job,
+    "station_latest_status": streams.latest_status_job,
+    "station_availability": streams.station_availability_job,
+    "station_total_docks": streams.total_docks_job,
+    "tick_events_ingest": streams.tick_events_job,
+    "tick_minute_counts": streams.tick_minute_counts_job,
+    "green_trip_events": streams.green_trip_events_job,
 }
