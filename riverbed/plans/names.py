@@ -209,3 +209,63 @@ def top_names_in_range_job(spark: SparkSession, root: str) -> DataFrame:
 def enrichment_candidates_job(spark: SparkSession, root: str) -> DataFrame:
     """The 1,001 most frequent names as enrichment lookup keys."""
     return enrichment_candidates(_names(spark, root))
+
+
+# ---------------------------------------------------------------- enrichment from landed payloads
+
+
+def latest_searches(messages: DataFrame) -> DataFrame:
+    """The newest people-search message per searched name."""
+    from riverbed.operators.keys import latest_per_key
+
+    searches = messages.where(F.col("source") == "people_search").select("msg_key", "value", "received_at", "msg_id")
+    return latest_per_key(searches.where(F.col("msg_key").isNotNull()), ["msg_key"], ["received_at", "msg_id"])
+
+
+ENRICHMENT_SCHEMA = (
+    "name string, full_name string, title string, dob string, dod string, nationality string, status string"
+)
+
+
+def resume_enrichment(previous: DataFrame, requested: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Next version of the enrichment table.
+
+    Names already marked ``filled`` are skipped; the other requested names
+    lose their earlier (partial) rows and take the fresh ones.
+    """
+    filled = previous.where(F.col("status") == "filled").select("name").distinct()
+    todo = requested.select("name").distinct().join(filled, "name", "left_anti")
+    kept = previous.join(todo, "name", "left_anti")
+    added = fresh.join(todo, "name", "left_semi")
+    return kept.unionByName(added)
+
+
+def figure_enrichment_job(spark: SparkSession, root: str) -> DataFrame:
+    """Historical figures per searched name, written as a versioned enrichment table.
+
+    The run is repeated once on the same table: the second pass finds every
+    name filled and writes an identical version.
+    """
+    import os
+
+    from riverbed.operators.extract import extract_figures
+    from riverbed.session import scratch_path
+    from riverbed.streaming.sinks import read_version, write_version
+
+    messages = read_table(spark, root, "landed_messages")
+    latest = latest_searches(messages)
+    requested = latest.select(F.col("msg_key").alias("name"))
+    fresh = extract_figures(latest)
+    table = os.path.join(scratch_path(spark, "figures"), "table")
+    for run in (1, 2):
+        write_version(fresh, run, table, ENRICHMENT_SCHEMA, lambda prev, rows: resume_enrichment(prev, requested, rows))
+    return read_version(spark, table, ENRICHMENT_SCHEMA)
+
+
+def name_meaning_job(spark: SparkSession, root: str) -> DataFrame:
+    """Meaning text per landed name page: the text of its first ``div.namedef``."""
+    from riverbed.operators.extract import extract_html_text
+
+    pages = read_table(spark, root, "landed_messages").where(F.col("source") == "name_meaning_page")
+    found = extract_html_text(pages.withColumn("_html", F.col("value").cast("string")), "_html", "div", "namedef", "meaning")
+    return found.select("msg_id", F.col("msg_key").alias("name"), "meaning")

@@ -614,3 +614,77 @@ def key_checks(tables: dict[str, DataFrame]) -> DataFrame:
 def key_checks_job(spark: SparkSession, root: str) -> DataFrame:
     """Repeated key values of the cleaned sales tables."""
     return key_checks(cleaned_tables(spark, root))
+
+
+# ---------------------------------------------------------------- sinks
+
+
+# Export order of the customer table: id, then create date, number and names, then the rest.
+CUSTOMER_EXPORT_ORDER = [
+    "cst_id", "cst_create_date", "cst_key", "cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr",
+]
+
+
+def export_customers(spark: SparkSession, customers: DataFrame, path: str) -> DataFrame:
+    """Export cleaned customers as CSV in id order, then read the files back with line numbers."""
+    from riverbed.sources.files import export_csv_ordered, number_exported_lines, read_csv_text
+
+    columns = customers.columns
+    export_csv_ordered(customers, path, [F.col(c).asc_nulls_last() for c in CUSTOMER_EXPORT_ORDER])
+    back = read_csv_text(spark, path, columns)
+    typed = [
+        F.col("cst_id").cast("bigint").asc_nulls_last(),
+        F.col("cst_create_date").cast("date").asc_nulls_last(),
+    ] + [F.col(c).asc_nulls_last() for c in CUSTOMER_EXPORT_ORDER[2:]]
+    numbered = number_exported_lines(back, typed)
+    return numbered.select(
+        F.col("line_no").cast("bigint").alias("line_no"), *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in columns]
+    )
+
+
+def customer_export_job(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned customers exported to CSV and read back in file order."""
+    from riverbed.session import scratch_path
+
+    return export_customers(spark, clean_customers_job(spark, root), scratch_path(spark, "customer-export"))
+
+
+def load_warehouse(spark: SparkSession, root: str, target: str, strict: bool = False) -> DataFrame:
+    """Clean the six exports and fully replace the warehouse tables, parents first.
+
+    Each cleaned table is written once; its row and null-cell counts are
+    read from the written Parquet, a column scan. A table with null cells
+    fails the gate: it is moved out of the warehouse into ``rejected/`` and
+    reported (with ``strict`` the load raises instead). Declared keys are
+    checked and their repeats written to ``_key_checks``. Reruns replace.
+    """
+    import os
+
+    from riverbed.operators.quality import null_cells
+
+    tables = cleaned_tables(spark, root)
+    report = []
+    for name in LOAD_ORDER:
+        staging = os.path.join(target, "_staging", name)
+        tables[name].write.mode("overwrite").parquet(staging)
+        written = spark.read.parquet(staging)
+        stats = written.agg(F.count(F.lit(1)).alias("row_count"), null_cells(written).alias("null_cells")).collect()[0]
+        passed = stats["null_cells"] == 0
+        if not passed and strict:
+            raise ValueError(f"{name} has {stats['null_cells']} null cells")
+        final = os.path.join(target, name if passed else os.path.join("rejected", name))
+        written.write.mode("overwrite").parquet(final)
+        report.append((name, int(stats["row_count"]), int(stats["null_cells"])))
+    key_checks({n: spark.read.parquet(os.path.join(target, "_staging", n)) for n in LOAD_ORDER}).write.mode(
+        "overwrite"
+    ).parquet(os.path.join(target, "_key_checks"))
+    return spark.createDataFrame(report, "table_name string, row_count bigint, null_cells bigint")
+
+
+def warehouse_load_job(spark: SparkSession, root: str) -> DataFrame:
+    """Full warehouse load, run twice to show that a rerun replaces rather than appends."""
+    from riverbed.session import scratch_path
+
+    target = scratch_path(spark, "warehouse")
+    load_warehouse(spark, root, target)
+    return load_warehouse(spark, root, target)

@@ -6,7 +6,7 @@ landed tables, and returns a DataFrame.
 
 from __future__ import annotations
 
-from riverbed.plans import bike, names, sales, streams, taxi
+from riverbed.plans import bike, messages, names, sales, streams, taxi
 
 JOBS = {
     # taxi
@@ -46,6 +46,8 @@ JOBS = {
     "bottom_products_by_revenue": sales.bottom_products_job,
     "sales_null_audit": sales.null_audit_job,
     "sales_key_checks": sales.key_checks_job,
+    "sales_customer_export": sales.customer_export_job,
+    "sales_warehouse_load": sales.warehouse_load_job,
     # names
     "names_summary": names.names_summary_job,
     "enduring_names": names.enduring_names_job,
@@ -81,4 +83,9 @@ JOBS = {
     "tick_events_ingest": streams.tick_events_job,
     "tick_minute_counts": streams.tick_minute_counts_job,
     "green_trip_events": streams.green_trip_events_job,
+    # landed message validation, publishing and enrichment
+    "message_decode_quarantine": messages.quarantine_job,
+    "trips_publish_json": messages.publish_green_trips_job,
+    "names_figure_enrichment": names.figure_enrichment_job,
+    "name_meaning_extract": names.name_meaning_job,
 }
