@@ -178,3 +178,32 @@ def extract_html_text(pages: DataFrame, html_col: str, tag: str, css_class: str,
         return html.map(lambda h: element_text(h, tag, css_class))
 
     return pages.withColumn(out, _text(F.col(html_col))).where(F.col(out).isNotNull())
+
+
+# Station feed snapshots: {"data": {"stations": [...]}}, as the feed publishes them.
+STATION_INFO_FEED = (
+    "data struct<stations: array<struct<station_id: string, name: string, lon: double, lat: double, capacity: int>>>"
+)
+STATION_STATUS_FEED = (
+    "data struct<stations: array<struct<station_id: string, num_docks_available: int, num_bikes_disabled: int, "
+    "num_ebikes_available: int, is_renting: int, num_docks_disabled: int, num_bikes_available: int, "
+    "is_returning: int>>>"
+)
+
+
+def flatten_station_feed(payloads: DataFrame, kind: str) -> DataFrame:
+    """One row per element of ``data.stations`` of every feed snapshot in ``value``.
+
+    ``kind="information"`` keeps five fields (``lon``/``lat`` renamed to
+    ``longitude``/``latitude``); ``kind="status"`` keeps the eight status fields.
+    Other columns of ``payloads`` are carried along.
+    """
+    schema = STATION_INFO_FEED if kind == "information" else STATION_STATUS_FEED
+    carried = [c for c in payloads.columns if c != "value"]
+    rows = payloads.select(*carried, F.explode(F.from_json(payload_text(), schema)["data"]["stations"]).alias("s"))
+    if kind == "information":
+        return rows.select(
+            *carried, "s.station_id", "s.name", F.col("s.lon").alias("longitude"),
+            F.col("s.lat").alias("latitude"), "s.capacity",
+        )
+    return rows.select(*carried, "s.*")

@@ -294,3 +294,81 @@ def pending_archives_job(spark: SparkSession, root: str) -> DataFrame:
     """Archives whose months have not all landed."""
     archives = archive_listing(read_table(spark, root, "landed_messages"))
     return pending_archives(archives, read_table(spark, root, "bike_trips"))
+
+
+# ---------------------------------------------------------------- files and monthly loads
+
+
+def read_trip_layouts(spark: SparkSession, folders: list[str]) -> DataFrame:
+    """Trip CSV folders of possibly different header layouts, unified into one typed layout.
+
+    Each folder holds files of one layout and is read on its own (a
+    multi-file CSV read binds columns by position); the frames are then
+    renamed, pruned and unioned by name.
+    """
+    out = None
+    for folder in folders:
+        frame = unify_layout(spark.read.option("header", True).csv(folder))
+        out = frame if out is None else out.unionByName(frame)
+    return out
+
+
+def unified_trips(df: DataFrame) -> DataFrame:
+    """Unified trip rows without the duration column (the layout of landed files)."""
+    return df.select(*[c for c, _ in TRIP_LAYOUT])
+
+
+def land_archive_rows(rows: DataFrame, landing: str) -> DataFrame:
+    """Archive rows with year and month from the member name's ``YYYYMM`` prefix, landed by period.
+
+    A member without the prefix fails the job. Rows are written under
+    ``year=/month=`` folders of ``landing`` and read back.
+    """
+    from riverbed.sources.lake import append_partitions
+
+    period = F.regexp_extract(F.col("member"), r"^(\d{6})", 1)
+    checked = F.when(period != "", period).otherwise(
+        F.raise_error(F.concat(F.lit("member without a YYYYMM prefix: "), F.col("member")))
+    )
+    landed = rows.withColumn("_period", checked).select(
+        *[c for c in rows.columns if c != "member"],
+        F.substring("_period", 1, 4).cast("int").alias("year"),
+        F.substring("_period", 5, 2).cast("int").alias("month"),
+    )
+    append_partitions(landed, landing, ["year", "month"])
+    return rows.sparkSession.read.parquet(landing)
+
+
+def refresh_pending_months(
+    spark: SparkSession, landed: DataFrame, clean_root: str, table: str | None = None
+) -> DataFrame:
+    """Clean every landed month that has no clean output yet, and report what was done.
+
+    Pending months are the landed (year, month) periods missing from the
+    clean lake; that set is small (one row per month), so it is collected
+    and turned into a literal partition filter that prunes the landed scan.
+    Their partitions are replaced (dynamic overwrite), registered in the
+    catalog when ``table`` is given, and counted. A second run finds
+    nothing and returns no rows.
+    """
+    from riverbed.sources.lake import register_partitions, replace_partitions, stored_periods
+
+    periods = landed.select("year", "month").distinct()
+    pending = periods.join(stored_periods(spark, clean_root), ["year", "month"], "left_anti").collect()
+    schema = "year int, month int, rows_in bigint, rows_out bigint"
+    if not pending:
+        return spark.createDataFrame([], schema)
+    wanted = None
+    for row in pending:
+        term = (F.col("year") == row["year"]) & (F.col("month") == row["month"])
+        wanted = term if wanted is None else (wanted | term)
+    rows = landed.where(wanted)
+    rows_in = rows.groupBy("year", "month").agg(F.count(F.lit(1)).alias("rows_in"))
+    replace_partitions(clean_trips(rows), clean_root, ["year", "month"])
+    if table:
+        register_partitions(spark, table)
+    rows_out = spark.read.parquet(clean_root).where(wanted).groupBy("year", "month").agg(F.count(F.lit(1)).alias("rows_out"))
+    report = rows_in.join(rows_out, ["year", "month"], "left")
+    return report.select(
+        "year", "month", F.col("rows_in").cast("bigint"), F.coalesce(F.col("rows_out"), F.lit(0)).cast("bigint").alias("rows_out")
+    )

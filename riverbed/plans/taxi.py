@@ -249,3 +249,77 @@ def previous_month_window_job(spark: SparkSession, root: str, as_of: dt.date = d
     """Yellow rows landed in the month before ``as_of``."""
     rows = read_table(spark, root, "yellow_trips")
     return load_window(rows, as_of).select("vendorid", "tpep_pickup_datetime", "total_amount", "year", "month")
+
+
+# ---------------------------------------------------------------- loads and catalog
+
+
+def incremental_append(
+    spark: SparkSession,
+    source: DataFrame,
+    target: str,
+    ts: str = "pickup_datetime",
+    unique_key: list[str] | None = None,
+) -> None:
+    """Append to the Parquet table at ``target`` the source rows at or after its latest ``ts``.
+
+    An absent or empty target loads everything. The target's maximum is read
+    first and applied as a literal, so the filter reaches the source scan.
+    Rows equal to the maximum load again (the high-water mark is inclusive);
+    with ``unique_key`` rows whose key is already in the target are skipped.
+    Earlier rows are never rewritten.
+    """
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    rows = source
+    if fs.exists(path):
+        existing = spark.read.parquet(target)
+        high = existing.agg(F.max(ts)).collect()[0][0]
+        if high is not None:
+            rows = rows.where(F.col(ts) >= F.lit(high))
+        if unique_key:
+            rows = rows.join(existing.select(*unique_key).distinct(), unique_key, "left_anti")
+    rows.write.mode("append").parquet(target)
+
+
+def catalog_feeds(spark: SparkSession, database: str, feeds: dict[str, str]) -> DataFrame:
+    """Declare a partitioned table per landed feed and register its stored partitions.
+
+    ``feeds`` maps a table name to the folder holding its ``year=/month=``
+    Parquet files. Tables are created only if absent and only missing
+    partitions are added, so a rerun changes nothing. Returns the rows per
+    visible (table, year, month) partition.
+    """
+    from riverbed.sources.lake import (
+        declare_external_table,
+        ensure_database,
+        partition_row_counts,
+        register_partitions,
+        schema_ddl,
+    )
+
+    ensure_database(spark, database)
+    out = None
+    for name, location in feeds.items():
+        table = f"`{database}`.`{name}`"
+        ddl = schema_ddl(spark.read.parquet(location))
+        declare_external_table(spark, table, location, ddl, ["year", "month"])
+        register_partitions(spark, table)
+        counts = partition_row_counts(spark, table, name)
+        out = counts if out is None else out.unionByName(counts)
+    return out
+
+
+def fhv_base_ids(trips: DataFrame) -> DataFrame:
+    """For-hire trips with their dispatching base numbers encoded as short ids."""
+    from riverbed.functions.ids import encode_base_id
+
+    return trips.select(
+        "dispatching_base_num",
+        encode_base_id(F.col("dispatching_base_num")).alias("base_id"),
+        "pickup_datetime",
+        "dropoff_datetime",
+        "PULocationID",
+        "DOLocationID",
+    )

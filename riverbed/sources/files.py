@@ -39,3 +39,77 @@ def number_exported_lines(read_back: DataFrame, order: Sequence[Column], name: s
     a row is its rank by (file name, ``order``).
     """
     return sequence_key(read_back, [F.col("_file").asc(), *order], name).drop("_file")
+
+
+# Yearly name files: headerless Latin-1 "name,sex,count" lines in yobYYYY.txt.
+YEARLY_NAME_GLOB = "yob[0-9][0-9][0-9][0-9].txt"
+YEARLY_NAME_SCHEMA = "name string, sex string, occurences bigint"
+
+
+def read_yearly_name_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of every ``yobYYYY.txt`` file under ``folder``, with the year from the file name.
+
+    Other files (PDFs, notes) are skipped by the glob filter. The files are
+    headerless ISO-8859-1 text; a typed schema avoids an inference pass.
+    """
+    rows = (
+        spark.read.schema(YEARLY_NAME_SCHEMA)
+        .option("header", False)
+        .option("encoding", "ISO-8859-1")
+        .option("mode", "FAILFAST")
+        .option("pathGlobFilter", YEARLY_NAME_GLOB)
+        .csv(folder)
+    )
+    year = F.regexp_extract(F.col("_metadata.file_name"), r"^yob(\d{4})\.txt$", 1).cast("int")
+    return rows.select(year.alias("year"), "name", "sex", "occurences")
+
+
+def append_to_table(spark: SparkSession, df: DataFrame, database: str, table: str, location: str) -> None:
+    """Append ``df`` to a Parquet table at ``location``, creating the database and table if absent."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    df.write.mode("append").format("parquet").option("path", location).saveAsTable(f"`{database}`.`{table}`")
+
+
+def convert_with_status(
+    spark: SparkSession, folder: str, target: str, columns: Sequence[tuple[str, str]]
+) -> DataFrame:
+    """Convert headerless CSV files to Parquet, skipping bad files, and report every file.
+
+    A file fails when any non-blank line does not split into exactly the
+    declared fields with each typed field parsing. Good files' rows are
+    written to ``target``; every listed file, empty ones included, gets a
+    status row ``(file_name, status, row_count)``. The file listing comes
+    from ``binaryFile`` with the content column pruned, so no file is loaded
+    whole.
+    """
+    files = spark.read.format("binaryFile").load(folder).select(F.col("path")).withColumn(
+        "file_name", F.element_at(F.split(F.col("path"), "/"), -1)
+    )
+    lines = (
+        spark.read.text(folder)
+        .where(F.trim(F.col("value")) != "")
+        .withColumn("file_name", F.col("_metadata.file_name"))
+    )
+    parts = F.split(F.col("value"), ",")
+    typed = [
+        (F.element_at(parts, i + 1) if kind == "string" else F.trim(F.element_at(parts, i + 1)).try_cast(kind)).alias(name)
+        for i, (name, kind) in enumerate(columns)
+    ]
+    parsed = lines.select("file_name", F.size(parts).alias("_n"), *typed)
+    ok_line = F.col("_n") == len(columns)
+    for name, kind in columns:
+        if kind != "string":
+            ok_line = ok_line & F.col(name).isNotNull()
+    per_file = parsed.groupBy("file_name").agg(
+        F.count_if(~ok_line).alias("_bad"), F.count(F.lit(1)).alias("_rows")
+    )
+    good_files = per_file.where(F.col("_bad") == 0).select("file_name")
+    good_rows = parsed.join(good_files, "file_name", "left_semi").select("file_name", *[n for n, _ in columns])
+    good_rows.write.mode("errorifexists").parquet(target)
+    written = spark.read.parquet(target).groupBy("file_name").agg(F.count(F.lit(1)).alias("row_count"))
+    status = files.join(per_file, "file_name", "left").join(written, "file_name", "left")
+    return status.select(
+        "file_name",
+        F.when(F.coalesce(F.col("_bad"), F.lit(0)) > 0, F.lit("failed")).otherwise(F.lit("processed")).alias("status"),
+        F.coalesce(F.col("row_count"), F.lit(0)).cast("bigint").alias("row_count"),
+    )
