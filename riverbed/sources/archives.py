@@ -87,7 +87,7 @@ def _read_members(columns: Sequence[str]):
                     reader = csv.DictReader(io.TextIOWrapper(raw, encoding="utf-8", newline=""))
                     rows = []
                     for record in reader:
-                        rows.append([trail[-1]] + [record.get(c) for c in columns])
+                        rows.append([trail[-1]] + [record.get(c) or None for c in columns])
                         if len(rows) >= _BATCH_ROWS:
                             yield pd.DataFrame(rows, columns=["member", *columns])
                             rows = []
@@ -100,7 +100,8 @@ def _read_members(columns: Sequence[str]):
 def archive_csv_rows(spark: SparkSession, path: str, columns: Sequence[str], partitions: int | None = None) -> DataFrame:
     """Text rows (the named ``columns``) of every CSV member of the ZIP archives under ``path``.
 
-    Adds ``member``, the CSV's own file name inside its archive.
+    Adds ``member``, the CSV's own file name inside its archive. An empty
+    field reads as null, as Spark's own CSV reader does.
     """
     archives = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(path).select("path")
     count = archives.count()

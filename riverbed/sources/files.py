@@ -10,6 +10,14 @@ from pyspark.sql import functions as F
 from riverbed.operators.keys import sequence_key
 
 
+def list_file_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the files directly under ``folder`` (a metadata listing, no data read)."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(s.getPath().getName() for s in fs.listStatus(path) if s.isFile())
+
+
 def export_csv_ordered(df: DataFrame, path: str, order: Sequence[Column]) -> None:
     """Write headered UTF-8 CSV files whose concatenation in file-name order follows ``order``.
 
@@ -78,13 +86,10 @@ def convert_with_status(
     A file fails when any non-blank line does not split into exactly the
     declared fields with each typed field parsing. Good files' rows are
     written to ``target``; every listed file, empty ones included, gets a
-    status row ``(file_name, status, row_count)``. The file listing comes
-    from ``binaryFile`` with the content column pruned, so no file is loaded
-    whole.
+    status row ``(file_name, status, row_count)``. File scans skip empty
+    files, so the report starts from a file-system listing (names only).
     """
-    files = spark.read.format("binaryFile").load(folder).select(F.col("path")).withColumn(
-        "file_name", F.element_at(F.split(F.col("path"), "/"), -1)
-    )
+    files = spark.createDataFrame([(n,) for n in list_file_names(spark, folder)], "file_name string")
     lines = (
         spark.read.text(folder)
         .where(F.trim(F.col("value")) != "")
