@@ -545,12 +545,12 @@ def product_cost_bands_job(spark: SparkSession, root: str) -> DataFrame:
     return rows.groupBy(cost_band(F.col("cost")).alias("band")).agg(F.count(F.lit(1)).alias("product_count"))
 
 
-def product_year_performance_job(spark: SparkSession, root: str) -> DataFrame:
+def product_year_performance(fact: DataFrame) -> DataFrame:
     """Yearly revenue per product name against its mean and its previous year row.
 
+    ``fact`` carries ``order_date``, ``product_name`` and ``sales_amount``.
     Windows run over the yearly aggregate, partitioned by product name.
     """
-    fact = Star(spark, root).fact_with_products()
     yearly = fact.groupBy(F.year("order_date").cast("bigint").alias("year"), "product_name").agg(
         F.sum("sales_amount").alias("total_revenue")
     )
@@ -567,6 +567,11 @@ def product_year_performance_job(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def product_year_performance_job(spark: SparkSession, root: str) -> DataFrame:
+    """Yearly revenue per product name against its mean and its previous year row."""
+    return product_year_performance(Star(spark, root).fact_with_products())
+
+
 def _product_revenue(spark: SparkSession, root: str) -> DataFrame:
     fact = Star(spark, root).fact_with_products()
     return fact.groupBy("product_name").agg(F.sum("sales_amount").alias("total_revenue"))

@@ -74,11 +74,14 @@ def merge_counts(keys: Sequence[str], count: str):
 def tumbling_counts_stream(stream: DataFrame, ts: str, key: str, size: str = "1 minute", delay: str = "1 second") -> DataFrame:
     """Spark's own event-time windowed count with a watermark (output mode ``update``).
 
-    Spark advances the watermark between micro-batches; with one message per
-    batch this equals :func:`watermark_filtered_counts`.
+    The window struct itself is the grouping key, so Spark ties the
+    watermark to it: rows of windows that closed are dropped and their state
+    is evicted. Spark advances the watermark between micro-batches; with one
+    message per batch this equals :func:`watermark_filtered_counts`.
     """
-    return (
+    counts = (
         stream.withWatermark(ts, delay)
-        .groupBy(F.window(F.col(ts), size).start.alias("event_hour"), F.col(key))
+        .groupBy(F.window(F.col(ts), size).alias("_window"), F.col(key))
         .agg(F.count(F.lit(1)).alias("num_hits"))
     )
+    return counts.select(F.col("_window.start").alias("event_hour"), key, "num_hits")
