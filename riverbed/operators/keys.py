@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -73,23 +74,28 @@ def latest_with_ties(df: DataFrame, key: str, ts: str) -> DataFrame:
 
 
 def _range_tagged(df: DataFrame, order: Sequence[ColumnLike], partitions: int | None = None) -> DataFrame:
-    """Rows range-partitioned and sorted on ``order``, tagged with ``_seq_mid``, checkpointed.
+    """Rows range-partitioned and sorted on ``order``, tagged with ``_seq_mid``, and materialised.
 
     ``_seq_mid`` holds the partition index above bit 33 and the position
-    inside the partition below it. The checkpoint (to the shared checkpoint
-    folder) fixes the sampled range boundaries, so every later use and every
-    retried task sees the same tags.
+    inside the partition below it. The tagged rows are checkpointed to the
+    shared checkpoint folder: that fixes the sampled range boundaries (every
+    later use and every retried task, on any executor, sees the same tags)
+    and cuts the lineage. They are persisted first so that writing the
+    checkpoint reads the computed blocks instead of computing them again.
     """
     spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = [_col(c) for c in order]
-    return (
+    tagged = (
         df.repartitionByRange(n, *cols)
         .sortWithinPartitions(*cols)
         .withColumn("_seq_mid", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
     )
+    ensure_checkpoint_dir(spark)
+    tagged = tagged.persist(StorageLevel.MEMORY_AND_DISK)
+    fixed = tagged.checkpoint(eager=True)
+    tagged.unpersist()
+    return fixed
 
 
 def _part() -> Column:
@@ -149,15 +155,29 @@ def fill_from_neighbors(
     """A null ``target`` takes the next row's ``source``, else the previous row's.
 
     "Next" and "previous" follow one global order, across all keys. Rows are
-    numbered with :func:`sequence_key` and matched to their neighbours by
-    equi-joins on the position, which partition like any other join.
+    range-partitioned on the order (see :func:`_range_tagged`); inside a
+    range ``lead``/``lag`` find the neighbours, and a one-row-per-range table
+    of each range's first and last ``source`` (broadcast) supplies the
+    neighbour across a range boundary. No self-join and no one-task window.
     """
-    numbered = sequence_key(df, order, "_pos")
-    neighbours = numbered.select(F.col("_pos").alias("_npos"), F.col(source).alias("_nsrc"))
-    nxt = neighbours.select((F.col("_npos") - 1).alias("_pos"), F.col("_nsrc").alias("_next"))
-    prv = neighbours.select((F.col("_npos") + 1).alias("_pos"), F.col("_nsrc").alias("_prev"))
-    joined = numbered.join(nxt, "_pos", "left").join(prv, "_pos", "left")
-    filled = F.coalesce(F.col(target), F.col("_next"), F.col("_prev"))
+    tagged = _range_tagged(df, order).withColumn("_nb_part", _part())
+    inside = Window.partitionBy("_nb_part").orderBy("_seq_mid")
+    edges = tagged.groupBy("_nb_part").agg(
+        F.min_by(F.col(source), F.col("_seq_mid")).alias("_nb_first"),
+        F.max_by(F.col(source), F.col("_seq_mid")).alias("_nb_last"),
+    )
+    ranges = Window.orderBy("_nb_part")
+    edges = edges.select(
+        "_nb_part",
+        F.lead("_nb_first").over(ranges).alias("_nb_next_first"),
+        F.lag("_nb_last").over(ranges).alias("_nb_prev_last"),
+    )
+    joined = tagged.join(F.broadcast(edges), "_nb_part")
+    last = F.lead("_seq_mid").over(inside).isNull()
+    first = F.lag("_seq_mid").over(inside).isNull()
+    nxt = F.when(last, F.col("_nb_next_first")).otherwise(F.lead(source).over(inside))
+    prv = F.when(first, F.col("_nb_prev_last")).otherwise(F.lag(source).over(inside))
+    filled = F.coalesce(F.col(target), nxt, prv)
     return joined.withColumn(target, filled).select(*df.columns)
 
 

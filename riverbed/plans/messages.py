@@ -25,13 +25,14 @@ REQUIRED_FIELDS = {
 ARRAY_SOURCES = ["people_search"]
 # Decoded types of required fields; a value that does not decode counts as missing.
 FIELD_TYPES = {"station_id": "string", "test_data": "int", "event_timestamp": "decimal(30, 9)", "lpep_pickup_datetime": "string"}
+REQUIRED_SCHEMA = ", ".join(f"`{name}` {kind}" for name, kind in FIELD_TYPES.items())
 
 
-def _field_ok(text: Column, source: str, field: str) -> Column:
-    decoded = F.from_json(text, f"`{field}` {FIELD_TYPES[field]}")[field]
+def _field_ok(decoded: Column, source: str, field: str) -> Column:
+    value = decoded[field]
     if source == "green_trips" and field == "lpep_pickup_datetime":
-        return wall_clock(decoded).isNotNull()
-    return decoded.isNotNull()
+        return wall_clock(value).isNotNull()
+    return value.isNotNull()
 
 
 def classify_messages(messages: DataFrame) -> DataFrame:
@@ -46,15 +47,18 @@ def classify_messages(messages: DataFrame) -> DataFrame:
     is_object = F.json_object_keys(text).isNotNull()
     is_array = F.json_array_length(text).isNotNull()
     shape = F.when(F.col("source").isin(ARRAY_SOURCES), is_array).otherwise(is_object)
+    # One parse per message with every required field of every source.
+    decoded = F.col("_required")
     reason = F.when(~F.col("source").isin(list(REQUIRED_FIELDS)), F.lit(None)).when(
         ~utf8 | ~shape, F.lit("malformed")
     )
     for source, fields in REQUIRED_FIELDS.items():
         for field in fields:
             reason = reason.when(
-                (F.col("source") == source) & ~_field_ok(text, source, field), F.lit(f"missing:{field}")
+                (F.col("source") == source) & ~_field_ok(decoded, source, field), F.lit(f"missing:{field}")
             )
-    return messages.withColumn("reason", reason.otherwise(F.lit(None)).cast("string"))
+    parsed = messages.withColumn("_required", F.from_json(text, REQUIRED_SCHEMA))
+    return parsed.withColumn("reason", reason.otherwise(F.lit(None)).cast("string")).drop("_required")
 
 
 def split_messages(messages: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -148,3 +148,20 @@ def test_enrichment_resume_skips_filled_and_replaces_partial(spark):
     requested = spark.createDataFrame([("ann",), ("bob",)], "name string")
     got = sorted(r["full_name"] for r in names.resume_enrichment(previous, requested, fresh).collect())
     assert got == ["Ann Old", "Bob Full"]
+
+
+def test_fill_from_neighbors_matches_brute_force_across_ranges(spark):
+    from riverbed.operators.keys import fill_from_neighbors
+
+    rows = [(i, None if i % 4 == 0 else i * 10, None if i % 3 else -i) for i in range(0, 300, 2)]
+    df = spark.createDataFrame(rows, "id int, s int, e int")
+    spark.conf.set("spark.sql.shuffle.partitions", "7")
+    try:
+        got = {r["id"]: r["e"] for r in fill_from_neighbors(df, "e", "s", [F.col("id")]).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    for k, (i, s, e) in enumerate(rows):
+        nxt = rows[k + 1][1] if k + 1 < len(rows) else None
+        prv = rows[k - 1][1] if k > 0 else None
+        want = e if e is not None else (nxt if nxt is not None else prv)
+        assert got[i] == want, (i, got[i], want)
