@@ -85,11 +85,16 @@ def _range_tagged(df: DataFrame, order: Sequence[ColumnLike], partitions: int |
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    cols = [_col(c) for c in order]
+    # A row id as the last sort key lets the range partitioner split a large
+    # group of equal rows; equal rows are interchangeable, so any order among
+    # them is a valid result.
+    cols = [_col(c) for c in order] + [F.col("_seq_tie")]
     tagged = (
-        df.repartitionByRange(n, *cols)
+        df.withColumn("_seq_tie", F.monotonically_increasing_id())
+        .repartitionByRange(n, *cols)
         .sortWithinPartitions(*cols)
         .withColumn("_seq_mid", F.monotonically_increasing_id())
+        .drop("_seq_tie")
     )
     ensure_checkpoint_dir(spark)
     tagged = tagged.persist(StorageLevel.MEMORY_AND_DISK)
@@ -199,6 +204,19 @@ def top_k_per_group(
     return df.withColumn(rank_col, ranking.over(spec)).where(F.col(rank_col) <= k)
 
 
+def rank_at_most(df: DataFrame, col: str, k: int) -> DataFrame:
+    """Rows whose ``rank()`` by ``col`` descending is at most ``k`` (ties kept), over the whole frame.
+
+    ``rank <= k`` holds exactly when the value is at least the k-th largest
+    value counted with repeats. That value comes from a distributed top-k
+    (k rows reach the driver), so no window gathers the frame into one task.
+    """
+    top = [r[0] for r in df.select(col).where(F.col(col).isNotNull()).orderBy(F.desc(col)).limit(k).collect()]
+    if not top:
+        return df.where(F.lit(False))
+    return df.where(F.col(col) >= F.lit(top[-1])) if len(top) == k else df.where(F.col(col).isNotNull())
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     """Broadcast ``df`` only when it has at most ``max_rows`` rows.
 

@@ -108,22 +108,31 @@ def years_at_top(names: DataFrame, max_rank: int = 4) -> DataFrame:
 def longest_top_streak(names: DataFrame, max_rank: int = 4, consecutive: bool = False) -> DataFrame:
     """Winning streaks as gaps and islands, keeping ranks up to ``max_rank`` over both sexes.
 
-    By default winners are numbered per sex only (not per name), which counts
-    a name's total winning years when each year has one winner;
-    ``consecutive=True`` numbers per (sex, name) for true streaks. The windows
-    run over winner rows only, a few per year.
+    Winner rows are numbered 1.. by (year, name) within each sex (default) or
+    within each (sex, name) with ``consecutive=True``; ``island = year - number``
+    and each (name, island) group is a streak. The default numbers per sex
+    only, which counts a name's total winning years when each year has one
+    winner.
+
+    Repeated winner rows are first collapsed to one row with a copy count, so
+    the numbering window sees one row per (sex, year, name); the copies are
+    expanded back to their consecutive numbers afterwards and grouped by
+    island, which spreads a large group of copies over many keys.
     """
-    winners = winner_rows(names)
+    copies = winner_rows(names).groupBy("sex", "year", "name").agg(F.count(F.lit(1)).alias("_copies"))
     part = ["sex", "name"] if consecutive else ["sex"]
-    number = F.row_number().over(Window.partitionBy(*part).orderBy("year", "name"))
-    islands = winners.withColumn("_island", F.col("year") - number)
+    before = Window.partitionBy(*part).orderBy("year", "name").rowsBetween(Window.unboundedPreceding, -1)
+    numbered = copies.withColumn("_offset", F.coalesce(F.sum("_copies").over(before), F.lit(0)))
+    expanded = numbered.select(
+        "sex", "year", "name", "_offset", F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_j")
+    )
+    islands = expanded.withColumn("_island", F.col("year") - (F.col("_offset") + F.col("_j")))
     groups = islands.groupBy("name", "_island").agg(
         F.count(F.lit(1)).alias("num_consecutive_years"), F.max("sex").alias("sex")
     )
-    rank = F.rank().over(Window.orderBy(F.desc("num_consecutive_years")))
-    return groups.withColumn("_rank", rank).where(F.col("_rank") <= max_rank).select(
-        "name", "sex", "num_consecutive_years"
-    )
+    from riverbed.operators.keys import rank_at_most
+
+    return rank_at_most(groups, "num_consecutive_years", max_rank).select("name", "sex", "num_consecutive_years")
 
 
 def top_names_per_year(names: DataFrame, n: int = 10) -> DataFrame:

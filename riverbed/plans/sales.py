@@ -440,9 +440,12 @@ def sales_kpis_job(spark: SparkSession, root: str) -> DataFrame:
         F.countDistinct("order_number").alias("order_count"),
         F.countDistinct("customer_key").alias("buyer_count"),
     )
-    products = star.dim_products().agg(F.count(F.lit(1)).alias("product_count"))
-    customers = star.dim_customers().agg(F.count(F.lit(1)).alias("customer_count"))
-    return fact.crossJoin(products).crossJoin(customers)
+    return fact.withColumns(
+        {
+            "product_count": F.lit(star.dim_products().count()).cast("bigint"),
+            "customer_count": F.lit(star.dim_customers().count()).cast("bigint"),
+        }
+    )
 
 
 def customers_by_country_job(spark: SparkSession, root: str) -> DataFrame:
