@@ -29,8 +29,16 @@ def trim_all(df: DataFrame, blank_as_null: bool = True) -> DataFrame:
 
 
 def drop_incomplete(df: DataFrame, required: Iterable[str]) -> DataFrame:
-    """Drop rows with a null in any of the ``required`` columns."""
-    return df.dropna(subset=list(required))
+    """Drop rows with a null in any of the ``required`` columns.
+
+    Written as a conjunction of ``IS NOT NULL`` tests (not ``dropna``) so that
+    each test reaches the Parquet scan as a pushed filter.
+    """
+    keep = None
+    for c in required:
+        term = F.col(c).isNotNull()
+        keep = term if keep is None else (keep & term)
+    return df if keep is None else df.where(keep)
 
 
 def fill_defaults(df: DataFrame, defaults: Mapping[str, object]) -> DataFrame:

@@ -81,3 +81,14 @@ def repeated_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Key values occurring more than once; a key with a null part never collides."""
     present = df.where(~any_null(keys))
     return present.groupBy(*keys).agg(F.count(F.lit(1)).alias("row_count")).where("row_count > 1")
+
+
+def column_rules(df: DataFrame, required=(), max_length=None) -> DataFrame:
+    """Not-null rules and ``VARCHAR(n)`` length limits, evaluated in one pass.
+
+    ``max_length`` maps a column to its limit. Returns ``(test, column_name, failures)``.
+    """
+    rules = [("not_null", c, not_null(c)) for c in required]
+    for c, n in (max_length or {}).items():
+        rules.append(("max_length", c, F.length(F.col(c)) > n))
+    return rule_counts(df, rules)

@@ -353,8 +353,10 @@ def refresh_pending_months(
     """
     from riverbed.sources.lake import register_partitions, replace_partitions, stored_periods
 
+    from riverbed.operators.incremental import pending_keys
+
     periods = landed.select("year", "month").distinct()
-    pending = periods.join(stored_periods(spark, clean_root), ["year", "month"], "left_anti").collect()
+    pending = pending_keys(periods, stored_periods(spark, clean_root), ["year", "month"]).collect()
     schema = "year int, month int, rows_in bigint, rows_out bigint"
     if not pending:
         return spark.createDataFrame([], schema)

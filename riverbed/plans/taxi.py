@@ -75,6 +75,11 @@ def stage_trips(raw: DataFrame, prefix: str) -> DataFrame:
     )
 
 
+def preview(df: DataFrame, key: str, test_run: bool = False, n: int = 15) -> DataFrame:
+    """On a test run, only the first ``n`` rows by ``key``; otherwise every row."""
+    return df.orderBy(key).limit(n) if test_run else df
+
+
 def clean_zones(zones: DataFrame) -> DataFrame:
     """Drop zones without a borough (null or ``N/A``); ``Boro`` service zones become ``Green``."""
     return zones.where(F.col("borough").isNotNull() & (F.col("borough") != "N/A")).select(

@@ -118,3 +118,29 @@ def convert_with_status(
         F.when(F.coalesce(F.col("_bad"), F.lit(0)) > 0, F.lit("failed")).otherwise(F.lit("processed")).alias("status"),
         F.coalesce(F.col("row_count"), F.lit(0)).cast("bigint").alias("row_count"),
     )
+
+
+def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
+    """Headered CSV with types inferred from the data (costs an extra pass over the files)."""
+    return spark.read.option("header", True).option("inferSchema", True).csv(path)
+
+
+def read_csv_typed(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """Headered CSV (plain or gzip) with a declared schema, or every column as text without one."""
+    reader = spark.read.option("header", True)
+    return reader.schema(schema).csv(path) if schema else reader.csv(path)
+
+
+def read_headerless(spark: SparkSession, path: str, schema: str, encoding: str = "UTF-8") -> DataFrame:
+    """Headerless delimited files of one layout (for example the per-state name files)."""
+    return spark.read.schema(schema).option("header", False).option("encoding", encoding).csv(path)
+
+
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write a table as headered UTF-8 CSV files."""
+    df.write.mode(mode).option("header", True).option("encoding", "UTF-8").csv(path)
+
+
+def rebalance(df: DataFrame, partitions: int = 24) -> DataFrame:
+    """Spread rows of an unsplittable scan (such as one gzip file) over ``partitions`` tasks."""
+    return df.repartition(partitions)
