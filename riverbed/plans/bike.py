@@ -374,3 +374,34 @@ def refresh_pending_months(
     return report.select(
         "year", "month", F.col("rows_in").cast("bigint"), F.coalesce(F.col("rows_out"), F.lit(0)).cast("bigint").alias("rows_out")
     )
+
+
+def station_net_flow(trips: DataFrame) -> DataFrame:
+    """Per station and calendar day: departures, arrivals and their difference.
+
+    Departures and arrivals are stacked into one stream of (station, day,
+    +1/-1) rows and summed, so a busy station is pre-aggregated in every map
+    task and no join is needed. Rows without a station id are left out.
+    """
+    out = trips.select(
+        F.col("start_station_id").alias("station_id"),
+        F.to_date("started_at").alias("day"),
+        F.lit(1).alias("_dep"),
+        F.lit(0).alias("_arr"),
+    )
+    arrive = trips.select(
+        F.col("end_station_id").alias("station_id"),
+        F.to_date("ended_at").alias("day"),
+        F.lit(0).alias("_dep"),
+        F.lit(1).alias("_arr"),
+    )
+    moves = out.unionByName(arrive).where(F.col("station_id").isNotNull())
+    flow = moves.groupBy("station_id", "day").agg(
+        F.sum("_dep").cast("bigint").alias("departures"), F.sum("_arr").cast("bigint").alias("arrivals")
+    )
+    return flow.withColumn("net_flow", F.col("departures") - F.col("arrivals"))
+
+
+def station_net_flow_job(spark: SparkSession, root: str) -> DataFrame:
+    """Daily net flow of bikes per station over cleaned trips."""
+    return station_net_flow(clean_trips(read_table(spark, root, "bike_trips")))

@@ -328,3 +328,30 @@ def fhv_base_ids(trips: DataFrame) -> DataFrame:
         "PULocationID",
         "DOLocationID",
     )
+
+
+def payment_mix(fact: DataFrame) -> DataFrame:
+    """Per pickup month, service and payment label: trips, revenue and the tip share of fares.
+
+    A missing label (code 0 or unknown) is reported as ``Not recorded``.
+    """
+    label = F.coalesce(F.col("payment_type_description"), F.lit("Not recorded"))
+    mix = fact.groupBy(
+        F.date_trunc("month", F.col("pickup_datetime")).cast("timestamp_ntz").alias("pickup_month"),
+        "service_type",
+        label.alias("payment_label"),
+    ).agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.sum("total_amount").alias("revenue"),
+        F.sum("tip_amount").alias("_tips"),
+        F.sum("fare_amount").alias("_fares"),
+    )
+    return mix.select(
+        "pickup_month", "service_type", "payment_label", "trips", "revenue",
+        F.try_divide(F.col("_tips"), F.col("_fares")).alias("tip_share"),
+    )
+
+
+def payment_mix_job(spark: SparkSession, root: str) -> DataFrame:
+    """Payment mix of the trip fact per month and service."""
+    return payment_mix(fact_trips_job(spark, root))

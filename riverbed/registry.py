@@ -17,6 +17,7 @@ JOBS = {
     "taxi_monthly_zone_revenue": taxi.monthly_zone_revenue_job,
     "taxi_staging_tests": taxi.staging_tests_job,
     "taxi_previous_month_window": taxi.previous_month_window_job,
+    "taxi_payment_mix": taxi.payment_mix_job,
     # sales warehouse
     "sales_clean_customers": sales.clean_customers_job,
     "sales_clean_products": sales.clean_products_job,
@@ -74,6 +75,7 @@ JOBS = {
     "bike_fact_tests": bike.fact_tests_job,
     "bike_archive_listing": bike.archive_listing_job,
     "bike_pending_archives": bike.pending_archives_job,
+    "bike_station_net_flow": bike.station_net_flow_job,
     # stations, ticks and green trip streams
     "station_info_ingest": streams.station_info_job,
     "station_status_ingest": streams.station_status_job,
