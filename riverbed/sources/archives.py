@@ -20,7 +20,6 @@ from collections.abc import Iterator, Sequence
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 # Python workers receive this module's code with the task.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
