@@ -157,6 +157,24 @@ def enrichment_candidates(names: DataFrame, k: int = 1001) -> DataFrame:
     return top.select("name", "total_births", F.lower(strip(F.col("name"))).alias("lookup_key"))
 
 
+def rising_names(
+    names: DataFrame, earlier: tuple[int, int] = (2015, 2019), later: tuple[int, int] = (2020, 2024), k: int = 10
+) -> DataFrame:
+    """Per sex, the k names whose births rose most from one year range to another.
+
+    Both range totals come from one aggregation; a name absent from a range
+    counts 0 there. Ties go to the name first in string order.
+    """
+    in_earlier = F.col("year").between(*earlier)
+    in_later = F.col("year").between(*later)
+    totals = names.where(in_earlier | in_later).groupBy("sex", "name").agg(
+        F.coalesce(F.sum(F.when(in_earlier, F.col("occurences"))), F.lit(0)).cast("bigint").alias("earlier_births"),
+        F.coalesce(F.sum(F.when(in_later, F.col("occurences"))), F.lit(0)).cast("bigint").alias("later_births"),
+    ).withColumn("rise", F.col("later_births") - F.col("earlier_births"))
+    ranked = top_k_per_group(totals, ["sex"], [F.desc("rise"), F.asc("name")], k)
+    return ranked.select("sex", "name", "earlier_births", "later_births", "rise")
+
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -215,6 +233,11 @@ def top_names_in_range_job(spark: SparkSession, root: str) -> DataFrame:
     return top_names_in_range(_names(spark, root))
 
 
+def rising_names_job(spark: SparkSession, root: str) -> DataFrame:
+    """Ten names per sex with the largest rise in births from 2015-2019 to 2020-2024."""
+    return rising_names(_names(spark, root))
+
+
 def enrichment_candidates_job(spark: SparkSession, root: str) -> DataFrame:
     """The 1,001 most frequent names as enrichment lookup keys."""
     return enrichment_candidates(_names(spark, root))

@@ -62,6 +62,7 @@ JOBS = {
     "top_names_per_year": names.top_names_per_year_job,
     "top_names_in_range": names.top_names_in_range_job,
     "enrichment_candidates": names.enrichment_candidates_job,
+    "names_rising_names": names.rising_names_job,
     # bike
     "bike_clean_trips": bike.clean_trips_job,
     "bike_weather_hourly": bike.weather_hourly_job,
