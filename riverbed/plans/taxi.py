@@ -259,6 +259,10 @@ def previous_month_window_job(spark: SparkSession, root: str, as_of: dt.date = d
 # ---------------------------------------------------------------- loads and catalog
 
 
+# Partition column of incrementally loaded facts: the month of the high-water-mark column.
+LOAD_MONTH = "load_month"
+
+
 def incremental_append(
     spark: SparkSession,
     source: DataFrame,
@@ -268,24 +272,32 @@ def incremental_append(
 ) -> None:
     """Append to the Parquet table at ``target`` the source rows at or after its latest ``ts``.
 
-    An absent or empty target loads everything. The target's maximum is read
-    first and applied as a literal, so the filter reaches the source scan.
-    Rows equal to the maximum load again (the high-water mark is inclusive);
-    with ``unique_key`` rows whose key is already in the target are skipped.
-    Earlier rows are never rewritten.
+    The target is partitioned by the month of ``ts`` (``load_month``), so its
+    high-water mark is read from the newest month folder alone. An absent or
+    empty target loads everything. The mark is applied as a literal, so the
+    filter reaches the source scan. Rows equal to the mark load again (the
+    mark is inclusive); with ``unique_key`` rows whose key is already in the
+    target are skipped. Earlier rows are never rewritten.
     """
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(target)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    from riverbed.sources.lake import stored_partition_values
+
     rows = source
-    if fs.exists(path):
+    months = stored_partition_values(spark, target, [LOAD_MONTH])
+    if months:
+        newest = months[-1][0]
         existing = spark.read.parquet(target)
-        high = existing.agg(F.max(ts)).collect()[0][0]
+        high = existing.where(F.col(LOAD_MONTH) == newest).agg(F.max(ts)).collect()[0][0]
         if high is not None:
             rows = rows.where(F.col(ts) >= F.lit(high))
         if unique_key:
             rows = rows.join(existing.select(*unique_key).distinct(), unique_key, "left_anti")
-    rows.write.mode("append").parquet(target)
+    month = F.date_format(F.col(ts), "yyyy-MM")
+    rows.withColumn(LOAD_MONTH, month).write.mode("append").partitionBy(LOAD_MONTH).parquet(target)
+
+
+def read_loaded(spark: SparkSession, target: str) -> DataFrame:
+    """An incrementally loaded table without its load partition column."""
+    return spark.read.parquet(target).drop(LOAD_MONTH)
 
 
 def catalog_feeds(spark: SparkSession, database: str, feeds: dict[str, str]) -> DataFrame:

@@ -27,18 +27,35 @@ def append_partitions(df: DataFrame, path: str, partition_cols: Sequence[str]) -
     df.write.mode("append").partitionBy(*partition_cols).parquet(path)
 
 
-def stored_periods(spark: SparkSession, path: str, cols: Sequence[str] = ("year", "month")) -> DataFrame:
-    """Distinct partition values stored under ``path``; empty when nothing is stored yet.
+def stored_partition_values(spark: SparkSession, path: str, cols: Sequence[str]) -> list[tuple[str, ...]]:
+    """Partition values present under ``path`` as text tuples, from a folder listing.
 
-    Only partition columns are selected, so the scan reads file footers,
-    not data pages.
+    Only ``col=value`` folder names are listed (a glob per level); no data
+    file is opened, so this stays cheap however large the table grows.
     """
-    fs_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    fs = fs_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(fs_path):
-        schema = ", ".join(f"{c} int" for c in cols)
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(path).select(*cols).distinct()
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path("/".join([path.rstrip("/")] + [f"{c}=*" for c in cols]))
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.globStatus(pattern) or []
+    out = []
+    for status in found:
+        if not status.isDirectory():
+            continue
+        parts, p = [], status.getPath()
+        for _ in cols:
+            parts.append(p.getName().split("=", 1)[1])
+            p = p.getParent()
+        values = tuple(reversed(parts))
+        if "__HIVE_DEFAULT_PARTITION__" not in values:
+            out.append(values)
+    return sorted(set(out))
+
+
+def stored_periods(spark: SparkSession, path: str, cols: Sequence[str] = ("year", "month")) -> DataFrame:
+    """Distinct integer partition values (e.g. year, month) stored under ``path``; empty when none."""
+    schema = ", ".join(f"{c} int" for c in cols)
+    rows = [tuple(int(v) for v in values) for values in stored_partition_values(spark, path, cols)]
+    return spark.createDataFrame(rows, schema)
 
 
 def ensure_database(spark: SparkSession, database: str) -> None:

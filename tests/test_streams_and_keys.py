@@ -127,14 +127,16 @@ def test_published_json_round_trips(spark, sf_dir):
 
 def test_incremental_append_is_inclusive_and_keyed(spark):
     target = os.path.join(tempfile.mkdtemp(prefix="inc-"), "t")
-    schema = "k int, ts int"
-    taxi.incremental_append(spark, spark.createDataFrame([(2, 2)], schema), target, ts="ts")
-    taxi.incremental_append(spark, spark.createDataFrame([(1, 1), (2, 2), (3, 3)], schema), target, ts="ts")
-    assert sorted(r["ts"] for r in spark.read.parquet(target).collect()) == [2, 2, 3]
+    schema = "k int, ts timestamp_ntz"
+    t = {i: dt.datetime(2024, 1 + i, 1) for i in (1, 2, 3)}
+    taxi.incremental_append(spark, spark.createDataFrame([(2, t[2])], schema), target, ts="ts")
+    taxi.incremental_append(spark, spark.createDataFrame([(i, t[i]) for i in (1, 2, 3)], schema), target, ts="ts")
+    assert sorted(r["k"] for r in taxi.read_loaded(spark, target).collect()) == [2, 2, 3]
     keyed = os.path.join(tempfile.mkdtemp(prefix="inc-"), "t")
-    taxi.incremental_append(spark, spark.createDataFrame([(2, 2)], schema), keyed, ts="ts")
-    taxi.incremental_append(spark, spark.createDataFrame([(1, 1), (2, 2), (3, 3)], schema), keyed, ts="ts", unique_key=["k"])
-    assert sorted(r["ts"] for r in spark.read.parquet(keyed).collect()) == [2, 3]
+    taxi.incremental_append(spark, spark.createDataFrame([(2, t[2])], schema), keyed, ts="ts")
+    taxi.incremental_append(spark, spark.createDataFrame([(i, t[i]) for i in (1, 2, 3)], schema), keyed, ts="ts", unique_key=["k"])
+    assert sorted(r["k"] for r in taxi.read_loaded(spark, keyed).collect()) == [2, 3]
+    assert taxi.read_loaded(spark, keyed).columns == ["k", "ts"]
 
 
 def test_enrichment_resume_skips_filled_and_replaces_partial(spark):
