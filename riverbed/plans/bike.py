@@ -86,6 +86,22 @@ def weather_hourly(messages: DataFrame) -> DataFrame:
     return flatten_hourly_weather(messages.where(F.col("source") == "weather_archive"))
 
 
+def stage_bike_trips(trips: DataFrame) -> DataFrame:
+    """Cleaned trips with integer periods, day and hour of both times, and the vehicle without ``_bike``."""
+    return trips.withColumns(
+        {
+            "year": F.col("year").cast("int"),
+            "month": F.col("month").cast("int"),
+            "started_day": F.dayofmonth("started_at"),
+            "started_hour": F.hour("started_at"),
+            "ended_day": F.dayofmonth("ended_at"),
+            "ended_hour": F.hour("ended_at"),
+            "weekday": weekday_name(F.col("started_at")),
+            "rideable_type": F.replace(F.col("rideable_type"), F.lit("_bike"), F.lit("")),
+        }
+    )
+
+
 def trip_facts(trips: DataFrame, weather: DataFrame) -> DataFrame:
     """Cleaned trips with day, hour, weekday and the weather of their start hour.
 
@@ -102,14 +118,7 @@ def trip_facts(trips: DataFrame, weather: DataFrame) -> DataFrame:
         "weather",
     )
     hours = bounded_broadcast(hours, WEATHER_BROADCAST_ROWS)
-    keyed = trips.withColumns(
-        {
-            "started_day": F.dayofmonth("started_at"),
-            "started_hour": F.hour("started_at"),
-            "ended_day": F.dayofmonth("ended_at"),
-            "ended_hour": F.hour("ended_at"),
-        }
-    )
+    keyed = stage_bike_trips(trips)
     joined = keyed.join(
         hours,
         (F.col("year") == F.col("_w_year"))
@@ -118,12 +127,10 @@ def trip_facts(trips: DataFrame, weather: DataFrame) -> DataFrame:
         & (F.col("started_hour") == F.col("_w_hour")),
     )
     return joined.select(
-        "year", "month", "started_day", "started_hour", "ended_day", "ended_hour",
-        weekday_name(F.col("started_at")).alias("weekday"),
+        "year", "month", "started_day", "started_hour", "ended_day", "ended_hour", "weekday",
         "start_station_name", "start_station_id", "start_lat", "start_lng",
         "end_station_name", "end_station_id", "end_lat", "end_lng", "trip_duration",
-        F.replace(F.col("rideable_type"), F.lit("_bike"), F.lit("")).alias("rideable_type"),
-        "member_casual", "temperature", "weather",
+        "rideable_type", "member_casual", "temperature", "weather",
     )
 
 
