@@ -261,14 +261,45 @@ def fact_sales(lines: DataFrame, products: DataFrame, customers: DataFrame) -> D
     )
 
 
+def _inputs_signature(spark: SparkSession, root: str) -> tuple:
+    """Size, file count and modification time of the six exports (metadata only)."""
+    from riverbed.sources.tables import table_path
+
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    out = []
+    for _, source in WAREHOUSE_TABLES:
+        path = jvm.org.apache.hadoop.fs.Path(table_path(root, source))
+        fs = path.getFileSystem(conf)
+        summary = fs.getContentSummary(path)
+        out.append((source, summary.getLength(), summary.getFileCount(), fs.getFileStatus(path).getModificationTime()))
+    return tuple(out)
+
+
 class Star:
-    """The cleaned exports and the star schema built from one table folder."""
+    """The cleaned exports and the star schema built from one table folder.
+
+    Dimensions are numbered once (their surrogate keys are checkpointed to
+    the shared checkpoint folder) and reused by every report built from the
+    same :meth:`shared` instance, as reports read published views.
+    """
+
+    _shared: dict[tuple, "Star"] = {}
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
         self._cache: dict[str, DataFrame] = {}
 
+    @classmethod
+    def shared(cls, spark: SparkSession, root: str) -> "Star":
+        """The star of ``root`` for this application, rebuilt when an input export changes."""
+        key = (spark.sparkContext.applicationId, root, _inputs_signature(spark, root))
+        star = cls._shared.get(key)
+        if star is None:
+            star = cls._shared[key] = cls(spark, root)
+        return star
+
     def clean(self, table: str) -> DataFrame:
         key = f"clean:{table}"
         if key not in self._cache:
@@ -347,17 +378,17 @@ def clean_categories_job(spark: SparkSession, root: str) -> DataFrame:
 
 def dim_customers_job(spark: SparkSession, root: str) -> DataFrame:
     """Customer dimension."""
-    return Star(spark, root).dim_customers()
+    return Star.shared(spark, root).dim_customers()
 
 
 def dim_products_job(spark: SparkSession, root: str) -> DataFrame:
     """Product dimension."""
-    return Star(spark, root).dim_products()
+    return Star.shared(spark, root).dim_products()
 
 
 def fact_sales_job(spark: SparkSession, root: str) -> DataFrame:
     """Sales fact."""
-    return Star(spark, root).fact()
+    return Star.shared(spark, root).fact()
 
 
 def orders_wide_job(spark: SparkSession, root: str) -> DataFrame:
@@ -367,7 +398,7 @@ def orders_wide_job(spark: SparkSession, root: str) -> DataFrame:
     semi-join on (order, product number, cost) keeps the tied rows without a
     window over a possibly hot order.
     """
-    star = Star(spark, root)
+    star = Star.shared(spark, root)
     prod = star.dim_products().select(
         "product_key", F.col("product_number").alias("_pnum"), "category", "subcategory",
         "product_name", F.col("cost").alias("product_cost"),
@@ -399,7 +430,7 @@ def orders_wide_job(spark: SparkSession, root: str) -> DataFrame:
 
 def profit_extract_job(spark: SparkSession, root: str) -> DataFrame:
     """Numbered flat extract of fact rows with attributes and profit."""
-    wide = Star(spark, root).fact_wide()
+    wide = Star.shared(spark, root).fact_wide()
     rows = wide.select(
         "order_number", "order_date", "shipping_date", "customer_key",
         full_name(F.col("first_name"), F.col("last_name")).alias("customer_name"),
@@ -417,12 +448,12 @@ def profit_extract_job(spark: SparkSession, root: str) -> DataFrame:
 
 def product_catalog_job(spark: SparkSession, root: str) -> DataFrame:
     """Distinct category, subcategory and product name triples."""
-    return Star(spark, root).product_rows().select("category", "subcategory", "product_name").distinct()
+    return Star.shared(spark, root).product_rows().select("category", "subcategory", "product_name").distinct()
 
 
 def order_date_span_job(spark: SparkSession, root: str) -> DataFrame:
     """First and last order date of the fact and the difference of their calendar years."""
-    fact = Star(spark, root).fact()
+    fact = Star.shared(spark, root).fact()
     span = fact.agg(F.min("order_date").alias("first_date"), F.max("order_date").alias("last_date"))
     return span.select(
         "first_date", "last_date",
@@ -432,7 +463,7 @@ def order_date_span_job(spark: SparkSession, root: str) -> DataFrame:
 
 def sales_kpis_job(spark: SparkSession, root: str) -> DataFrame:
     """Headline figures of the fact and the sizes of both dimensions."""
-    star = Star(spark, root)
+    star = Star.shared(spark, root)
     fact = star.fact().agg(
         F.sum("sales_amount").alias("total_sales"),
         F.sum("quantity").cast("bigint").alias("total_quantity"),
@@ -450,29 +481,29 @@ def sales_kpis_job(spark: SparkSession, root: str) -> DataFrame:
 
 def customers_by_country_job(spark: SparkSession, root: str) -> DataFrame:
     """Customers per country of the customer dimension."""
-    return Star(spark, root).customer_rows().groupBy("country").agg(F.count(F.lit(1)).alias("customer_count"))
+    return Star.shared(spark, root).customer_rows().groupBy("country").agg(F.count(F.lit(1)).alias("customer_count"))
 
 
 def customers_by_gender_job(spark: SparkSession, root: str) -> DataFrame:
     """Customers per gender of the customer dimension."""
-    return Star(spark, root).customer_rows().groupBy("gender").agg(F.count(F.lit(1)).alias("customer_count"))
+    return Star.shared(spark, root).customer_rows().groupBy("gender").agg(F.count(F.lit(1)).alias("customer_count"))
 
 
 def products_by_category_job(spark: SparkSession, root: str) -> DataFrame:
     """Product versions and mean cost per category."""
-    return Star(spark, root).product_rows().groupBy("category").agg(
+    return Star.shared(spark, root).product_rows().groupBy("category").agg(
         F.count(F.lit(1)).alias("product_count"), F.avg("cost").alias("avg_cost")
     )
 
 
 def revenue_by_category_job(spark: SparkSession, root: str) -> DataFrame:
     """Fact revenue per product category."""
-    return Star(spark, root).fact_with_products().groupBy("category").agg(F.sum("sales_amount").alias("total_revenue"))
+    return Star.shared(spark, root).fact_with_products().groupBy("category").agg(F.sum("sales_amount").alias("total_revenue"))
 
 
 def revenue_by_customer_job(spark: SparkSession, root: str) -> DataFrame:
     """Fact revenue per customer with names, highest first."""
-    star = Star(spark, root)
+    star = Star.shared(spark, root)
     totals = star.fact().groupBy("customer_key").agg(F.sum("sales_amount").alias("total_revenue"))
     names = star.dim_customers().select("customer_key", "first_name", "last_name")
     return (
@@ -484,7 +515,7 @@ def revenue_by_customer_job(spark: SparkSession, root: str) -> DataFrame:
 
 def monthly_sales_job(spark: SparkSession, root: str) -> DataFrame:
     """Sales, quantity and distinct customers per calendar year and month of order date."""
-    fact = Star(spark, root).fact()
+    fact = Star.shared(spark, root).fact()
     return fact.groupBy(
         F.year("order_date").cast("bigint").alias("year"), F.month("order_date").cast("bigint").alias("month")
     ).agg(
@@ -500,7 +531,7 @@ def running_monthly_sales_job(spark: SparkSession, root: str) -> DataFrame:
     The running sum is a window over the monthly aggregate, one row per
     month, so the unpartitioned window sees only a few hundred rows.
     """
-    fact = Star(spark, root).fact()
+    fact = Star.shared(spark, root).fact()
     monthly = fact.groupBy(F.trunc("order_date", "month").alias("order_month")).agg(F.sum("sales_amount").alias("_month_sales"))
     upto = Window.orderBy("order_month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return monthly.select("order_month", F.sum("_month_sales").over(upto).alias("running_total_sales"))
@@ -530,7 +561,7 @@ def customer_segments(fact: DataFrame, months: int = 12, spend: float = 5000.0,
 
 def customer_segments_job(spark: SparkSession, root: str) -> DataFrame:
     """Customer counts per spend and lifespan segment."""
-    return customer_segments(Star(spark, root).fact())
+    return customer_segments(Star.shared(spark, root).fact())
 
 
 def cost_band(cost: Column) -> Column:
@@ -544,7 +575,7 @@ def cost_band(cost: Column) -> Column:
 
 def product_cost_bands_job(spark: SparkSession, root: str) -> DataFrame:
     """Product versions per cost band."""
-    rows = Star(spark, root).product_rows()
+    rows = Star.shared(spark, root).product_rows()
     return rows.groupBy(cost_band(F.col("cost")).alias("band")).agg(F.count(F.lit(1)).alias("product_count"))
 
 
@@ -572,11 +603,11 @@ def product_year_performance(fact: DataFrame) -> DataFrame:
 
 def product_year_performance_job(spark: SparkSession, root: str) -> DataFrame:
     """Yearly revenue per product name against its mean and its previous year row."""
-    return product_year_performance(Star(spark, root).fact_with_products())
+    return product_year_performance(Star.shared(spark, root).fact_with_products())
 
 
 def _product_revenue(spark: SparkSession, root: str) -> DataFrame:
-    fact = Star(spark, root).fact_with_products()
+    fact = Star.shared(spark, root).fact_with_products()
     return fact.groupBy("product_name").agg(F.sum("sales_amount").alias("total_revenue"))
 
 
