@@ -37,11 +37,13 @@ def any_null(cols: Sequence[str]) -> Column:
 def least_row_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key: the least row comparing the other columns in table order.
 
-    Nulls compare lowest, so exact repeats collapse and the survivor does not
-    depend on partitioning. Runs as ``min(struct)`` with partial aggregation.
+    Nulls compare lowest, so the survivor does not depend on partitioning.
+    Exact copies are collapsed first by a hash aggregate (map-side, so a
+    large group of copies never reaches one task); the least row per key is
+    then a ``min(struct)`` aggregate.
     """
     rest = [c for c in df.columns if c not in keys]
-    picked = df.groupBy(*keys).agg(F.min(F.struct(*rest)).alias("_least"))
+    picked = df.dropDuplicates().groupBy(*keys).agg(F.min(F.struct(*rest)).alias("_least"))
     return picked.select(*keys, *[F.col("_least")[c].alias(c) for c in rest]).select(*df.columns)
 
 
