@@ -26,7 +26,14 @@ from riverbed.streaming.decode import (
     of_source,
 )
 from riverbed.streaming.runner import run_to_end, table_stream
-from riverbed.streaming.sinks import append_batch, read_appended, read_version, write_version
+from riverbed.streaming.sinks import (
+    append_batch,
+    read_appended,
+    read_bucketed,
+    read_version,
+    write_bucketed_version,
+    write_version,
+)
 from riverbed.streaming.stateful import (
     keep_latest_stream,
     merge_counts,
@@ -194,8 +201,9 @@ def count_ticks(
 
     Each micro-batch applies the watermark message by message in stream
     order (carrying the largest event time of earlier batches), adds its
-    counts to the previous version of the table, and records its progress;
-    both are versioned by batch id, so a replay changes nothing.
+    counts to the earlier counts of the days it touches (the table is
+    bucketed by window day, so closed days are never rewritten), and records
+    its progress; both are versioned by batch id, so a replay changes nothing.
     """
     progress_path = os.path.join(run.base, "progress")
     add = merge_counts(["event_hour", "test_data"], "num_hits")
@@ -204,7 +212,8 @@ def count_ticks(
         prev = read_version(spark, progress_path, PROGRESS_TABLE, before=batch_id).collect()
         carried = prev[0]["max_event_time"] if prev else None
         counts = watermark_filtered_counts(batch, TICK_ORDER, "event_time", "test_data", size, delay_seconds, carried)
-        write_version(counts, batch_id, run.table, COUNTS_TABLE, add)
+        day = F.date_format(F.col("event_hour"), "yyyy-MM-dd")
+        write_bucketed_version(counts, batch_id, run.table, COUNTS_TABLE, day, add)
 
         def advance(previous: DataFrame, b: DataFrame) -> DataFrame:
             both = previous.unionByName(b.select(F.col("event_time").alias("max_event_time")))
@@ -213,7 +222,7 @@ def count_ticks(
         write_version(batch, batch_id, progress_path, PROGRESS_TABLE, advance)
 
     run_to_end(_tick_rows(table_stream(spark, root, "landed_messages")), sink, run.checkpoint)
-    return read_version(spark, run.table, COUNTS_TABLE)
+    return read_bucketed(spark, run.table, COUNTS_TABLE)
 
 
 def tick_minute_counts_job(spark: SparkSession, root: str) -> DataFrame:

@@ -1,10 +1,12 @@
 """Exactly-once sinks for ``foreachBatch``.
 
-Both sinks are keyed by the micro-batch id. An append sink writes each batch
+All sinks are keyed by the micro-batch id. An append sink writes each batch
 into its own ``batch=<id>`` folder, so a replay after a failure overwrites
 that folder. A versioned sink builds version ``<id>`` from the newest
 version below ``<id>`` and writes it to a new folder; readers take the
-newest complete version, so no path is ever read and overwritten by one plan.
+newest complete version, so no path is ever read and overwritten by one
+plan. The bucketed variant rewrites only the buckets a batch touches, so a
+long-running keyed table costs each batch what it changes, not its size.
 """
 
 from __future__ import annotations
@@ -12,7 +14,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 _VERSION = "version="
 _BATCH = "batch="
@@ -77,3 +79,65 @@ def write_version(
     previous = read_version(spark, path, schema, before=batch_id)
     merged = merge(previous, batch)
     merged.write.mode("overwrite").parquet(os.path.join(path, f"{_VERSION}{batch_id}"))
+
+
+_BUCKET = "bucket"
+
+
+def _bucket_versions(spark: SparkSession, path: str) -> dict[str, list[int]]:
+    """Committed versions per bucket: ``path/version=<id>/bucket=<b>`` with ``version=<id>/_SUCCESS``."""
+    out: dict[str, list[int]] = {}
+    fs, _ = _fs(spark, path)
+    for v in _numbered_children(spark, path, _VERSION):
+        vdir = os.path.join(path, f"{_VERSION}{v}")
+        for status in fs.listStatus(_fs(spark, vdir)[1]):
+            name = status.getPath().getName()
+            if status.isDirectory() and name.startswith(f"{_BUCKET}="):
+                out.setdefault(name.split("=", 1)[1], []).append(v)
+    return out
+
+
+def read_bucketed(
+    spark: SparkSession, path: str, schema: str, before: int | None = None, buckets: list[str] | None = None
+) -> DataFrame:
+    """The newest version of every bucket (below ``before``; only ``buckets`` when given)."""
+    paths = []
+    for bucket, versions in sorted(_bucket_versions(spark, path).items()):
+        if buckets is not None and bucket not in buckets:
+            continue
+        eligible = [v for v in versions if before is None or v < before]
+        if eligible:
+            paths.append(os.path.join(path, f"{_VERSION}{max(eligible)}", f"{_BUCKET}={bucket}"))
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)
+
+
+def write_bucketed_version(
+    batch: DataFrame,
+    batch_id: int,
+    path: str,
+    schema: str,
+    bucket: Column,
+    merge: Callable[[DataFrame, DataFrame], DataFrame],
+) -> None:
+    """Upsert a micro-batch by rewriting only the buckets it touches.
+
+    ``bucket`` maps a row to its bucket (for example the day of its event
+    window). Version ``batch_id`` holds, for each touched bucket, ``merge``
+    of that bucket's newest earlier version and the batch rows; untouched
+    buckets keep their earlier versions. The touched-bucket list is one value
+    per bucket, so it is collected. A replay rebuilds the same version from
+    the same inputs.
+    """
+    spark = batch.sparkSession
+    keyed = batch.withColumn(_BUCKET, bucket.cast("string"))
+    touched = [r[0] for r in keyed.select(_BUCKET).distinct().collect()]
+    previous = read_bucketed(spark, path, schema, before=batch_id, buckets=touched)
+    merged = merge(previous, keyed.drop(_BUCKET))
+    (
+        merged.withColumn(_BUCKET, bucket.cast("string"))
+        .write.mode("overwrite")
+        .partitionBy(_BUCKET)
+        .parquet(os.path.join(path, f"{_VERSION}{batch_id}"))
+    )

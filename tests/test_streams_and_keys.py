@@ -167,3 +167,21 @@ def test_fill_from_neighbors_matches_brute_force_across_ranges(spark):
         prv = rows[k - 1][1] if k > 0 else None
         want = e if e is not None else (nxt if nxt is not None else prv)
         assert got[i] == want, (i, got[i], want)
+
+
+def test_bucketed_upsert_rewrites_only_touched_buckets(spark):
+    from riverbed.streaming.sinks import read_bucketed, write_bucketed_version
+    from riverbed.streaming.stateful import merge_counts
+
+    folder = tempfile.mkdtemp(prefix="bucketed-")
+    schema = "event_hour timestamp, test_data int, num_hits bigint"
+    add = merge_counts(["event_hour", "test_data"], "num_hits")
+    day = F.date_format(F.col("event_hour"), "yyyy-MM-dd")
+    d1, d2 = dt.datetime(2024, 6, 1, 8, 0), dt.datetime(2024, 6, 2, 8, 0)
+    write_bucketed_version(spark.createDataFrame([(d1, 1, 2), (d2, 1, 1)], schema), 0, folder, schema, day, add)
+    batch = spark.createDataFrame([(d2, 1, 3)], schema)
+    write_bucketed_version(batch, 1, folder, schema, day, add)
+    write_bucketed_version(batch, 1, folder, schema, day, add)
+    got = sorted((r["event_hour"], r["num_hits"]) for r in read_bucketed(spark, folder, schema).collect())
+    assert got == [(d1, 2), (d2, 4)]
+    assert not os.path.exists(os.path.join(folder, "version=1", "bucket=2024-06-01"))
