@@ -157,16 +157,26 @@ def running_max_before(
 
 
 def fill_from_neighbors(
-    df: DataFrame, target: str, source: str, order: Sequence[ColumnLike]
+    df: DataFrame,
+    target: str,
+    source: str,
+    order: Sequence[ColumnLike],
+    partition_by: Sequence[str] | None = None,
 ) -> DataFrame:
     """A null ``target`` takes the next row's ``source``, else the previous row's.
 
-    "Next" and "previous" follow one global order, across all keys. Rows are
+    With ``partition_by``, neighbours are looked up within each key with an
+    ordinary partitioned window. Without it, "next" and "previous" follow one
+    global order, across all keys. Rows are
     range-partitioned on the order (see :func:`_range_tagged`); inside a
     range ``lead``/``lag`` find the neighbours, and a one-row-per-range table
     of each range's first and last ``source`` (broadcast) supplies the
     neighbour across a range boundary. No self-join and no one-task window.
     """
+    if partition_by:
+        spec = Window.partitionBy(*partition_by).orderBy(*[_col(c) for c in order])
+        filled = F.coalesce(F.col(target), F.lead(source).over(spec), F.lag(source).over(spec))
+        return df.withColumn(target, filled)
     tagged = _range_tagged(df, order).withColumn("_nb_part", _part())
     inside = Window.partitionBy("_nb_part").orderBy("_seq_mid")
     edges = tagged.groupBy("_nb_part").agg(

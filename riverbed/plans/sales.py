@@ -83,13 +83,16 @@ def clean_customers(raw: DataFrame) -> DataFrame:
     )
 
 
-def clean_products(raw: DataFrame) -> DataFrame:
+def clean_products(raw: DataFrame, per_product: bool = False) -> DataFrame:
     """CRM products: fill costs, expand line codes, fill end dates from neighbours, split the key.
 
-    Neighbours follow file order (``prd_id``) across products, as the export does.
+    Neighbours follow file order (``prd_id``) across products, as the export
+    does; ``per_product=True`` takes them from the same product key instead.
     """
     trimmed = trim_all(raw)
-    filled = fill_from_neighbors(trimmed, "prd_end_dt", "prd_start_dt", [F.col("prd_id").asc()])
+    filled = fill_from_neighbors(
+        trimmed, "prd_end_dt", "prd_start_dt", [F.col("prd_id").asc()], partition_by=["prd_key"] if per_product else None
+    )
     cat = F.regexp_extract(F.col("prd_key"), PRODUCT_KEY_PATTERN, 1)
     sub = F.regexp_extract(F.col("prd_key"), PRODUCT_KEY_PATTERN, 2)
     matched = F.col("prd_key").rlike(PRODUCT_KEY_PATTERN)
@@ -243,8 +246,20 @@ def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
     return numbered.select("product_key", *[c for c in rows.columns if c != "_prd_key"])
 
 
-def fact_sales(lines: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
-    """Order lines with natural keys swapped for surrogate keys; orphans drop out."""
+def current_versions(products: DataFrame) -> DataFrame:
+    """Only the latest version (greatest start date, ties kept) of each product number."""
+    return latest_with_ties(products, "product_number", "start_date")
+
+
+def fact_sales(lines: DataFrame, products: DataFrame, customers: DataFrame, current_only: bool = False) -> DataFrame:
+    """Order lines with natural keys swapped for surrogate keys; orphans drop out.
+
+    A line matches every version of its product number, so its revenue
+    repeats per version, as the warehouse view does; ``current_only=True``
+    joins the latest version only.
+    """
+    if current_only:
+        products = current_versions(products)
     prod = products.select("product_key", F.col("product_number").alias("_pnum"))
     cust = customers.select("customer_key", F.col("customer_id").alias("_cid"))
     joined = lines.join(prod, F.col("sls_prd_key") == F.col("_pnum")).join(cust, F.col("sls_cust_id") == F.col("_cid"))

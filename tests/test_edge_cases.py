@@ -185,3 +185,25 @@ def test_zone_cleaning(spark):
     )
     got = sorted((r["locationid"], r["service_zone"]) for r in taxi.clean_zones(zones).collect())
     assert got == [(1, "Green Zone"), (4, None)]
+
+
+def test_fact_repeats_per_version_unless_current_only(spark):
+    lines = spark.createDataFrame(
+        [("SO1", "P-1", 7, D(2024, 1, 2), D(2024, 1, 3), D(2024, 1, 4), 20.0, 2, 10.0)],
+        "sls_ord_num string, sls_prd_key string, sls_cust_id bigint, sls_order_dt date, sls_ship_dt date, sls_due_dt date, sls_sales double, sls_quantity bigint, sls_price double",
+    )
+    products = spark.createDataFrame(
+        [(1, "P-1", 10.0, D(2023, 1, 1)), (2, "P-1", 12.0, D(2023, 6, 1))],
+        "product_key bigint, product_number string, cost double, start_date date",
+    )
+    customers = spark.createDataFrame([(5, 7)], "customer_key bigint, customer_id bigint")
+    assert sales.fact_sales(lines, products, customers).count() == 2
+    current = sales.fact_sales(lines, products, customers, current_only=True).collect()
+    assert [r["product_key"] for r in current] == [2]
+
+
+def test_end_dates_from_neighbours_within_a_product(spark):
+    df = spark.createDataFrame([(1, D(2024, 1, 1), None), (2, D(2024, 2, 1), None), (3, D(2024, 3, 1), None)], "id int, s date, e date")
+    keyed = df.withColumn("k", F.when(F.col("id") < 3, F.lit("a")).otherwise(F.lit("b")))
+    got = {r["id"]: r["e"] for r in fill_from_neighbors(keyed, "e", "s", [F.col("id")], partition_by=["k"]).collect()}
+    assert got == {1: D(2024, 2, 1), 2: D(2024, 1, 1), 3: None}
