@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from riverbed.functions.codes import WEEKDAYS, rider_type, weekday_name
 from riverbed.functions.dates import epoch_seconds
+from riverbed.functions.numbers import exact_avg
 from riverbed.operators.clean import drop_columns, drop_incomplete, normalize_column_names
 from riverbed.operators.extract import flatten_hourly_weather, parse_archive_listing
 from riverbed.operators.keys import bounded_broadcast, top_k_per_group
@@ -163,7 +164,7 @@ def rides_by_hour(facts: DataFrame) -> DataFrame:
 def peak_hours(facts: DataFrame, k: int = 5) -> DataFrame:
     """Per month, the start-hour and weather groups ranked up to k by rides; ties kept."""
     groups = facts.groupBy("month", F.col("started_hour").alias("peak_hour"), "weather").agg(
-        F.count(F.lit(1)).alias("ride_count"), F.avg("temperature").alias("avg_temp")
+        F.count(F.lit(1)).alias("ride_count"), exact_avg(F.col("temperature")).alias("avg_temp")
     )
     ranked = top_k_per_group(groups, ["month"], [F.desc("ride_count")], k, rank_col="_rank", ties=True)
     return ranked.select("month", "peak_hour", "weather", "ride_count", "avg_temp")

@@ -19,6 +19,7 @@ from riverbed.functions.codes import (
     recode,
 )
 from riverbed.functions.dates import compact_date, compact_date_strict
+from riverbed.functions.numbers import exact_avg, exact_sum
 from riverbed.functions.text import full_name, strip
 from riverbed.operators.clean import trim_all
 from riverbed.operators.keys import (
@@ -480,9 +481,9 @@ def sales_kpis_job(spark: SparkSession, root: str) -> DataFrame:
     """Headline figures of the fact and the sizes of both dimensions."""
     star = Star.shared(spark, root)
     fact = star.fact().agg(
-        F.sum("sales_amount").alias("total_sales"),
+        exact_sum(F.col("sales_amount")).alias("total_sales"),
         F.sum("quantity").cast("bigint").alias("total_quantity"),
-        F.avg("price").alias("avg_price"),
+        exact_avg(F.col("price")).alias("avg_price"),
         F.countDistinct("order_number").alias("order_count"),
         F.countDistinct("customer_key").alias("buyer_count"),
     )
@@ -507,19 +508,19 @@ def customers_by_gender_job(spark: SparkSession, root: str) -> DataFrame:
 def products_by_category_job(spark: SparkSession, root: str) -> DataFrame:
     """Product versions and mean cost per category."""
     return Star.shared(spark, root).product_rows().groupBy("category").agg(
-        F.count(F.lit(1)).alias("product_count"), F.avg("cost").alias("avg_cost")
+        F.count(F.lit(1)).alias("product_count"), exact_avg(F.col("cost")).alias("avg_cost")
     )
 
 
 def revenue_by_category_job(spark: SparkSession, root: str) -> DataFrame:
     """Fact revenue per product category."""
-    return Star.shared(spark, root).fact_with_products().groupBy("category").agg(F.sum("sales_amount").alias("total_revenue"))
+    return Star.shared(spark, root).fact_with_products().groupBy("category").agg(exact_sum(F.col("sales_amount")).alias("total_revenue"))
 
 
 def revenue_by_customer_job(spark: SparkSession, root: str) -> DataFrame:
     """Fact revenue per customer with names, highest first."""
     star = Star.shared(spark, root)
-    totals = star.fact().groupBy("customer_key").agg(F.sum("sales_amount").alias("total_revenue"))
+    totals = star.fact().groupBy("customer_key").agg(exact_sum(F.col("sales_amount")).alias("total_revenue"))
     names = star.dim_customers().select("customer_key", "first_name", "last_name")
     return (
         totals.join(names, "customer_key")
@@ -534,7 +535,7 @@ def monthly_sales_job(spark: SparkSession, root: str) -> DataFrame:
     return fact.groupBy(
         F.year("order_date").cast("bigint").alias("year"), F.month("order_date").cast("bigint").alias("month")
     ).agg(
-        F.sum("sales_amount").alias("total_sales"),
+        exact_sum(F.col("sales_amount")).alias("total_sales"),
         F.sum("quantity").cast("bigint").alias("total_quantity"),
         F.countDistinct("customer_key").alias("total_customers"),
     )
@@ -547,9 +548,9 @@ def running_monthly_sales_job(spark: SparkSession, root: str) -> DataFrame:
     month, so the unpartitioned window sees only a few hundred rows.
     """
     fact = Star.shared(spark, root).fact()
-    monthly = fact.groupBy(F.trunc("order_date", "month").alias("order_month")).agg(F.sum("sales_amount").alias("_month_sales"))
+    monthly = fact.groupBy(F.trunc("order_date", "month").alias("order_month")).agg(exact_sum(F.col("sales_amount")).alias("_month_sales"))
     upto = Window.orderBy("order_month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return monthly.select("order_month", F.sum("_month_sales").over(upto).alias("running_total_sales"))
+    return monthly.select("order_month", F.sum(F.col("_month_sales").try_cast("decimal(38, 10)")).over(upto).cast("double").alias("running_total_sales"))
 
 
 def customer_segments(fact: DataFrame, months: int = 12, spend: float = 5000.0, lifespan: str = "month_part") -> DataFrame:
@@ -560,7 +561,7 @@ def customer_segments(fact: DataFrame, months: int = 12, spend: float = 5000.0,
     warehouse report does; ``"total"`` uses all months.
     """
     per_customer = fact.groupBy("customer_key").agg(
-        F.sum("sales_amount").alias("spending"),
+        exact_sum(F.col("sales_amount")).alias("spending"),
         F.min(F.trunc("order_date", "month")).alias("_first"),
         F.max(F.trunc("order_date", "month")).alias("_last"),
     )
@@ -601,10 +602,13 @@ def product_year_performance(fact: DataFrame) -> DataFrame:
     Windows run over the yearly aggregate, partitioned by product name.
     """
     yearly = fact.groupBy(F.year("order_date").cast("bigint").alias("year"), "product_name").agg(
-        F.sum("sales_amount").alias("total_revenue")
+        exact_sum(F.col("sales_amount")).alias("total_revenue")
     )
     by_name = Window.partitionBy("product_name")
-    avg = F.avg("total_revenue").over(by_name)
+    avg = F.try_divide(
+        F.sum(F.col("total_revenue").try_cast("decimal(38, 10)")).over(by_name).cast("double"),
+        F.count("total_revenue").over(by_name).cast("double"),
+    )
     prev = F.lag("total_revenue").over(by_name.orderBy("year"))
     return yearly.select(
         "year", "product_name", "total_revenue", avg.alias("avg_revenue"),
@@ -623,7 +627,7 @@ def product_year_performance_job(spark: SparkSession, root: str) -> DataFrame:
 
 def _product_revenue(spark: SparkSession, root: str) -> DataFrame:
     fact = Star.shared(spark, root).fact_with_products()
-    return fact.groupBy("product_name").agg(F.sum("sales_amount").alias("total_revenue"))
+    return fact.groupBy("product_name").agg(exact_sum(F.col("sales_amount")).alias("total_revenue"))
 
 
 def top_products_job(spark: SparkSession, root: str, k: int = 5) -> DataFrame:

@@ -61,4 +61,4 @@ fa AS (
          li.sls_quantity AS quantity, li.sls_price AS price
   FROM li JOIN dp ON li.sls_prd_key = dp.product_number JOIN dc ON li.sls_cust_id = dc.customer_id),
 fp AS (SELECT fa.*, dp.product_name, dp.category, dp.subcategory, dp.cost AS product_cost FROM fa JOIN dp USING (product_key))
-SELECT product_name, sum(sales_amount) AS total_revenue FROM fp GROUP BY 1 ORDER BY 2, 1 LIMIT 5
+SELECT product_name, CAST(sum(CAST(sales_amount AS DECIMAL(38, 10))) AS DOUBLE) AS total_revenue FROM fp GROUP BY 1 ORDER BY 2, 1 LIMIT 5

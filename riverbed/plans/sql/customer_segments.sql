@@ -62,7 +62,7 @@ fa AS (
   FROM li JOIN dp ON li.sls_prd_key = dp.product_number JOIN dc ON li.sls_cust_id = dc.customer_id),
 fp AS (SELECT fa.*, dp.product_name, dp.category, dp.subcategory, dp.cost AS product_cost FROM fa JOIN dp USING (product_key)),
 c AS (
-  SELECT customer_key, sum(sales_amount) AS spending,
+  SELECT customer_key, CAST(sum(CAST(sales_amount AS DECIMAL(38, 10))) AS DOUBLE) AS spending,
          (year(max(order_date)) * 12 + month(max(order_date))) - (year(min(order_date)) * 12 + month(min(order_date))) AS m
   FROM fa GROUP BY customer_key),
 s AS (SELECT CASE WHEN 1 + m % 12 >= 12 AND spending >= 5000 THEN 'VIP' WHEN 1 + m % 12 >= 12 THEN 'Regular' ELSE 'New' END AS segment FROM c)

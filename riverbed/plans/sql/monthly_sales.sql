@@ -61,5 +61,5 @@ fa AS (
          li.sls_quantity AS quantity, li.sls_price AS price
   FROM li JOIN dp ON li.sls_prd_key = dp.product_number JOIN dc ON li.sls_cust_id = dc.customer_id),
 fp AS (SELECT fa.*, dp.product_name, dp.category, dp.subcategory, dp.cost AS product_cost FROM fa JOIN dp USING (product_key))
-SELECT year(order_date) AS year, month(order_date) AS month, sum(sales_amount) AS total_sales,
+SELECT year(order_date) AS year, month(order_date) AS month, CAST(sum(CAST(sales_amount AS DECIMAL(38, 10))) AS DOUBLE) AS total_sales,
        sum(quantity) AS total_quantity, count(DISTINCT customer_key) AS total_customers FROM fa GROUP BY 1, 2

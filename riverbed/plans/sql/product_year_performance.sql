@@ -61,8 +61,8 @@ fa AS (
          li.sls_quantity AS quantity, li.sls_price AS price
   FROM li JOIN dp ON li.sls_prd_key = dp.product_number JOIN dc ON li.sls_cust_id = dc.customer_id),
 fp AS (SELECT fa.*, dp.product_name, dp.category, dp.subcategory, dp.cost AS product_cost FROM fa JOIN dp USING (product_key)),
-y AS (SELECT year(order_date) AS year, product_name, sum(sales_amount) AS total_revenue FROM fp GROUP BY 1, 2),
-w AS (SELECT *, avg(total_revenue) OVER (PARTITION BY product_name) AS avg_revenue,
+y AS (SELECT year(order_date) AS year, product_name, CAST(sum(CAST(sales_amount AS DECIMAL(38, 10))) AS DOUBLE) AS total_revenue FROM fp GROUP BY 1, 2),
+w AS (SELECT *, CAST(sum(CAST(total_revenue AS DECIMAL(38, 10))) OVER (PARTITION BY product_name) AS DOUBLE) / count(total_revenue) OVER (PARTITION BY product_name) AS avg_revenue,
              lag(total_revenue) OVER (PARTITION BY product_name ORDER BY year) AS prev FROM y)
 SELECT year, product_name, total_revenue, avg_revenue,
        CASE WHEN total_revenue >= avg_revenue THEN 'Above Average' ELSE 'Below Average' END AS avg_change,

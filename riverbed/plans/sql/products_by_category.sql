@@ -61,4 +61,4 @@ fa AS (
          li.sls_quantity AS quantity, li.sls_price AS price
   FROM li JOIN dp ON li.sls_prd_key = dp.product_number JOIN dc ON li.sls_cust_id = dc.customer_id),
 fp AS (SELECT fa.*, dp.product_name, dp.category, dp.subcategory, dp.cost AS product_cost FROM fa JOIN dp USING (product_key))
-SELECT category, count(*) AS product_count, avg(cost) AS avg_cost FROM dp GROUP BY category
+SELECT category, count(*) AS product_count, (CAST(sum(CAST(cost AS DECIMAL(38, 10))) AS DOUBLE) / count(cost)) AS avg_cost FROM dp GROUP BY category

@@ -61,5 +61,5 @@ fa AS (
          li.sls_quantity AS quantity, li.sls_price AS price
   FROM li JOIN dp ON li.sls_prd_key = dp.product_number JOIN dc ON li.sls_cust_id = dc.customer_id),
 fp AS (SELECT fa.*, dp.product_name, dp.category, dp.subcategory, dp.cost AS product_cost FROM fa JOIN dp USING (product_key))
-SELECT fa.customer_key, dc.first_name, dc.last_name, sum(sales_amount) AS total_revenue
+SELECT fa.customer_key, dc.first_name, dc.last_name, CAST(sum(CAST(sales_amount AS DECIMAL(38, 10))) AS DOUBLE) AS total_revenue
 FROM fa JOIN dc USING (customer_key) GROUP BY fa.customer_key, dc.first_name, dc.last_name

@@ -61,5 +61,5 @@ fa AS (
          li.sls_quantity AS quantity, li.sls_price AS price
   FROM li JOIN dp ON li.sls_prd_key = dp.product_number JOIN dc ON li.sls_cust_id = dc.customer_id),
 fp AS (SELECT fa.*, dp.product_name, dp.category, dp.subcategory, dp.cost AS product_cost FROM fa JOIN dp USING (product_key)),
-m AS (SELECT CAST(date_trunc('month', order_date) AS DATE) AS order_month, sum(sales_amount) AS s FROM fa GROUP BY 1)
-SELECT order_month, sum(s) OVER (ORDER BY order_month) AS running_total_sales FROM m
+m AS (SELECT CAST(date_trunc('month', order_date) AS DATE) AS order_month, CAST(sum(CAST(sales_amount AS DECIMAL(38, 10))) AS DOUBLE) AS s FROM fa GROUP BY 1)
+SELECT order_month, CAST(sum(CAST(s AS DECIMAL(38, 10))) OVER (ORDER BY order_month) AS DOUBLE) AS running_total_sales FROM m

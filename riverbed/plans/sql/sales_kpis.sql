@@ -61,6 +61,6 @@ fa AS (
          li.sls_quantity AS quantity, li.sls_price AS price
   FROM li JOIN dp ON li.sls_prd_key = dp.product_number JOIN dc ON li.sls_cust_id = dc.customer_id),
 fp AS (SELECT fa.*, dp.product_name, dp.category, dp.subcategory, dp.cost AS product_cost FROM fa JOIN dp USING (product_key))
-SELECT sum(sales_amount) AS total_sales, sum(quantity) AS total_quantity, avg(price) AS avg_price,
+SELECT CAST(sum(CAST(sales_amount AS DECIMAL(38, 10))) AS DOUBLE) AS total_sales, sum(quantity) AS total_quantity, (CAST(sum(CAST(price AS DECIMAL(38, 10))) AS DOUBLE) / count(price)) AS avg_price,
        count(DISTINCT order_number) AS order_count, count(DISTINCT customer_key) AS buyer_count,
        (SELECT count(*) FROM dp) AS product_count, (SELECT count(*) FROM dc) AS customer_count FROM fa

@@ -53,10 +53,10 @@ SELECT u.tripid, u.vendorid, u.service_type, u.ratecodeid, u.pickup_locationid,
 FROM u JOIN z pz ON u.pickup_locationid = pz.locationid JOIN z dz ON u.dropoff_locationid = dz.locationid
 )
 SELECT pickup_zone AS revenue_zone, date_trunc('month', pickup_datetime) AS revenue_month, service_type,
-       sum(fare_amount) AS revenue_monthly_fare, sum(extra) AS revenue_monthly_extra,
-       sum(mta_tax) AS revenue_monthly_mta_tax, sum(tip_amount) AS revenue_monthly_tip_amount,
-       sum(tolls_amount) AS revenue_monthly_tolls_amount, sum(ehail_fee) AS revenue_monthly_ehail_fee,
-       sum(improvement_surcharge) AS revenue_monthly_improvement_surcharge,
-       sum(total_amount) AS revenue_monthly_total_amount, count(*) AS total_monthly_trips,
-       avg(passenger_count) AS avg_monthly_passenger_count, avg(trip_distance) AS avg_monthly_trip_distance
+       CAST(sum(CAST(fare_amount AS DECIMAL(38, 10))) AS DOUBLE) AS revenue_monthly_fare, CAST(sum(CAST(extra AS DECIMAL(38, 10))) AS DOUBLE) AS revenue_monthly_extra,
+       CAST(sum(CAST(mta_tax AS DECIMAL(38, 10))) AS DOUBLE) AS revenue_monthly_mta_tax, CAST(sum(CAST(tip_amount AS DECIMAL(38, 10))) AS DOUBLE) AS revenue_monthly_tip_amount,
+       CAST(sum(CAST(tolls_amount AS DECIMAL(38, 10))) AS DOUBLE) AS revenue_monthly_tolls_amount, CAST(sum(CAST(ehail_fee AS DECIMAL(38, 10))) AS DOUBLE) AS revenue_monthly_ehail_fee,
+       CAST(sum(CAST(improvement_surcharge AS DECIMAL(38, 10))) AS DOUBLE) AS revenue_monthly_improvement_surcharge,
+       CAST(sum(CAST(total_amount AS DECIMAL(38, 10))) AS DOUBLE) AS revenue_monthly_total_amount, count(*) AS total_monthly_trips,
+       avg(passenger_count) AS avg_monthly_passenger_count, (CAST(sum(CAST(trip_distance AS DECIMAL(38, 10))) AS DOUBLE) / count(trip_distance)) AS avg_monthly_trip_distance
 FROM f GROUP BY 1, 2, 3

@@ -53,5 +53,5 @@ SELECT u.tripid, u.vendorid, u.service_type, u.ratecodeid, u.pickup_locationid,
 FROM u JOIN z pz ON u.pickup_locationid = pz.locationid JOIN z dz ON u.dropoff_locationid = dz.locationid)
 SELECT date_trunc('month', pickup_datetime) AS pickup_month, service_type,
        coalesce(payment_type_description, 'Not recorded') AS payment_label, count(*) AS trips,
-       sum(total_amount) AS revenue, CASE WHEN sum(fare_amount) = 0 THEN NULL ELSE sum(tip_amount) / sum(fare_amount) END AS tip_share
+       CAST(sum(CAST(total_amount AS DECIMAL(38, 10))) AS DOUBLE) AS revenue, CASE WHEN CAST(sum(CAST(fare_amount AS DECIMAL(38, 10))) AS DOUBLE) = 0 THEN NULL ELSE CAST(sum(CAST(tip_amount AS DECIMAL(38, 10))) AS DOUBLE) / CAST(sum(CAST(fare_amount AS DECIMAL(38, 10))) AS DOUBLE) END AS tip_share
 FROM f GROUP BY 1, 2, 3

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from riverbed.functions.codes import payment_description
 from riverbed.functions.ids import hash_key, timestamp_text
+from riverbed.functions.numbers import exact_avg, exact_sum
 from riverbed.operators.keys import bounded_broadcast, least_row_per_key
 from riverbed.operators.quality import not_accepted, rule_counts
 from riverbed.sources.tables import read_table
@@ -127,7 +128,7 @@ def fact_trips(staged: dict[str, DataFrame], zones: DataFrame) -> DataFrame:
 
 def monthly_zone_revenue(fact: DataFrame) -> DataFrame:
     """Per pickup zone, pickup month and service: money sums, trip count, mean passengers and distance."""
-    aggs = [F.sum(c).alias(f"revenue_monthly_{'fare' if c == 'fare_amount' else c}") for c in MONEY_COLUMNS]
+    aggs = [exact_sum(F.col(c)).alias(f"revenue_monthly_{'fare' if c == 'fare_amount' else c}") for c in MONEY_COLUMNS]
     return fact.groupBy(
         F.col("pickup_zone").alias("revenue_zone"),
         F.date_trunc("month", F.col("pickup_datetime")).cast("timestamp_ntz").alias("revenue_month"),
@@ -136,7 +137,7 @@ def monthly_zone_revenue(fact: DataFrame) -> DataFrame:
         *aggs,
         F.count(F.lit(1)).alias("total_monthly_trips"),
         F.avg("passenger_count").alias("avg_monthly_passenger_count"),
-        F.avg("trip_distance").alias("avg_monthly_trip_distance"),
+        exact_avg(F.col("trip_distance")).alias("avg_monthly_trip_distance"),
     )
 
 
@@ -354,13 +355,13 @@ def payment_mix(fact: DataFrame) -> DataFrame:
         label.alias("payment_label"),
     ).agg(
         F.count(F.lit(1)).alias("trips"),
-        F.sum("total_amount").alias("revenue"),
-        F.sum("tip_amount").alias("_tips"),
-        F.sum("fare_amount").alias("_fares"),
+        exact_sum(F.col("total_amount")).alias("revenue"),
+        F.sum(F.col("tip_amount").try_cast("decimal(38, 10)")).alias("_tips"),
+        F.sum(F.col("fare_amount").try_cast("decimal(38, 10)")).alias("_fares"),
     )
     return mix.select(
         "pickup_month", "service_type", "payment_label", "trips", "revenue",
-        F.try_divide(F.col("_tips"), F.col("_fares")).alias("tip_share"),
+        F.try_divide(F.col("_tips").cast("double"), F.col("_fares").cast("double")).alias("tip_share"),
     )
 
 
