@@ -230,15 +230,30 @@ def pending_archives(archives: DataFrame, landed: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- jobs
 
 
+def register_clean_table(spark: SparkSession, location: str, table: str) -> None:
+    """Declare the clean trip table over ``location`` if absent and register its stored months."""
+    from riverbed.sources.lake import declare_external_table, ensure_database, register_partitions, schema_ddl
+
+    database = table.split(".")[0]
+    ensure_database(spark, database.strip("`"))
+    declare_external_table(spark, table, location, schema_ddl(spark.read.parquet(location)), ["year", "month"])
+    register_partitions(spark, table)
+
+
 def clean_trips_job(spark: SparkSession, root: str) -> DataFrame:
-    """Cleaned trips of every landed month, written as replaced year/month partitions and read back."""
-    from riverbed.sources.lake import replace_partitions
+    """Cleaned trips of every landed month, written as replaced year/month partitions,
+    registered in the catalog and read back through it."""
+    import os
+
     from riverbed.session import scratch_path
+    from riverbed.sources.lake import replace_partitions
 
     cleaned = clean_trips(read_table(spark, root, "bike_trips"))
     target = scratch_path(spark, "bike-clean")
     replace_partitions(cleaned, target, ["year", "month"])
-    return spark.read.parquet(target).select(*CLEAN_COLUMNS)
+    table = "`bike_" + os.path.basename(target).replace("-", "_") + "`.`clean_trips`"
+    register_clean_table(spark, target, table)
+    return spark.table(table).select(*CLEAN_COLUMNS)
 
 
 def weather_hourly_job(spark: SparkSession, root: str) -> DataFrame:
@@ -359,7 +374,7 @@ def refresh_pending_months(
     catalog when ``table`` is given, and counted. A second run finds
     nothing and returns no rows.
     """
-    from riverbed.sources.lake import register_partitions, replace_partitions, stored_periods
+    from riverbed.sources.lake import replace_partitions, stored_periods
 
     from riverbed.operators.incremental import pending_keys
 
@@ -376,7 +391,7 @@ def refresh_pending_months(
     rows_in = rows.groupBy("year", "month").agg(F.count(F.lit(1)).alias("rows_in"))
     replace_partitions(clean_trips(rows), clean_root, ["year", "month"])
     if table:
-        register_partitions(spark, table)
+        register_clean_table(spark, clean_root, table)
     rows_out = spark.read.parquet(clean_root).where(wanted).groupBy("year", "month").agg(F.count(F.lit(1)).alias("rows_out"))
     report = rows_in.join(rows_out, ["year", "month"], "left")
     return report.select(
