@@ -188,8 +188,9 @@ def load_window(df: DataFrame, as_of: dt.date, mode: str = "previous_month", sta
     """Rows of the load window, selected by landing ``year``/``month`` with literal bounds.
 
     Literal predicates reach the Parquet scan and prune ``year=/month=`` folders.
-    ``previous_month``: the month before ``as_of``; ``since``: from
-    ``start_year`` on; ``year_to_date``: this year up to two months ago.
+    ``previous_month``: the calendar month before ``as_of``; ``since``: every
+    month from ``start_year`` on; ``year_to_date``: the months of ``as_of``'s
+    year up to two months before it (none in January and February).
     """
     if mode == "previous_month":
         y, m = previous_month(as_of)
@@ -197,8 +198,7 @@ def load_window(df: DataFrame, as_of: dt.date, mode: str = "previous_month", sta
     if mode == "since":
         return df.where(F.col("year") >= start_year)
     if mode == "year_to_date":
-        y, m = previous_month(as_of.replace(day=1) - dt.timedelta(days=1))
-        return df.where((F.col("year") == as_of.year) & (F.col("month") <= m) & (F.lit(y) == as_of.year))
+        return df.where((F.col("year") == as_of.year) & (F.col("month") <= as_of.month - 2))
     raise ValueError(f"unknown load window mode: {mode}")
 
 

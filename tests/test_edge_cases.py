@@ -207,3 +207,15 @@ def test_end_dates_from_neighbours_within_a_product(spark):
     keyed = df.withColumn("k", F.when(F.col("id") < 3, F.lit("a")).otherwise(F.lit("b")))
     got = {r["id"]: r["e"] for r in fill_from_neighbors(keyed, "e", "s", [F.col("id")], partition_by=["k"]).collect()}
     assert got == {1: D(2024, 2, 1), 2: D(2024, 1, 1), 3: None}
+
+
+def test_load_window_modes(spark):
+    periods = spark.createDataFrame([(y, m) for y in (2019, 2024, 2025) for m in range(1, 13)], "year int, month int")
+
+    def got(mode, as_of):
+        return sorted(tuple(r) for r in taxi.load_window(periods, as_of, mode).collect())
+
+    assert got("previous_month", D(2025, 1, 15)) == [(2024, 12)]
+    assert got("year_to_date", D(2024, 5, 1)) == [(2024, 1), (2024, 2), (2024, 3)]
+    assert got("year_to_date", D(2024, 2, 1)) == []
+    assert len(got("since", D(2024, 5, 1))) == 24
