@@ -83,3 +83,16 @@ def test_base_id_matches_a_python_udf(spark):
     ref = F.udf(_python_encode, StringType())
     rows = df.select(encode_base_id(F.col("b")).alias("native"), ref(F.col("b")).alias("python")).collect()
     assert all(r["native"] == r["python"] for r in rows)
+
+
+def test_orphans_and_null_gate(spark):
+    import pytest as _pytest
+
+    from riverbed.operators.quality import assert_no_nulls, orphan_count
+
+    child = spark.createDataFrame([(1,), (2,), (None,), (9,), (9,)], "zone int")
+    parent = spark.createDataFrame([(1,), (2,), (2,)], "locationid int")
+    assert sorted(r["zone"] for r in orphan_count(child, "zone", parent, "locationid").collect()) == [9, 9]
+    assert_no_nulls(parent, "zones")
+    with _pytest.raises(ValueError):
+        assert_no_nulls(child, "trips")
