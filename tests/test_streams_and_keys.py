@@ -185,3 +185,10 @@ def test_bucketed_upsert_rewrites_only_touched_buckets(spark):
     got = sorted((r["event_hour"], r["num_hits"]) for r in read_bucketed(spark, folder, schema).collect())
     assert got == [(d1, 2), (d2, 4)]
     assert not os.path.exists(os.path.join(folder, "version=1", "bucket=2024-06-01"))
+
+
+def test_tick_counts_restart_neither_loses_nor_double_counts(spark, odd_dir):
+    run = streams.StreamRun(spark, "ticks-restart", base=tempfile.mkdtemp(prefix="ticks-"))
+    first = sorted(tuple(r) for r in streams.count_ticks(spark, odd_dir, run).collect() if r["test_data"] is not None)
+    again = sorted(tuple(r) for r in streams.count_ticks(spark, odd_dir, run).collect() if r["test_data"] is not None)
+    assert first == again and first
