@@ -97,8 +97,9 @@ def convert_with_status(
 ) -> DataFrame:
     """Convert headerless CSV files to Parquet, skipping bad files, and report every file.
 
-    A file fails when any non-blank line does not split into exactly the
-    declared fields with each typed field parsing. Good files' rows are
+    A file fails when any non-blank line holds more fields than declared
+    (quoted commas stay inside their field) or a typed field is missing or
+    does not parse. Good files' rows are
     written to ``target``; every listed file, empty ones included, gets a
     status row ``(file_name, status, row_count)``. File scans skip empty
     files, so the report starts from a file-system listing (names only).
@@ -109,13 +110,17 @@ def convert_with_status(
         .where(F.trim(F.col("value")) != "")
         .withColumn("file_name", F.col("_metadata.file_name"))
     )
-    parts = F.split(F.col("value"), ",")
+    # One spare text field reveals lines with more fields than declared;
+    # from_csv honours quoting, so a quoted comma stays inside its field.
+    spare = "_extra_field"
+    text_schema = ", ".join(f"`{name}` string" for name, _ in columns) + f", `{spare}` string"
+    fields = F.from_csv(F.col("value"), text_schema)
     typed = [
-        (F.element_at(parts, i + 1) if kind == "string" else F.trim(F.element_at(parts, i + 1)).try_cast(kind)).alias(name)
-        for i, (name, kind) in enumerate(columns)
+        (fields[name] if kind == "string" else F.trim(fields[name]).try_cast(kind)).alias(name)
+        for name, kind in columns
     ]
-    parsed = lines.select("file_name", F.size(parts).alias("_n"), *typed)
-    ok_line = F.col("_n") == len(columns)
+    parsed = lines.select("file_name", fields[spare].isNull().alias("_fits"), *typed)
+    ok_line = F.col("_fits")
     for name, kind in columns:
         if kind != "string":
             ok_line = ok_line & F.col(name).isNotNull()

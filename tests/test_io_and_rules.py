@@ -96,3 +96,19 @@ def test_orphans_and_null_gate(spark):
     assert_no_nulls(parent, "zones")
     with _pytest.raises(ValueError):
         assert_no_nulls(child, "trips")
+
+
+def test_conversion_status_honours_quotes_and_field_counts(spark):
+    from riverbed.sources.files import convert_with_status
+
+    base = tempfile.mkdtemp(prefix="convert-")
+    # Made-up name files: one good (with a quoted comma), one with an extra field, one short line, one empty.
+    _write(os.path.join(base, "in", "good.csv"), 'Ann,F,10\n"Lee, Jr",M,4\n')
+    _write(os.path.join(base, "in", "extra.csv"), "Bo,M,3,x\n")
+    _write(os.path.join(base, "in", "short.csv"), "Cy,F\n")
+    _write(os.path.join(base, "in", "empty.csv"), "")
+    columns = [("name", "string"), ("sex", "string"), ("occurences", "bigint")]
+    got = {r["file_name"]: (r["status"], r["row_count"]) for r in convert_with_status(spark, os.path.join(base, "in"), os.path.join(base, "out"), columns).collect()}
+    assert got == {"good.csv": ("processed", 2), "extra.csv": ("failed", 0), "short.csv": ("failed", 0), "empty.csv": ("processed", 0)}
+    names = sorted(r["name"] for r in spark.read.parquet(os.path.join(base, "out")).collect())
+    assert names == ["Ann", "Lee, Jr"]
