@@ -245,11 +245,12 @@ def green_trip_stream(stream: DataFrame, delay: str = "15 seconds") -> DataFrame
     """Decoded green trips with a watermark on the pickup time.
 
     Spark's watermarks need an instant column, so the wall-clock pickup is
-    read as UTC for the watermark; with no stateful operator downstream no
-    row is dropped.
+    cast to an instant (in the session zone) for the watermark; with no
+    stateful operator downstream no row is dropped, and the output keeps the
+    wall-clock ``event_time``.
     """
     decoded = decode_green_trips(of_source(stream, "green_trips"))
-    marked = decoded.withColumn("_event_instant", F.to_utc_timestamp(F.col("event_time").cast("timestamp"), "UTC"))
+    marked = decoded.withColumn("_event_instant", F.col("event_time").cast("timestamp"))
     return marked.withWatermark("_event_instant", delay).select(*GREEN_OUTPUT)
 
 
