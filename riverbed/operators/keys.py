@@ -34,6 +34,20 @@ def any_null(cols: Sequence[str]) -> Column:
     return out
 
 
+def materialize_fixed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and checkpointed to the shared checkpoint folder.
+
+    Persisting first lets the checkpoint write read the computed blocks
+    instead of computing ``df`` a second time; the checkpoint cuts the
+    lineage, so retried tasks on any executor read the same rows.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    fixed = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return fixed
+
+
 # Repeated keys up to this many are broadcast so that rows with a unique key skip the shuffle.
 REPEATED_KEY_BROADCAST_ROWS = 2_000_000
 
@@ -61,8 +75,7 @@ def least_row_per_key(
     """
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_key_rows"))
     repeated = counts.where(F.col("_key_rows") > 1).select(*[F.col(k).alias(f"_rep_{k}") for k in keys])
-    ensure_checkpoint_dir(df.sparkSession)
-    repeated = repeated.checkpoint(eager=True)
+    repeated = materialize_fixed(repeated)
     if repeated.limit(max_broadcast_keys + 1).count() > max_broadcast_keys:
         return _least_by_aggregate(df, keys)
     rep = F.broadcast(repeated)
@@ -107,11 +120,9 @@ def _range_tagged(df: DataFrame, order: Sequence[ColumnLike], partitions: int |
     """Rows range-partitioned and sorted on ``order``, tagged with ``_seq_mid``, and materialised.
 
     ``_seq_mid`` holds the partition index above bit 33 and the position
-    inside the partition below it. The tagged rows are checkpointed to the
-    shared checkpoint folder: that fixes the sampled range boundaries (every
-    later use and every retried task, on any executor, sees the same tags)
-    and cuts the lineage. They are persisted first so that writing the
-    checkpoint reads the computed blocks instead of computing them again.
+    inside the partition below it. The tagged rows are materialised with
+    :func:`materialize_fixed`, which fixes the sampled range boundaries:
+    every later use and every retried task sees the same tags.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -126,11 +137,7 @@ def _range_tagged(df: DataFrame, order: Sequence[ColumnLike], partitions: int |
         .withColumn("_seq_mid", F.monotonically_increasing_id())
         .drop("_seq_tie")
     )
-    ensure_checkpoint_dir(spark)
-    tagged = tagged.persist(StorageLevel.MEMORY_AND_DISK)
-    fixed = tagged.checkpoint(eager=True)
-    tagged.unpersist()
-    return fixed
+    return materialize_fixed(tagged)
 
 
 def _part() -> Column:
