@@ -64,3 +64,16 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
         base = base[len("file:"):]
     path = os.path.join(base, "riverbed", f"{purpose}-{uuid.uuid4().hex[:12]}")
     return path
+
+
+def share_package(spark: SparkSession) -> None:
+    """Let Python workers import this package by name.
+
+    Workers on the driver's machine find it in the driver's own folder. On a
+    cluster the package is shipped with the job (``--py-files``).
+    """
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    environment = spark.sparkContext.environment
+    paths = [p for p in environment.get("PYTHONPATH", "").split(os.pathsep) if p]
+    if root not in paths:
+        environment["PYTHONPATH"] = os.pathsep.join([*paths, root])
