@@ -184,7 +184,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Data
     same = ["one", "two", "n_shingles"]
     filled = signatures.where("n_shingles > 0 and doc_id is not null")
     copies = filled.groupBy(*same).agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
-    repeated = copies.where("copies > 1").drop("copies")
+    repeated = written(copies.where("copies > 1").drop("copies"), "repeated-sets")
     members = filled.select("doc_id", *same).join(repeated, same).select(F.col("doc_id").alias("a"), F.col("first_id").alias("b"))
     members = written(members.where("a <> b"), "copies")
 

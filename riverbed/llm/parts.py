@@ -13,7 +13,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from riverbed.session import ensure_checkpoint_dir, share_package
 
@@ -32,6 +32,11 @@ def map_groups(frame: DataFrame, keys: list[str], function: Callable[[pa.Table],
     return frame.groupBy(*keys).applyInArrow(function, schema)
 
 
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """The name of a new folder in the shared checkpoint folder."""
+    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/riverbed/{purpose}-{uuid.uuid4().hex}"
+
+
 def written(frame: DataFrame, purpose: str) -> DataFrame:
     """``frame`` computed once and read back from a table in the shared checkpoint folder.
 
@@ -39,7 +44,7 @@ def written(frame: DataFrame, purpose: str) -> DataFrame:
     loss of an executor.
     """
     spark = frame.sparkSession
-    path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/riverbed/{purpose}-{uuid.uuid4().hex}"
+    path = scratch_folder(spark, purpose)
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 

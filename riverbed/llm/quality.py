@@ -96,11 +96,11 @@ def _per_row(words: TextSlice, marks: np.ndarray) -> np.ndarray:
     return sums[words.offsets[1:]] - sums[words.offsets[:-1]]
 
 
-def judge_documents(docs: DataFrame, ratios: np.ndarray, threshold: float = THRESHOLD) -> DataFrame:
+def judge_documents(docs: DataFrame, ratios: np.ndarray, threshold: float = THRESHOLD, carry: bool = False) -> DataFrame:
     """One row per document: counts for the fixed rules, the score, and whether it is kept.
 
-    ``docs`` needs ``doc_id`` and ``text``; other columns are ignored and
-    repeated rows are judged each. ``base_failed`` marks texts under
+    ``docs`` needs ``doc_id`` and ``text``; repeated rows are judged each. With
+    ``carry``, the whole input row comes along as ``document``. ``base_failed`` marks texts under
     ``MIN_WORDS`` words and texts with more than ``MAX_REPEATED_PERCENT``
     percent of their words in repeated runs of three. A null or empty text has
     no words, so it fails. ``score`` is the mean ratio of the text's tokens and
@@ -122,6 +122,7 @@ def judge_documents(docs: DataFrame, ratios: np.ndarray, threshold: float = THRE
                 size = np.maximum(np.bincount(rows, minlength=tokens.rows), 1)
                 score = np.bincount(rows, weights=ratios[buckets], minlength=tokens.rows) / size
                 failed = (n_words < MIN_WORDS) | (100 * repeated > MAX_REPEATED_PERCENT * n_words)
+                carried = {"document": batch["document"].slice(words.first, words.rows)} if carry else {}
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": batch["doc_id"].slice(words.first, words.rows),
                     "n_words": n_words,
@@ -132,9 +133,12 @@ def judge_documents(docs: DataFrame, ratios: np.ndarray, threshold: float = THRE
                     "base_failed": failed,
                     "kept": ~failed & (score >= threshold),
                     "score": score,
+                    **carried,
                 })
 
-    return map_batches(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), judged, _VERDICT)
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", *[F.struct(*docs.columns).alias("document")] * carry)
+    document = f", document {rows.schema['document'].dataType.simpleString()}" if carry else ""
+    return map_batches(rows, judged, _VERDICT + document)
 
 
 def trusted_documents(labels: DataFrame) -> DataFrame:

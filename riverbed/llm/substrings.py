@@ -161,13 +161,14 @@ def _earliest(one: np.ndarray, two: np.ndarray, doc: np.ndarray, start: np.ndarr
     return order, order[np.flatnonzero(new)[np.cumsum(new) - 1]]
 
 
-def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
+def remove_repeats(docs: DataFrame, window: int = WINDOW, join_words: bool = False) -> DataFrame:
     """Each document without the words of windows that start earlier in the corpus.
 
     ``docs`` needs ``doc_id`` and ``text``. Earlier means a smaller ``doc_id``,
     or the same and an earlier word; windows are judged on the input, not on
     what is left of it. Returns ``doc_id``, ``text`` (the kept words joined by
-    one space, null for a null text), ``n_words``, ``n_removed``, and the other
+    one space; a text that loses nothing stays as it is unless ``join_words``
+    is set, and a null stays null), ``n_words``, ``n_removed``, and the other
     columns of the input as ``document``, whatever they are called. Texts shorter than a
     window lose nothing, nor do rows without a ``doc_id``. Rows that repeat a
     ``doc_id`` and text count as one place, so none of them is earlier.
@@ -184,7 +185,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
                     steps = np.bincount(starts, minlength=len(words) + 1) - np.bincount(starts + window, minlength=len(words) + 1)
                     words = [word for word, covered in zip(words, np.cumsum(steps).tolist()) if not covered]
                 removed.append(sizes[-1] - len(words))
-                texts.append(None if text is None else b" ".join(words))
+                texts.append(b" ".join(words) if text is not None and (join_words or removed[-1]) else text)
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array(texts, pa.binary()).cast(pa.string()), pa.array(sizes, pa.int64()),
                  pa.array(removed, pa.int64()), batch["document"]],
@@ -204,4 +205,4 @@ def repeated_passages_job(spark: SparkSession, root: str) -> DataFrame:
     """Every document's words, how many of them repeat earlier passages, and a digest of the rest."""
     docs = read_table(spark, root, "documents").select("doc_id", "text")
     digest = F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256)
-    return remove_repeats(docs).select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
+    return remove_repeats(docs, join_words=True).select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
