@@ -9,41 +9,45 @@ with white space outside ASCII are encoded whole.
 
 from __future__ import annotations
 
+import json
 import os
 import re
-from collections.abc import Iterable
+from array import array
+from collections.abc import Callable, Iterable
 from functools import lru_cache
 from itertools import chain
 
-import numpy as np
-
-CACHED_PIECES = 500_000
+CACHED_PIECES = 1_500_000
 
 _PIECES = re.compile(r"\s*\S+|\s+", re.ASCII)
 _WIDE_SPACE = re.compile("[\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 _SPACE_AFTER_SPACE = tuple(space + " " for space in " \n\t\r\v\f")
 _TEXTS_AT_ONCE = 256
+_MARKS = (",", ".")
 
 
-class _Pieces(dict):
-    """Ids by piece. When full, the least recently filled half is forgotten."""
+class _Pieces:
+    """Ids by piece. When full, the pieces that have not been met for longest are forgotten."""
 
-    def __init__(self, encode, prefix: str) -> None:
-        super().__init__()
-        self._encode, self._prefix, self._older = encode, prefix, {}
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], prefix: str) -> None:
+        self._encode, self._prefix = encode, prefix
+        self.ids: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
+        self._marks = dict(zip(_MARKS, encode(list(_MARKS))))
 
     def learn(self, pieces: Iterable[str]) -> None:
-        if len(self) > CACHED_PIECES // 2:
-            self._older = dict(self)
-            self.clear()
-        new = []
-        for piece in set(pieces).difference(self):
-            ids = self._older.get(piece)
-            if ids is None:
-                new.append(piece)
-            else:
-                self[piece] = ids
-        self.update(zip(new, self._encode([self._prefix + piece for piece in new])))
+        if len(self.ids) > CACHED_PIECES // 2:
+            self._older, self.ids = self.ids, {}
+        ids, older = self.ids, self._older
+        new = set(pieces).difference(ids)
+        known = [piece for piece in new if piece in older]
+        ids.update(zip(known, map(older.__getitem__, known)))
+        # A comma or full stop after a letter is a token of its own, so the bare word's ids do.
+        marked = [piece for piece in new.difference(known) if piece[-1:] in self._marks and piece[-2:-1].isalpha()]
+        plain = list(new.union(piece[:-1] for piece in marked).difference(marked).difference(ids))
+        ids.update(zip(plain, self._encode([self._prefix + piece for piece in plain])))
+        for piece in marked:
+            ids[piece] = ids[piece[:-1]] + self._marks[piece[-1]]
 
 
 class TextEncoder:
@@ -55,12 +59,13 @@ class TextEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task on each core already
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        self._lowers = '"Lowercase"' in json.dumps(json.loads(definition)["normalizer"])
         self._pieces = _Pieces(self._whole, "")
         self._spaced = _Pieces(self._whole, " ")
 
     def _whole(self, texts: list[str]) -> list[bytes]:
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(encoding.ids, "<u4").tobytes() for encoding in encodings]
+        return [array("I", encoding.ids).tobytes() for encoding in encodings]
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text; none for an empty or null text."""
@@ -72,6 +77,8 @@ class TextEncoder:
     def _encode(self, texts: list[str]) -> list[bytes]:
         split: list[tuple[list[str], list[str]] | None] = []  # pieces as they stand, then words after one space
         for text in texts:
+            if self._lowers and "\u03a3" not in text:  # a capital sigma's small form depends on its place
+                text = text.lower()
             if not text.isascii() and _WIDE_SPACE.search(text):
                 split.append(None)
             elif any(pair in text for pair in _SPACE_AFTER_SPACE):
@@ -81,7 +88,7 @@ class TextEncoder:
                 split.append(([first], spaced))
         self._pieces.learn(chain.from_iterable(x[0] for x in split if x))
         self._spaced.learn(chain.from_iterable(x[1] for x in split if x))
-        whole, spaced = self._pieces.__getitem__, self._spaced.__getitem__
+        whole, spaced = self._pieces.ids.__getitem__, self._spaced.ids.__getitem__
         return [
             b"".join(chain(map(whole, x[0]), map(spaced, x[1]))) if x else self._whole([text])[0]
             for x, text in zip(split, texts)
