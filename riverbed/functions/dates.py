@@ -6,9 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # "19 September 1964": one or two digits, a word, a four-digit year.
-DAY_MONTH_YEAR = r"\d{1,2} \w+ \d{4}"
+DAY_MONTH_YEAR = r"(?U)\d{1,2} \w+ \d{4}"
 # "December 1, 1913": a word, one or two digits, a comma, a four-digit year.
-MONTH_DAY_YEAR = r"\w+ \d{1,2}, \d{4}"
+MONTH_DAY_YEAR = r"(?U)\w+ \d{1,2}, \d{4}"
 
 
 def compact_date(col: Column) -> Column:

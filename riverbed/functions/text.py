@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading or trailing white space, tabs and line breaks included.
-_EDGE_SPACE = r"^\s+|\s+$"
+# Leading or trailing white space, tabs, line breaks and non-breaking spaces included.
+_EDGE_SPACE = r"(?U)^\s+|\s+$"
 
 
 def strip(col: Column) -> Column:

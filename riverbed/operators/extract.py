@@ -134,8 +134,19 @@ class _ElementText(HTMLParser):
         self.done = False
         self.found = False
         self.pieces: list[str] = []
+        self.piece = ""
+
+    def end_piece(self):
+        """Text between two tags is one piece, also where the parser reports it in parts."""
+        if self.piece.strip():
+            self.pieces.append(self.piece.strip())
+        self.piece = ""
+
+    def handle_comment(self, data):
+        self.end_piece()
 
     def handle_starttag(self, tag, attrs):
+        self.end_piece()
         if self.done:
             return
         if self.depth:
@@ -148,6 +159,7 @@ class _ElementText(HTMLParser):
                 self.depth, self.found = 1, True
 
     def handle_endtag(self, tag):
+        self.end_piece()
         if self.depth and tag == self.tag:
             self.depth -= 1
             if not self.depth:
@@ -155,9 +167,7 @@ class _ElementText(HTMLParser):
 
     def handle_data(self, data):
         if self.depth and not self.done:
-            piece = data.strip()
-            if piece:
-                self.pieces.append(piece)
+            self.piece += data
 
 
 def element_text(html: str | None, tag: str, css_class: str) -> str | None:
@@ -167,6 +177,7 @@ def element_text(html: str | None, tag: str, css_class: str) -> str | None:
     parser = _ElementText(tag, css_class)
     parser.feed(html)
     parser.close()
+    parser.end_piece()
     return "".join(parser.pieces) if parser.found else None
 
 
@@ -177,6 +188,7 @@ def extract_html_text(pages: DataFrame, html_col: str, tag: str, css_class: str,
     def _text(html: pd.Series) -> pd.Series:
         return html.map(lambda h: element_text(h, tag, css_class))
 
+    _text = _text.asNondeterministic()  # else the filter below would parse every page a second time
     return pages.withColumn(out, _text(F.col(html_col))).where(F.col(out).isNotNull())
 
 

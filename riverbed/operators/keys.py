@@ -48,44 +48,16 @@ def materialize_fixed(df: DataFrame) -> DataFrame:
     return fixed
 
 
-# Repeated keys up to this many are broadcast so that rows with a unique key skip the shuffle.
-REPEATED_KEY_BROADCAST_ROWS = 2_000_000
-
-
-def _least_by_aggregate(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    rest = [c for c in df.columns if c not in keys]
-    picked = df.dropDuplicates().groupBy(*keys).agg(F.min(F.struct(*rest)).alias("_least"))
-    return picked.select(*keys, *[F.col("_least")[c].alias(c) for c in rest]).select(*df.columns)
-
-
-def least_row_per_key(
-    df: DataFrame, keys: Sequence[str], max_broadcast_keys: int = REPEATED_KEY_BROADCAST_ROWS
-) -> DataFrame:
+def least_row_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key: the least row comparing the other columns in table order.
 
-    Nulls compare lowest, so the survivor does not depend on partitioning.
-    Keys are counted first, which shuffles only the key columns. When the
-    set of repeated keys is within ``max_broadcast_keys`` it is
-    checkpointed and broadcast: rows with a unique key pass through without
-    any shuffle, and only rows of repeated keys are deduplicated. Otherwise
-    every row takes the aggregate path. Either way exact copies are
-    collapsed first by a hash aggregate (map-side, so a large group of copies
-    never reaches one task) and the least row per key is a ``min(struct)``
-    aggregate. Keys match null-safely.
+    Nulls compare lowest, so the survivor does not depend on partitioning, and
+    null keys are equal. One ``min(struct)`` aggregate over one scan: map tasks
+    keep a row for each key, so neither copies nor a hot key reach one task.
     """
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_key_rows"))
-    repeated = counts.where(F.col("_key_rows") > 1).select(*[F.col(k).alias(f"_rep_{k}") for k in keys])
-    repeated = materialize_fixed(repeated)
-    if repeated.limit(max_broadcast_keys + 1).count() > max_broadcast_keys:
-        return _least_by_aggregate(df, keys)
-    rep = F.broadcast(repeated)
-    match = None
-    for k in keys:
-        term = F.col(k).eqNullSafe(F.col(f"_rep_{k}"))
-        match = term if match is None else (match & term)
-    single = df.join(rep, match, "left_anti")
-    multi = df.join(rep, match, "left_semi")
-    return single.unionByName(_least_by_aggregate(multi, keys))
+    rest = [c for c in df.columns if c not in keys]
+    picked = df.groupBy(*keys).agg(F.min(F.struct(*rest)).alias("_least"))
+    return picked.select(*[c if c in keys else F.col("_least")[c].alias(c) for c in df.columns])
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnLike]) -> DataFrame:

@@ -7,6 +7,8 @@ the start hour; reports aggregate the facts.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -349,7 +351,7 @@ def land_archive_rows(rows: DataFrame, landing: str) -> DataFrame:
     """
     from riverbed.sources.lake import append_partitions
 
-    period = F.regexp_extract(F.col("member"), r"^(\d{6})", 1)
+    period = F.regexp_extract(F.col("member"), r"(?:^|/)(\d{6})[^/]*$", 1)
     checked = F.when(period != "", period).otherwise(
         F.raise_error(F.concat(F.lit("member without a YYYYMM prefix: "), F.col("member")))
     )
@@ -379,7 +381,9 @@ def refresh_pending_months(
     from riverbed.operators.incremental import pending_keys
 
     periods = landed.select("year", "month").distinct()
-    pending = pending_keys(periods, stored_periods(spark, clean_root), ["year", "month"]).collect()
+    finished = os.path.join(clean_root, "_finished")  # months without any clean row are done, too
+    done = stored_periods(spark, clean_root).union(stored_periods(spark, finished))
+    pending = pending_keys(periods, done, ["year", "month"]).collect()
     schema = "year int, month int, rows_in bigint, rows_out bigint"
     if not pending:
         return spark.createDataFrame([], schema)
@@ -389,10 +393,13 @@ def refresh_pending_months(
         wanted = term if wanted is None else (wanted | term)
     rows = landed.where(wanted)
     rows_in = rows.groupBy("year", "month").agg(F.count(F.lit(1)).alias("rows_in"))
-    replace_partitions(clean_trips(rows), clean_root, ["year", "month"])
+    cleaned = clean_trips(rows)
+    replace_partitions(cleaned, clean_root, ["year", "month"])
     if table:
         register_clean_table(spark, clean_root, table)
-    rows_out = spark.read.parquet(clean_root).where(wanted).groupBy("year", "month").agg(F.count(F.lit(1)).alias("rows_out"))
+    rows_out = spark.read.schema(cleaned.schema).parquet(clean_root).where(wanted).groupBy("year", "month").agg(F.count(F.lit(1)).alias("rows_out"))
+    months = rows_in.select("year", "month", F.lit(True).alias("finished"))
+    months.write.mode("append").partitionBy("year", "month").parquet(finished)
     report = rows_in.join(rows_out, ["year", "month"], "left")
     return report.select(
         "year", "month", F.col("rows_in").cast("bigint"), F.coalesce(F.col("rows_out"), F.lit(0)).cast("bigint").alias("rows_out")

@@ -70,8 +70,9 @@ def split_messages(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def quarantine_job(spark: SparkSession, root: str) -> DataFrame:
-    """Quarantine table of landed messages that fail their source's rules."""
-    _, bad = split_messages(read_table(spark, root, "landed_messages"))
+    """Quarantine table of landed messages that fail their source's rules; the others are passed on to a table of their own."""
+    good, bad = split_messages(read_table(spark, root, "landed_messages"))
+    good.write.parquet(scratch_path(spark, "accepted-messages"))
     target = scratch_path(spark, "quarantine")
     bad.select("msg_id", "source", "reason", "msg_key", "value", "received_at").write.parquet(target)
     return spark.read.parquet(target).select("msg_id", "source", "reason")

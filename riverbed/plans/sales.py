@@ -29,6 +29,7 @@ from riverbed.operators.keys import (
     sequence_key,
 )
 from riverbed.operators.quality import null_audit, repeated_keys
+from riverbed.session import scratch_path
 from riverbed.sources.tables import read_table
 
 # Warehouse table name of each cleaned export, parents before children.
@@ -277,45 +278,18 @@ def fact_sales(lines: DataFrame, products: DataFrame, customers: DataFrame, curr
     )
 
 
-def _inputs_signature(spark: SparkSession, root: str) -> tuple:
-    """Size, file count and modification time of the six exports (metadata only)."""
-    from riverbed.sources.tables import table_path
-
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    out = []
-    for _, source in WAREHOUSE_TABLES:
-        path = jvm.org.apache.hadoop.fs.Path(table_path(root, source))
-        fs = path.getFileSystem(conf)
-        summary = fs.getContentSummary(path)
-        out.append((source, summary.getLength(), summary.getFileCount(), fs.getFileStatus(path).getModificationTime()))
-    return tuple(out)
-
-
 class Star:
     """The cleaned exports and the star schema built from one table folder.
 
-    Dimensions are numbered once (their surrogate keys are checkpointed to
-    the shared checkpoint folder) and reused by every report built from the
-    same :meth:`shared` instance, as reports read published views.
+    Within one instance each table is prepared once, so a report that needs a
+    dimension twice numbers it once. Every job builds its own.
     """
 
-    _shared: dict[tuple, "Star"] = {}
-
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
         self._cache: dict[str, DataFrame] = {}
 
-    @classmethod
-    def shared(cls, spark: SparkSession, root: str) -> "Star":
-        """The star of ``root`` for this application, rebuilt when an input export changes."""
-        key = (spark.sparkContext.applicationId, root, _inputs_signature(spark, root))
-        star = cls._shared.get(key)
-        if star is None:
-            star = cls._shared[key] = cls(spark, root)
-        return star
-
     def clean(self, table: str) -> DataFrame:
         key = f"clean:{table}"
         if key not in self._cache:
@@ -362,49 +336,58 @@ class Star:
 # ---------------------------------------------------------------- star-schema jobs
 
 
+def write_cleaned(cleaned: DataFrame, name: str) -> DataFrame:
+    """Write a cleaned table and, beside it, its null audit; return the rows read back."""
+    folder = scratch_path(cleaned.sparkSession, f"cleaned-{name}")
+    cleaned.write.parquet(f"{folder}/{name}")
+    rows = cleaned.sparkSession.read.schema(cleaned.schema).parquet(f"{folder}/{name}")
+    null_audit(rows, name).write.parquet(f"{folder}/{name}_null_audit")
+    return rows
+
+
 def clean_customers_job(spark: SparkSession, root: str) -> DataFrame:
     """Cleaned CRM customer export."""
-    return clean_customers(read_table(spark, root, "crm_cust_info"))
+    return write_cleaned(clean_customers(read_table(spark, root, "crm_cust_info")), "customer_order_info")
 
 
 def clean_products_job(spark: SparkSession, root: str) -> DataFrame:
     """Cleaned CRM product export."""
-    return clean_products(read_table(spark, root, "crm_prd_info"))
+    return write_cleaned(clean_products(read_table(spark, root, "crm_prd_info")), "product_info")
 
 
 def clean_order_lines_job(spark: SparkSession, root: str) -> DataFrame:
     """Cleaned CRM order lines."""
-    return clean_order_lines(read_table(spark, root, "crm_sales_details"))
+    return write_cleaned(clean_order_lines(read_table(spark, root, "crm_sales_details")), "sales_details")
 
 
 def clean_erp_customers_job(spark: SparkSession, root: str) -> DataFrame:
     """Cleaned ERP customer export."""
-    return clean_erp_customers(read_table(spark, root, "erp_cust_az12"))
+    return write_cleaned(clean_erp_customers(read_table(spark, root, "erp_cust_az12")), "customer_info")
 
 
 def clean_erp_locations_job(spark: SparkSession, root: str) -> DataFrame:
     """Cleaned ERP location export."""
-    return clean_erp_locations(read_table(spark, root, "erp_loc_a101"))
+    return write_cleaned(clean_erp_locations(read_table(spark, root, "erp_loc_a101")), "customer_location")
 
 
 def clean_categories_job(spark: SparkSession, root: str) -> DataFrame:
     """Cleaned ERP category export with the fixed extra category."""
-    return clean_categories(read_table(spark, root, "erp_px_cat_g1v2"))
+    return write_cleaned(clean_categories(read_table(spark, root, "erp_px_cat_g1v2")), "product_categories")
 
 
 def dim_customers_job(spark: SparkSession, root: str) -> DataFrame:
     """Customer dimension."""
-    return Star.shared(spark, root).dim_customers()
+    return Star(spark, root).dim_customers()
 
 
 def dim_products_job(spark: SparkSession, root: str) -> DataFrame:
     """Product dimension."""
-    return Star.shared(spark, root).dim_products()
+    return Star(spark, root).dim_products()
 
 
 def fact_sales_job(spark: SparkSession, root: str) -> DataFrame:
     """Sales fact."""
-    return Star.shared(spark, root).fact()
+    return Star(spark, root).fact()
 
 
 def orders_wide_job(spark: SparkSession, root: str) -> DataFrame:
@@ -414,20 +397,21 @@ def orders_wide_job(spark: SparkSession, root: str) -> DataFrame:
     semi-join on (order, product number, cost) keeps the tied rows without a
     window over a possibly hot order.
     """
-    star = Star.shared(spark, root)
+    star = Star(spark, root)
     prod = star.dim_products().select(
         "product_key", F.col("product_number").alias("_pnum"), "category", "subcategory",
         "product_name", F.col("cost").alias("product_cost"),
     )
+    # Every order line meets all versions of its product, so the cheapest is the same for all of them.
+    lowest = F.min("product_cost").over(Window.partitionBy("_pnum"))
+    prod = prod.withColumn("_lowest", lowest).where("product_cost = _lowest").drop("_lowest")
     cust = star.dim_customers().select(
         "customer_key", F.col("customer_id").alias("_cid"), "first_name", "last_name",
         "country", "marital_status", "gender",
     )
     lines = star.clean("sales_details")
     joined = lines.join(prod, F.col("sls_prd_key") == F.col("_pnum")).join(cust, F.col("sls_cust_id") == F.col("_cid"))
-    cheapest = joined.groupBy("sls_ord_num", "_pnum").agg(F.min("product_cost").alias("product_cost"))
-    kept = joined.join(cheapest, ["sls_ord_num", "_pnum", "product_cost"], "left_semi")
-    rows = kept.select(
+    rows = joined.select(
         F.col("sls_ord_num").alias("order_number"),
         F.col("sls_order_dt").alias("order_date"),
         F.col("sls_ship_dt").alias("shipping_date"),
@@ -446,7 +430,7 @@ def orders_wide_job(spark: SparkSession, root: str) -> DataFrame:
 
 def profit_extract_job(spark: SparkSession, root: str) -> DataFrame:
     """Numbered flat extract of fact rows with attributes and profit."""
-    wide = Star.shared(spark, root).fact_wide()
+    wide = Star(spark, root).fact_wide()
     rows = wide.select(
         "order_number", "order_date", "shipping_date", "customer_key",
         full_name(F.col("first_name"), F.col("last_name")).alias("customer_name"),
@@ -464,12 +448,12 @@ def profit_extract_job(spark: SparkSession, root: str) -> DataFrame:
 
 def product_catalog_job(spark: SparkSession, root: str) -> DataFrame:
     """Distinct category, subcategory and product name triples."""
-    return Star.shared(spark, root).product_rows().select("category", "subcategory", "product_name").distinct()
+    return Star(spark, root).product_rows().select("category", "subcategory", "product_name").distinct()
 
 
 def order_date_span_job(spark: SparkSession, root: str) -> DataFrame:
     """First and last order date of the fact and the difference of their calendar years."""
-    fact = Star.shared(spark, root).fact()
+    fact = Star(spark, root).fact()
     span = fact.agg(F.min("order_date").alias("first_date"), F.max("order_date").alias("last_date"))
     return span.select(
         "first_date", "last_date",
@@ -479,7 +463,7 @@ def order_date_span_job(spark: SparkSession, root: str) -> DataFrame:
 
 def sales_kpis_job(spark: SparkSession, root: str) -> DataFrame:
     """Headline figures of the fact and the sizes of both dimensions."""
-    star = Star.shared(spark, root)
+    star = Star(spark, root)
     fact = star.fact().agg(
         exact_sum(F.col("sales_amount")).alias("total_sales"),
         F.sum("quantity").cast("bigint").alias("total_quantity"),
@@ -497,29 +481,29 @@ def sales_kpis_job(spark: SparkSession, root: str) -> DataFrame:
 
 def customers_by_country_job(spark: SparkSession, root: str) -> DataFrame:
     """Customers per country of the customer dimension."""
-    return Star.shared(spark, root).customer_rows().groupBy("country").agg(F.count(F.lit(1)).alias("customer_count"))
+    return Star(spark, root).customer_rows().groupBy("country").agg(F.count(F.lit(1)).alias("customer_count"))
 
 
 def customers_by_gender_job(spark: SparkSession, root: str) -> DataFrame:
     """Customers per gender of the customer dimension."""
-    return Star.shared(spark, root).customer_rows().groupBy("gender").agg(F.count(F.lit(1)).alias("customer_count"))
+    return Star(spark, root).customer_rows().groupBy("gender").agg(F.count(F.lit(1)).alias("customer_count"))
 
 
 def products_by_category_job(spark: SparkSession, root: str) -> DataFrame:
     """Product versions and mean cost per category."""
-    return Star.shared(spark, root).product_rows().groupBy("category").agg(
+    return Star(spark, root).product_rows().groupBy("category").agg(
         F.count(F.lit(1)).alias("product_count"), exact_avg(F.col("cost")).alias("avg_cost")
     )
 
 
 def revenue_by_category_job(spark: SparkSession, root: str) -> DataFrame:
     """Fact revenue per product category."""
-    return Star.shared(spark, root).fact_with_products().groupBy("category").agg(exact_sum(F.col("sales_amount")).alias("total_revenue"))
+    return Star(spark, root).fact_with_products().groupBy("category").agg(exact_sum(F.col("sales_amount")).alias("total_revenue"))
 
 
 def revenue_by_customer_job(spark: SparkSession, root: str) -> DataFrame:
     """Fact revenue per customer with names, highest first."""
-    star = Star.shared(spark, root)
+    star = Star(spark, root)
     totals = star.fact().groupBy("customer_key").agg(exact_sum(F.col("sales_amount")).alias("total_revenue"))
     names = star.dim_customers().select("customer_key", "first_name", "last_name")
     return (
@@ -531,7 +515,7 @@ def revenue_by_customer_job(spark: SparkSession, root: str) -> DataFrame:
 
 def monthly_sales_job(spark: SparkSession, root: str) -> DataFrame:
     """Sales, quantity and distinct customers per calendar year and month of order date."""
-    fact = Star.shared(spark, root).fact()
+    fact = Star(spark, root).fact()
     return fact.groupBy(
         F.year("order_date").cast("bigint").alias("year"), F.month("order_date").cast("bigint").alias("month")
     ).agg(
@@ -547,7 +531,7 @@ def running_monthly_sales_job(spark: SparkSession, root: str) -> DataFrame:
     The running sum is a window over the monthly aggregate, one row per
     month, so the unpartitioned window sees only a few hundred rows.
     """
-    fact = Star.shared(spark, root).fact()
+    fact = Star(spark, root).fact()
     monthly = fact.groupBy(F.trunc("order_date", "month").alias("order_month")).agg(exact_sum(F.col("sales_amount")).alias("_month_sales"))
     upto = Window.orderBy("order_month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return monthly.select("order_month", F.sum(F.col("_month_sales").try_cast("decimal(38, 10)")).over(upto).cast("double").alias("running_total_sales"))
@@ -577,7 +561,7 @@ def customer_segments(fact: DataFrame, months: int = 12, spend: float = 5000.0,
 
 def customer_segments_job(spark: SparkSession, root: str) -> DataFrame:
     """Customer counts per spend and lifespan segment."""
-    return customer_segments(Star.shared(spark, root).fact())
+    return customer_segments(Star(spark, root).fact())
 
 
 def cost_band(cost: Column) -> Column:
@@ -591,7 +575,7 @@ def cost_band(cost: Column) -> Column:
 
 def product_cost_bands_job(spark: SparkSession, root: str) -> DataFrame:
     """Product versions per cost band."""
-    rows = Star.shared(spark, root).product_rows()
+    rows = Star(spark, root).product_rows()
     return rows.groupBy(cost_band(F.col("cost")).alias("band")).agg(F.count(F.lit(1)).alias("product_count"))
 
 
@@ -622,11 +606,11 @@ def product_year_performance(fact: DataFrame) -> DataFrame:
 
 def product_year_performance_job(spark: SparkSession, root: str) -> DataFrame:
     """Yearly revenue per product name against its mean and its previous year row."""
-    return product_year_performance(Star.shared(spark, root).fact_with_products())
+    return product_year_performance(Star(spark, root).fact_with_products())
 
 
 def _product_revenue(spark: SparkSession, root: str) -> DataFrame:
-    fact = Star.shared(spark, root).fact_with_products()
+    fact = Star(spark, root).fact_with_products()
     return fact.groupBy("product_name").agg(exact_sum(F.col("sales_amount")).alias("total_revenue"))
 
 
@@ -702,8 +686,6 @@ def export_customers(spark: SparkSession, customers: DataFrame, path: str) -> Da
 
 def customer_export_job(spark: SparkSession, root: str) -> DataFrame:
     """Cleaned customers exported to CSV and read back in file order."""
-    from riverbed.session import scratch_path
-
     return export_customers(spark, clean_customers_job(spark, root), scratch_path(spark, "customer-export"))
 
 
@@ -741,8 +723,6 @@ def load_warehouse(spark: SparkSession, root: str, target: str, strict: bool = F
 
 def warehouse_load_job(spark: SparkSession, root: str) -> DataFrame:
     """Full warehouse load, run twice to show that a rerun replaces rather than appends."""
-    from riverbed.session import scratch_path
-
     target = scratch_path(spark, "warehouse")
     load_warehouse(spark, root, target)
     return load_warehouse(spark, root, target)

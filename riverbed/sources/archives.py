@@ -3,10 +3,10 @@
 Spark has no ZIP reader, so the archive walk runs in Python on executors:
 a first pass lists the CSV members of every archive (one task per
 archive), the members are spread over tasks, and a second pass streams
-each member's lines out in Arrow batches. Archives are opened through
+each member's lines out in Arrow batches. Archives may be nested to any depth. Archives are opened through
 ``pyarrow.fs`` with random access, so no archive is loaded whole into a
-JVM row. ``__MACOSX`` entries are skipped; an unreadable inner archive is
-skipped; an unreadable outer archive fails the job.
+JVM row. ``__MACOSX`` entries and damaged inner archives are
+skipped; a damaged outer archive or a failed read fails the job.
 """
 
 from __future__ import annotations
@@ -25,7 +25,6 @@ from pyspark.sql import DataFrame, SparkSession
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _BATCH_ROWS = 10_000
-_MAX_DEPTH = 3
 
 
 def _open(path: str):
@@ -43,16 +42,16 @@ def _skip(name: str) -> bool:
     return name.startswith("__MACOSX/") or "/__MACOSX/" in name or name.endswith("/")
 
 
-def _walk(archive: zipfile.ZipFile, trail: tuple[str, ...], depth: int) -> Iterator[tuple[str, ...]]:
+def _walk(archive: zipfile.ZipFile, trail: tuple[str, ...]) -> Iterator[tuple[str, ...]]:
     """Member trails (outer-to-inner names) of every CSV inside ``archive``."""
     for name in archive.namelist():
         if _skip(name):
             continue
-        if name.lower().endswith(".zip") and depth < _MAX_DEPTH:
+        if name.lower().endswith(".zip"):
             try:
                 with zipfile.ZipFile(io.BytesIO(archive.read(name))) as inner:
-                    yield from _walk(inner, trail + (name,), depth + 1)
-            except (zipfile.BadZipFile, EOFError, OSError, ValueError):
+                    yield from _walk(inner, trail + (name,))
+            except zipfile.BadZipFile:
                 continue
         elif name.lower().endswith(".csv"):
             yield trail + (name,)
@@ -63,7 +62,7 @@ def _list_members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         out = []
         for path in batch["path"]:
             with _open(path) as handle, zipfile.ZipFile(handle) as archive:
-                for trail in _walk(archive, (), 0):
+                for trail in _walk(archive, ()):
                     out.append((path, "\x00".join(trail)))
         yield pd.DataFrame(out, columns=["path", "member"])
 

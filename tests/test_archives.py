@@ -57,3 +57,12 @@ def test_member_without_period_fails(spark):
     rows = archive_csv_rows(spark, folder, COLUMNS)
     with pytest.raises(Exception):
         land_archive_rows(rows, os.path.join(tempfile.mkdtemp(prefix="land-"), "t")).collect()
+
+
+def test_archives_nested_five_deep_and_members_in_folders(spark):
+    data = _zip({"2024-x/202403-trips.csv": "ride_id,member_casual\nd,member\n"})
+    for level in range(4):
+        data = _zip({f"level{level}.zip": data})
+    rows = archive_csv_rows(spark, _folder({"deep.zip": data}), COLUMNS)
+    landed = land_archive_rows(rows, os.path.join(tempfile.mkdtemp(prefix="land-"), "t"))
+    assert [(r["ride_id"], r["year"], r["month"]) for r in landed.collect()] == [("d", 2024, 3)]

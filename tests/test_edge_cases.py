@@ -219,3 +219,22 @@ def test_load_window_modes(spark):
     assert got("year_to_date", D(2024, 5, 1)) == [(2024, 1), (2024, 2), (2024, 3)]
     assert got("year_to_date", D(2024, 2, 1)) == []
     assert len(got("since", D(2024, 5, 1))) == 24
+
+
+def test_sums_and_means_treat_special_values_as_plain_ones_do(spark):
+    from riverbed.functions.numbers import exact_avg, exact_sum
+
+    rows = [("exact", 0.1), ("exact", 0.2), ("exact", None), ("nan", 1.0), ("nan", float("nan")), ("huge", 1e29), ("huge", 3e29), ("none", None)]
+    df = spark.createDataFrame(rows, "k string, v double")
+    got = {r["k"]: (str(r["s"]), str(r["m"])) for r in df.groupBy("k").agg(exact_sum(F.col("v")).alias("s"), exact_avg(F.col("v")).alias("m")).collect()}
+    assert got == {"exact": ("0.3", "0.15"), "nan": ("nan", "nan"), "huge": ("4e+29", "2e+29"), "none": ("None", "None")}
+
+
+def test_dates_text_and_html_beyond_ascii(spark):
+    from riverbed.functions.dates import first_date_text
+    from riverbed.functions.text import strip
+    from riverbed.operators.extract import element_text
+
+    row = spark.createDataFrame([("né le 19 août 1964", " x ")], "d string, t string").select(first_date_text(F.col("d")), strip(F.col("t"))).first()
+    assert tuple(row) == ("19 août 1964", "x")
+    assert element_text('<div class="n"> a < b <i> c </i></div>', "div", "n") == "a < bc"

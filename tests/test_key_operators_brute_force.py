@@ -84,6 +84,7 @@ def test_least_row_per_key_with_unique_repeated_and_null_keys(spark):
     rows = [(1, 5, "x"), (2, 3, "y"), (2, 1, "z"), (2, 1, "z"), (None, 7, "n"), (None, None, "m"), (3, None, None)]
     df = spark.createDataFrame(rows, "k int, a int, b string")
     want = [(1, 5, "x"), (2, 1, "z"), (None, None, "m"), (3, None, None)]
-    for bound in (0, 10):
-        got = _sorted(tuple(r) for r in least_row_per_key(df, ["k"], max_broadcast_keys=bound).collect())
-        assert got == _sorted(want), bound
+    unique = least_row_per_key(df, ["k"])
+    planned = unique._jdf.queryExecution().executedPlan().toString()
+    assert planned.count("Exchange hashpartitioning") == 1
+    assert _sorted(tuple(r) for r in unique.collect()) == _sorted(want)
