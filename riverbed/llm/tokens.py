@@ -17,7 +17,7 @@ from collections.abc import Callable, Iterable
 from functools import lru_cache
 from itertools import chain
 
-CACHED_PIECES = 1_500_000
+CACHED_PIECES = 600_000
 
 _PIECES = re.compile(r"\s*\S+|\s+", re.ASCII)
 _WIDE_SPACE = re.compile("[\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
