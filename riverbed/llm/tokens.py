@@ -17,6 +17,8 @@ from collections.abc import Callable, Iterable
 from functools import lru_cache
 from itertools import chain
 
+import numpy as np
+
 CACHED_PIECES = 600_000
 
 _PIECES = re.compile(r"\s*\S+|\s+", re.ASCII)
@@ -24,16 +26,16 @@ _WIDE_SPACE = re.compile("[\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202
 _SPACE_AFTER_SPACE = tuple(space + " " for space in " \n\t\r\v\f")
 _TEXTS_AT_ONCE = 256
 _MARKS = (",", ".")
+_WORDS_AT_ONCE = 128
 
 
 class _Pieces:
     """Ids by piece. When full, the pieces that have not been met for longest are forgotten."""
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]], prefix: str) -> None:
-        self._encode, self._prefix = encode, prefix
+    def __init__(self, encode: Callable[[list[str]], Iterable[tuple[str, bytes]]], marks: dict[str, bytes]) -> None:
+        self._encode, self._marks = encode, marks
         self.ids: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}
-        self._marks = dict(zip(_MARKS, encode(list(_MARKS))))
 
     def learn(self, pieces: Iterable[str]) -> None:
         if len(self.ids) > CACHED_PIECES // 2:
@@ -44,8 +46,7 @@ class _Pieces:
         ids.update(zip(known, map(older.__getitem__, known)))
         # A comma or full stop after a letter is a token of its own, so the bare word's ids do.
         marked = [piece for piece in new.difference(known) if piece[-1:] in self._marks and piece[-2:-1].isalpha()]
-        plain = list(new.union(piece[:-1] for piece in marked).difference(marked).difference(ids))
-        ids.update(zip(plain, self._encode([self._prefix + piece for piece in plain])))
+        ids.update(self._encode(list(new.union(piece[:-1] for piece in marked).difference(marked).difference(ids))))
         for piece in marked:
             ids[piece] = ids[piece[:-1]] + self._marks[piece[-1]]
 
@@ -60,13 +61,39 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         self._lowers = '"Lowercase"' in json.dumps(json.loads(definition)["normalizer"])
-        self._pieces = _Pieces(self._whole, "")
-        self._spaced = _Pieces(self._whole, " ")
+        tokens = self._tokenizer.get_vocab()
+        self._ends, self._starts = np.zeros((2, max(tokens.values()) + 1), bool)
+        for token, i in tokens.items():
+            self._ends[i], self._starts[i] = token.endswith("</w>"), token.startswith("\u0120")
+        marks = dict(self._alone(list(_MARKS)))
+        self._pieces = _Pieces(self._alone, marks)
+        self._spaced = _Pieces(self._after_space, marks)
 
     def _whole(self, texts: list[str]) -> list[bytes]:
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [array("I", encoding.ids).tobytes() for encoding in encodings]
 
+    def _alone(self, pieces: list[str]) -> Iterable[tuple[str, bytes]]:
+        return zip(pieces, self._whole(pieces))
+
+    def _after_space(self, words: list[str]) -> Iterable[tuple[str, bytes]]:
+        """Each word with its ids after a space. Words of letters alone are encoded many at a time.
+
+        Their first or last token shows where each of them begins or ends.
+        """
+        letters = [word for word in words if word.isalpha()]
+        others = [word for word in words if not word.isalpha()]
+        yield from zip(others, self._whole([" " + word for word in others]))
+        groups = [letters[at : at + _WORDS_AT_ONCE] for at in range(0, len(letters), _WORDS_AT_ONCE)]
+        for group, packed in zip(groups, self._whole([" " + " ".join(group) for group in groups])):
+            ids = np.frombuffer(packed, np.uint32)
+            borders = np.flatnonzero(self._ends[ids[:-1]] | self._starts[ids[1:]]) + 1
+            if len(borders) + 1 != len(group):
+                yield from zip(group, self._whole([" " + word for word in group]))
+                continue
+            bounds = [0, *(4 * borders).tolist(), len(packed)]
+            yield from zip(group, map(packed.__getitem__, map(slice, bounds, bounds[1:])))
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text; none for an empty or null text."""
         out: list[bytes] = []
@@ -77,8 +104,8 @@ class TextEncoder:
     def _encode(self, texts: list[str]) -> list[bytes]:
         split: list[tuple[list[str], list[str]] | None] = []  # pieces as they stand, then words after one space
         for text in texts:
-            if self._lowers and "\u03a3" not in text:  # a capital sigma's small form depends on its place
-                text = text.lower()
+            if self._lowers:  # a capital sigma's small form depends on its place, so the tokenizer chooses it
+                text = text.replace("\u0130", "i\u0307") if "\u03a3" in text else text.lower()
             if not text.isascii() and _WIDE_SPACE.search(text):
                 split.append(None)
             elif any(pair in text for pair in _SPACE_AFTER_SPACE):
