@@ -35,11 +35,22 @@ def _field_ok(decoded: Column, source: str, field: str) -> Column:
     return value.isNotNull()
 
 
+def _one_json_value(text: Column) -> Column:
+    """Whether the text is one JSON value with nothing after it.
+
+    Spark's JSON functions stop at the end of the first value. What follows it
+    breaks the text, or adds to it, inside an array or inside an object.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    closed = F.get_json_object(F.concat(F.lit('{"value":'), text, F.lit(',"end":1}')), "$.end") == "1"
+    return F.coalesce(alone & closed, F.lit(False))
+
+
 def classify_messages(messages: DataFrame) -> DataFrame:
     """Add ``reason``: ``malformed``, ``missing:<field>`` or null for a good message.
 
-    A payload is malformed when it is not valid UTF-8 or not JSON of the
-    source's shape (an object, or an array for search results). Sources
+    A payload is malformed when it is not valid UTF-8 or not one JSON value of
+    the source's shape (an object, or an array for search results). Sources
     without rules get a null reason.
     """
     text = F.col("value").cast("string")
@@ -50,7 +61,7 @@ def classify_messages(messages: DataFrame) -> DataFrame:
     # One parse per message with every required field of every source.
     decoded = F.col("_required")
     reason = F.when(~F.col("source").isin(list(REQUIRED_FIELDS)), F.lit(None)).when(
-        ~utf8 | ~shape, F.lit("malformed")
+        ~utf8 | ~shape | ~_one_json_value(text), F.lit("malformed")
     )
     for source, fields in REQUIRED_FIELDS.items():
         for field in fields:

@@ -253,17 +253,19 @@ def current_versions(products: DataFrame) -> DataFrame:
     return latest_with_ties(products, "product_number", "start_date")
 
 
-def fact_sales(lines: DataFrame, products: DataFrame, customers: DataFrame, current_only: bool = False) -> DataFrame:
+def fact_sales(lines: DataFrame, products: DataFrame, customers: DataFrame, current_only: bool = False, attributes: list[str] | None = None) -> DataFrame:
     """Order lines with natural keys swapped for surrogate keys; orphans drop out.
 
     A line matches every version of its product number, so its revenue
     repeats per version, as the warehouse view does; ``current_only=True``
-    joins the latest version only.
+    joins the latest version only. ``attributes`` names columns of the
+    dimensions that the rows carry along, so no second join is needed.
     """
+    attributes = attributes or []
     if current_only:
         products = current_versions(products)
-    prod = products.select("product_key", F.col("product_number").alias("_pnum"))
-    cust = customers.select("customer_key", F.col("customer_id").alias("_cid"))
+    prod = products.select("product_key", F.col("product_number").alias("_pnum"), *(c for c in products.columns if c in attributes))
+    cust = customers.select("customer_key", F.col("customer_id").alias("_cid"), *(c for c in customers.columns if c in attributes))
     joined = lines.join(prod, F.col("sls_prd_key") == F.col("_pnum")).join(cust, F.col("sls_cust_id") == F.col("_cid"))
     return joined.select(
         F.col("sls_ord_num").alias("order_number"),
@@ -275,9 +277,14 @@ def fact_sales(lines: DataFrame, products: DataFrame, customers: DataFrame, curr
         F.col("sls_sales").alias("sales_amount"),
         F.col("sls_quantity").alias("quantity"),
         F.col("sls_price").alias("price"),
+        *attributes,
     )
 
 
+PRODUCT_ATTRIBUTES = ["product_name", "category", "subcategory", "product_cost"]
+CUSTOMER_ATTRIBUTES = ["first_name", "last_name", "country", "marital_status", "gender"]
+
+
 class Star:
     """The cleaned exports and the star schema built from one table folder.
 
@@ -315,22 +322,18 @@ class Star:
             self._cache["dim_products"] = dim_products(self.clean("product_info"), self.clean("product_categories"))
         return self._cache["dim_products"]
 
-    def fact(self) -> DataFrame:
-        return fact_sales(self.clean("sales_details"), self.dim_products(), self.dim_customers())
+    def fact(self, attributes: list[str] | None = None) -> DataFrame:
+        """The sales fact, with the named attributes of its product and customer."""
+        products = self.dim_products().withColumnRenamed("cost", "product_cost")
+        return fact_sales(self.clean("sales_details"), products, self.dim_customers(), attributes=attributes)
 
     def fact_with_products(self) -> DataFrame:
         """Fact rows carrying product attributes (no customer attributes needed)."""
-        prod = self.dim_products().select(
-            "product_key", "product_name", "category", "subcategory", F.col("cost").alias("product_cost")
-        )
-        return self.fact().join(prod, "product_key")
+        return self.fact(PRODUCT_ATTRIBUTES)
 
     def fact_wide(self) -> DataFrame:
-        """Fact rows with customer and product attributes, joined by surrogate key."""
-        cust = self.dim_customers().select(
-            "customer_key", "first_name", "last_name", "country", "marital_status", "gender"
-        )
-        return self.fact_with_products().join(cust, "customer_key")
+        """Fact rows with customer and product attributes."""
+        return self.fact(PRODUCT_ATTRIBUTES + CUSTOMER_ATTRIBUTES)
 
 
 # ---------------------------------------------------------------- star-schema jobs
@@ -694,8 +697,9 @@ def load_warehouse(spark: SparkSession, root: str, target: str, strict: bool = F
 
     Each cleaned table is written once; its row and null-cell counts are
     read from the written Parquet, a column scan. A table with null cells
-    fails the gate: it is moved out of the warehouse into ``rejected/`` and
-    reported (with ``strict`` the load raises instead). Declared keys are
+    fails the gate: its rows go to ``rejected/`` and it is reported (with
+    ``strict`` the load raises instead). The place that a table doesn't go to
+    is left as an empty table, so no rows of an earlier load stay there. Declared keys are
     checked and their repeats written to ``_key_checks``. Reruns replace.
     """
     import os
@@ -712,8 +716,8 @@ def load_warehouse(spark: SparkSession, root: str, target: str, strict: bool = F
         passed = stats["null_cells"] == 0
         if not passed and strict:
             raise ValueError(f"{name} has {stats['null_cells']} null cells")
-        final = os.path.join(target, name if passed else os.path.join("rejected", name))
-        written.write.mode("overwrite").parquet(final)
+        for place, holds_rows in ((name, passed), (os.path.join("rejected", name), not passed)):
+            written.where(F.lit(holds_rows)).write.mode("overwrite").parquet(os.path.join(target, place))
         report.append((name, int(stats["row_count"]), int(stats["null_cells"])))
     key_checks({n: spark.read.parquet(os.path.join(target, "_staging", n)) for n in LOAD_ORDER}).write.mode(
         "overwrite"

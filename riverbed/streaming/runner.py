@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riverbed.sources.tables import table_path
 
+FILES_PER_BATCH = 1_000
+
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -17,7 +19,7 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
-def table_stream(spark: SparkSession, root: str, name: str, max_files: int = 1) -> DataFrame:
+def table_stream(spark: SparkSession, root: str, name: str, max_files: int = FILES_PER_BATCH) -> DataFrame:
     """A landed table read as a file stream from its first file on (the earliest offset).
 
     Each trigger takes at most ``max_files`` new files, like a broker that
