@@ -12,7 +12,7 @@ from riverbed.llm.tokens import text_encoder, tokenizer_definition
 
 TEXTS = [
     "", " ", None, "a", "Ab cd, ef's  x", "a   b\n\n c\t d \n", " lead", "trail  ", "nb  sp   em", "é ́x",
-    "<|endoftext|> <|startoftext|>x", "日本語 テキスト　次", "x" * 3000, "don't\r\n  stop 12 345", "\x1c a\x85 b", "İstanbul ΣΑΣ Σ",
+    "<|endoftext|> <|startoftext|>x", "日本語 テキスト　次", "x" * 3000, "don't\r\n  stop 12 345", "\x1c a\x85 b", "İstanbul ΣΑΣ Σ", "Σ xİ, İ.",
 ]
 
 
