@@ -15,7 +15,7 @@ import re
 from array import array
 from collections.abc import Callable, Iterable
 from functools import lru_cache
-from itertools import chain
+from string import punctuation
 
 import numpy as np
 
@@ -25,30 +25,43 @@ _PIECES = re.compile(r"\s*\S+|\s+", re.ASCII)
 _WIDE_SPACE = re.compile("[\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 _SPACE_AFTER_SPACE = tuple(space + " " for space in " \n\t\r\v\f")
 _TEXTS_AT_ONCE = 256
-_MARKS = (",", ".")
+_SEPARATORS = "\x1c\x1d\x1e\x1f"  # white space to Python, not to the tokenizers
 _WORDS_AT_ONCE = 128
 
 
 class _Pieces:
     """Ids by piece. When full, the pieces that have not been met for longest are forgotten."""
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[tuple[str, bytes]]], marks: dict[str, bytes]) -> None:
+    def __init__(self, encode: Callable[[list[str]], Iterable[tuple[str, bytes]]], marks: Callable[[str], bytes]) -> None:
         self._encode, self._marks = encode, marks
-        self.ids: dict[str, bytes] = {}
+        self._ids: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}
 
-    def learn(self, pieces: Iterable[str]) -> None:
-        if len(self.ids) > CACHED_PIECES // 2:
-            self._older, self.ids = self.ids, {}
-        ids, older = self.ids, self._older
-        new = set(pieces).difference(ids)
+    def look_up(self, pieces: list[str]) -> list[bytes]:
+        """The ids of every piece, in order."""
+        found = list(map(self._ids.get, pieces))
+        new = [at for at, ids in enumerate(found) if ids is None]
+        if new:
+            self._learn({pieces[at] for at in new})
+            for at in new:
+                found[at] = self._ids[pieces[at]]
+        return found
+
+    def _learn(self, new: set[str]) -> None:
+        if len(self._ids) > CACHED_PIECES // 2:
+            self._older, self._ids = self._ids, {}
+        ids, older = self._ids, self._older
         known = [piece for piece in new if piece in older]
         ids.update(zip(known, map(older.__getitem__, known)))
-        # A comma or full stop after a letter is a token of its own, so the bare word's ids do.
-        marked = [piece for piece in new.difference(known) if piece[-1:] in self._marks and piece[-2:-1].isalpha()]
-        ids.update(self._encode(list(new.union(piece[:-1] for piece in marked).difference(marked).difference(ids))))
-        for piece in marked:
-            ids[piece] = ids[piece[:-1]] + self._marks[piece[-1]]
+        # Marks after a letter are tokens of their own, so the bare word's ids come first, then theirs.
+        marked = {}
+        for piece in new.difference(known):
+            word = piece.rstrip(punctuation)
+            if len(word) < len(piece) and word[-1:].isalpha():
+                marked[piece] = word
+        ids.update(self._encode(list(new.union(marked.values()).difference(marked).difference(ids))))
+        for piece, word in marked.items():
+            ids[piece] = ids[word] + self._marks(piece[len(word) :])
 
 
 class TextEncoder:
@@ -65,7 +78,8 @@ class TextEncoder:
         self._ends, self._starts = np.zeros((2, max(tokens.values()) + 1), bool)
         for token, i in tokens.items():
             self._ends[i], self._starts[i] = token.endswith("</w>"), token.startswith("\u0120")
-        marks = dict(self._alone(list(_MARKS)))
+        self._drops_space = self._whole([" \n"]) == [b""]
+        marks = lru_cache(maxsize=10_000)(lambda run: self._whole([run])[0])
         self._pieces = _Pieces(self._alone, marks)
         self._spaced = _Pieces(self._after_space, marks)
 
@@ -102,24 +116,33 @@ class TextEncoder:
         return out
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        split: list[tuple[list[str], list[str]] | None] = []  # pieces as they stand, then words after one space
+        pieces: list[str] = []  # as they stand in the texts
+        spaced: list[str] = []  # words that follow one space
+        ends: list[tuple[int, int] | None] = []
         for text in texts:
             if self._lowers:  # a capital sigma's small form depends on its place, so the tokenizer chooses it
                 text = text.replace("\u0130", "i\u0307") if "\u03a3" in text else text.lower()
-            if not text.isascii() and _WIDE_SPACE.search(text):
-                split.append(None)
-            elif any(pair in text for pair in _SPACE_AFTER_SPACE):
-                split.append((_PIECES.findall(text), []))
+            if any(map(text.__contains__, _SEPARATORS)) if text.isascii() else _WIDE_SPACE.search(text):
+                ends.append(None)
+                continue
+            if self._drops_space:
+                spaced += text.split()
+            elif any(map(text.__contains__, _SPACE_AFTER_SPACE)):
+                pieces += _PIECES.findall(text)
             else:
-                first, *spaced = text.split(" ")
-                split.append(([first], spaced))
-        self._pieces.learn(chain.from_iterable(x[0] for x in split if x))
-        self._spaced.learn(chain.from_iterable(x[1] for x in split if x))
-        whole, spaced = self._pieces.ids.__getitem__, self._spaced.ids.__getitem__
-        return [
-            b"".join(chain(map(whole, x[0]), map(spaced, x[1]))) if x else self._whole([text])[0]
-            for x, text in zip(split, texts)
-        ]
+                first, *words = text.split(" ")
+                pieces.append(first)
+                spaced += words
+            ends.append((len(pieces), len(spaced)))
+        piece_ids, spaced_ids = self._pieces.look_up(pieces), self._spaced.look_up(spaced)
+        out, piece, word = [], 0, 0
+        for text, end in zip(texts, ends):
+            if end is None:
+                out += self._whole([text])
+                continue
+            out.append(b"".join(piece_ids[piece : end[0]] + spaced_ids[word : end[1]]))
+            piece, word = end
+        return out
 
 
 @lru_cache(maxsize=2)
