@@ -7,6 +7,7 @@ the start hour; reports aggregate the facts.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -435,3 +436,39 @@ def station_net_flow(trips: DataFrame) -> DataFrame:
 def station_net_flow_job(spark: SparkSession, root: str) -> DataFrame:
     """Daily net flow of bikes per station over cleaned trips."""
     return station_net_flow(clean_trips(read_table(spark, root, "bike_trips")))
+
+
+# ---------------------------------------------------------------- demand forecast
+
+
+# Weather seen in few hours says little: its effect is weighed against this many expected rides.
+WEATHER_PRIOR_RIDES = 500.0
+
+
+def demand_forecast(trips: DataFrame, weather: DataFrame, start: dt.datetime) -> DataFrame:
+    """Forecast rides for every hour of ``weather`` from ``start`` on, learned on the hours before.
+
+    The forecast is the mean of the same weekday and hour of day, times how
+    much the hour's weather raised or lowered rides in the past.
+    """
+    rides = trips.groupBy(F.date_trunc("hour", "started_at").cast("timestamp_ntz").alias("ride_hour")).agg(
+        F.count(F.lit(1)).alias("actual_rides")
+    )
+    hours = weather.groupBy(F.col("timestamp").cast("timestamp_ntz").alias("ride_hour")).agg(
+        F.coalesce(F.min("weather"), F.lit("unknown")).alias("weather")
+    )
+    slot = {"weekday": F.weekday("ride_hour"), "hour": F.hour("ride_hour")}
+    hours = hours.join(rides, "ride_hour", "left").fillna(0, ["actual_rides"]).withColumns(slot)
+    past, future = hours.where(F.col("ride_hour") < F.lit(start)), hours.where(F.col("ride_hour") >= F.lit(start))
+    usual = past.groupBy("weekday", "hour").agg(F.avg("actual_rides").alias("usual"))
+    effect = past.join(usual, ["weekday", "hour"]).groupBy("weather").agg(
+        ((F.sum("actual_rides") + WEATHER_PRIOR_RIDES) / (F.sum("usual") + WEATHER_PRIOR_RIDES)).alias("effect")
+    )
+    known = future.join(usual, ["weekday", "hour"], "left").join(effect, "weather", "left")
+    predicted = F.coalesce(F.col("usual"), F.lit(0.0)) * F.coalesce(F.col("effect"), F.lit(1.0))
+    return known.select("ride_hour", "actual_rides", predicted.alias("predicted_rides"))
+
+
+def demand_forecast_job(spark: SparkSession, root: str, start: dt.datetime = dt.datetime(2024, 7, 1)) -> DataFrame:
+    """Hourly ride forecast from ``start`` on."""
+    return demand_forecast(clean_trips(read_table(spark, root, "bike_trips")), weather_hourly_job(spark, root), start)

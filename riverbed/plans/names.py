@@ -301,3 +301,63 @@ def name_meaning_job(spark: SparkSession, root: str) -> DataFrame:
     pages = read_table(spark, root, "landed_messages").where(F.col("source") == "name_meaning_page")
     found = extract_html_text(pages.withColumn("_html", F.col("value").cast("string")), "_html", "div", "namedef", "meaning")
     return found.select("msg_id", F.col("msg_key").alias("name"), "meaning")
+
+
+# ---------------------------------------------------------------- profiles and states
+
+
+def name_profiles(names: DataFrame, meanings: DataFrame, figures: DataFrame) -> DataFrame:
+    """One row per name, whatever its case and padding: births, active years, meaning and figures.
+
+    The earliest received meaning counts. Names without a meaning or figures
+    stay; meanings and figures of other names are left out.
+    """
+    births = F.col("occurences")
+    years = names.groupBy(F.lower(strip(F.col("name"))).alias("name_key"), "year").agg(
+        F.sum(births).alias("births"),
+        F.sum(F.when(F.col("sex") == "F", births).otherwise(0)).alias("births_f"),
+        F.sum(F.when(F.col("sex") == "M", births).otherwise(0)).alias("births_m"),
+    )
+    profiles = years.groupBy("name_key").agg(
+        F.sum("births_f").alias("births_f"),
+        F.sum("births_m").alias("births_m"),
+        F.min("year").alias("first_year"),
+        F.max("year").alias("last_year"),
+        F.min_by("year", F.struct(-F.col("births"), "year")).alias("peak_year"),
+    )
+    meaning = meanings.groupBy(F.col("name").alias("name_key")).agg(
+        F.min_by("meaning", F.struct("received_at", "msg_id")).alias("meaning")
+    )
+    known = figures.groupBy(F.col("name").alias("name_key")).agg(F.sort_array(F.collect_list("full_name")).alias("figures"))
+    joined = profiles.join(meaning, "name_key", "left").join(known, "name_key", "left")
+    return joined.withColumn("figures", F.coalesce("figures", F.array().cast("array<string>")))
+
+
+def name_profiles_job(spark: SparkSession, root: str) -> DataFrame:
+    """Name profiles, written as the table that a lookup service reads."""
+    from riverbed.session import scratch_path
+
+    received = read_table(spark, root, "landed_messages").select("msg_id", "received_at")
+    meanings = name_meaning_job(spark, root).join(received, "msg_id")
+    profiles = name_profiles(_names(spark, root), meanings, figure_enrichment_job(spark, root))
+    table = scratch_path(spark, "name-profiles")
+    profiles.write.parquet(table)
+    return spark.read.schema(profiles.schema).parquet(table)
+
+
+def merge_state_files(spark: SparkSession, folder: str, target: str) -> DataFrame:
+    """Merge the headerless per-state name files of a folder into one Parquet table; PDF files are skipped."""
+    from riverbed.sources.files import list_file_names, read_headerless
+
+    paths = [f"{folder}/{name}" for name in list_file_names(spark, folder) if not name.lower().endswith(".pdf")]
+    schema = "state string, sex string, year int, name string, occurences bigint"
+    read_headerless(spark, paths, schema, encoding="ISO-8859-1").write.parquet(target)
+    return spark.read.schema(schema).parquet(target)
+
+
+def top_names_by_state(names: DataFrame, k: int = 10) -> DataFrame:
+    """The k most frequent names per state, year and sex with unique ranks; ties go by name."""
+    totals = names.groupBy("state", "year", "sex", "name").agg(F.sum("occurences").alias("total"))
+    order = Window.partitionBy("state", "year", "sex").orderBy(F.desc("total"), F.asc("name"))
+    ranked = totals.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return ranked.select("state", "year", "sex", "rank", "name", "total")

@@ -7,6 +7,8 @@ keys for surrogate keys; the reports are aggregations over the fact.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,7 +30,7 @@ from riverbed.operators.keys import (
     latest_with_ties,
     sequence_key,
 )
-from riverbed.operators.quality import null_audit, repeated_keys
+from riverbed.operators.quality import null_audit, orphan_count, repeated_keys
 from riverbed.session import scratch_path
 from riverbed.sources.tables import read_table
 
@@ -730,3 +732,73 @@ def warehouse_load_job(spark: SparkSession, root: str) -> DataFrame:
     target = scratch_path(spark, "warehouse")
     load_warehouse(spark, root, target)
     return load_warehouse(spark, root, target)
+
+
+# ---------------------------------------------------------------- schema checks and baskets
+
+
+MAX_TEXT_LENGTH = 50
+# Child table and column, then parent table and column.
+FOREIGN_KEYS = [
+    ("customer_location", "cid", "customer_info", "cid"),
+    ("customer_order_info", "cst_key", "customer_info", "cid"),
+    ("product_info", "prd_cat_id", "product_categories", "id"),
+]
+
+
+def schema_checks(tables: dict[str, DataFrame]) -> DataFrame:
+    """Violations of text lengths and foreign keys per table and column; nulls never violate."""
+    spark = next(iter(tables.values())).sparkSession
+    rules, found = [], []
+    for table, rows in tables.items():
+        texts = [name for name, kind in rows.dtypes if kind == "string"]
+        rules += [(table, name, "max_length") for name in texts]
+        cells = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in texts]))
+        long = rows.select(cells.alias("cell")).select("cell.*").where(F.length("value") > MAX_TEXT_LENGTH)
+        found.append(long.select(F.lit(table).alias("table_name"), "column_name", F.lit("max_length").alias("rule"), "value"))
+    for table, column, parent, parent_column in FOREIGN_KEYS:
+        rules.append((table, column, "foreign_key"))
+        orphans = orphan_count(tables[table], column, tables[parent], parent_column)
+        found.append(orphans.select(
+            F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
+            F.lit("foreign_key").alias("rule"), F.col(column).alias("value"),
+        ))
+    keys = ["table_name", "column_name", "rule"]
+    counts = reduce(DataFrame.unionByName, found).groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("violations"), F.countDistinct("value").alias("violating_values")
+    )
+    declared = spark.createDataFrame(rules, "table_name string, column_name string, rule string")
+    report = declared.join(counts, keys, "left").fillna(0, ["violations", "violating_values"])
+    return report.withColumn("status", F.when(F.col("violations") == 0, "pass").otherwise("fail"))
+
+
+def schema_checks_job(spark: SparkSession, root: str) -> DataFrame:
+    """Text lengths and foreign keys of the six cleaned sales tables."""
+    return schema_checks(cleaned_tables(spark, root))
+
+
+def bought_together(lines: DataFrame) -> DataFrame:
+    """Pairs of products that share an order, with their lift over chance.
+
+    ``lines`` has cleaned order lines, whose repeats don't count. The distinct
+    lines are written once, as every count reads them.
+    """
+    spark = lines.sparkSession
+    path = scratch_path(spark, "baskets")
+    items = lines.select(F.col("sls_ord_num").alias("order"), F.col("sls_prd_key").alias("product"))
+    items.dropna().distinct().write.parquet(path)
+    items = spark.read.schema("order string, product string").parquet(path)
+    orders = items.select("order").distinct().count()
+    first, second = (items.withColumnRenamed("product", name) for name in ("product_a", "product_b"))
+    pairs = first.join(second, "order").where("product_a < product_b")
+    counts = pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("order_count"))
+    for side in ("a", "b"):
+        sizes = items.groupBy(F.col("product").alias(f"product_{side}")).agg(F.count(F.lit(1)).alias(f"orders_{side}"))
+        counts = counts.join(sizes, f"product_{side}")
+    lift = F.col("order_count") * F.lit(orders) / (F.col("orders_a") * F.col("orders_b"))
+    return counts.select("product_a", "product_b", "order_count", "orders_a", "orders_b", lift.alias("lift"))
+
+
+def bought_together_job(spark: SparkSession, root: str) -> DataFrame:
+    """Products that customers buy in the same order."""
+    return bought_together(clean_order_lines(read_table(spark, root, "crm_sales_details")))

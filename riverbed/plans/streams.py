@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riverbed.operators.keys import latest_per_key
@@ -268,3 +268,40 @@ def green_trip_events_job(spark: SparkSession, root: str) -> DataFrame:
 
     run_to_end(green_trip_stream(table_stream(spark, root, "landed_messages")), sink, run.checkpoint)
     return read_appended(spark, run.table, schema).select(*GREEN_OUTPUT)
+
+
+# ---------------------------------------------------------------- outages
+
+
+def station_outages(messages: DataFrame) -> DataFrame:
+    """Unbroken runs of status messages in which a station had no bikes, or no free docks.
+
+    Each day of a station is cut into runs by itself, then runs that meet are
+    joined, so no task sorts the whole history of a busy station.
+    """
+    status = _status_rows(messages).where("station_id is not null")
+    kinds = F.expr("stack(2, 'no_bikes', num_bikes_available, 'no_docks', num_docks_available) as (kind, free)")
+    polls = status.select("station_id", F.struct("event_time", "_msg_id").alias("at"), kinds).where("free is not null")
+    polls = polls.select("station_id", "kind", "at", (F.col("free") == 0).alias("out"), F.to_date("at.event_time").alias("day"))
+
+    def numbered(rows: DataFrame, keys: list[str]) -> DataFrame:
+        order = Window.partitionBy(*keys).orderBy("at")
+        changed = F.coalesce(F.col("out") != F.lag("out").over(order), F.lit(True))
+        return rows.withColumn("_new", changed.cast("int")).withColumn("run", F.sum("_new").over(order))
+
+    keys = ["station_id", "kind"]
+    daily = numbered(polls, [*keys, "day"]).groupBy(*keys, "day", "run", "out").agg(
+        F.min("at").alias("at"), F.count(F.lit(1)).alias("messages")
+    )
+    runs = numbered(daily.drop("run"), keys).groupBy(*keys, "run", "out").agg(
+        F.min("at").alias("at"), F.sum("messages").alias("message_count")
+    )
+    following = F.lead("at.event_time").over(Window.partitionBy(*keys).orderBy("run"))
+    return runs.withColumn("ended_at", following).where("out").select(
+        *keys, F.col("at._msg_id").alias("first_msg_id"), F.col("at.event_time").alias("started_at"), "ended_at", "message_count"
+    )
+
+
+def station_outages_job(spark: SparkSession, root: str) -> DataFrame:
+    """Periods without bikes or without free docks per station."""
+    return station_outages(read_table(spark, root, "landed_messages"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riverbed.functions.codes import payment_description
@@ -17,6 +17,7 @@ from riverbed.functions.ids import hash_key, timestamp_text
 from riverbed.functions.numbers import exact_avg, exact_sum
 from riverbed.operators.keys import bounded_broadcast, least_row_per_key
 from riverbed.operators.quality import not_accepted, rule_counts
+from riverbed.sources.files import read_csv_typed, rebalance
 from riverbed.sources.tables import read_table
 
 YELLOW = "tpep"
@@ -368,3 +369,48 @@ def payment_mix(fact: DataFrame) -> DataFrame:
 def payment_mix_job(spark: SparkSession, root: str) -> DataFrame:
     """Payment mix of the trip fact per month and service."""
     return payment_mix(fact_trips_job(spark, root))
+
+
+def service_share(fact: DataFrame, hired: DataFrame, zones: DataFrame) -> DataFrame:
+    """Trips of every service per pickup zone and month, and their share of all trips there.
+
+    ``hired`` holds for-hire trips; exact copies count once, and trips from or
+    to an unknown zone drop out, as they do in the fact.
+    """
+    names = zones.groupBy("locationid").agg(F.min("zone").alias("pickup_zone"))
+    known = bounded_broadcast(names.select("locationid"), ZONE_BROADCAST_ROWS)
+    trips = hired.distinct()
+    for column in ("pulocationid", "dolocationid"):
+        trips = trips.join(known.withColumnRenamed("locationid", column), column, "left_semi")
+    hired_rows = trips.select(F.col("pulocationid").alias("pickup_locationid"), "pickup_datetime", F.lit("For-hire").alias("service_type"))
+    rows = fact.select("pickup_locationid", "pickup_datetime", "service_type").unionByName(hired_rows)
+    month = F.date_trunc("month", F.col("pickup_datetime")).cast("timestamp_ntz").alias("trip_month")
+    counts = rows.groupBy("pickup_locationid", month, "service_type").agg(F.count(F.lit(1)).alias("trip_count"))
+    everyone = F.sum("trip_count").over(Window.partitionBy("pickup_locationid", "trip_month"))
+    shares = counts.withColumn("share", F.col("trip_count") / everyone)
+    named = shares.join(names.withColumnRenamed("locationid", "pickup_locationid"), "pickup_locationid")
+    return named.select("pickup_locationid", "pickup_zone", "trip_month", "service_type", "trip_count", "share")
+
+
+def service_share_job(spark: SparkSession, root: str) -> DataFrame:
+    """Share of yellow, green and for-hire trips per pickup zone and month."""
+    return service_share(fact_trips_job(spark, root), read_table(spark, root, "fhv_trips"), zones_job(spark, root))
+
+
+HIRE_TRIP_COLUMNS = (
+    "hvfhs_license_num string, dispatching_base_num string, pickup_datetime timestamp_ntz, "
+    "dropoff_datetime timestamp_ntz, PULocationID int, DOLocationID int, SR_Flag string"
+)
+
+
+def load_hire_trips(spark: SparkSession, folder: str, target: str, partitions: int = 24) -> DataFrame:
+    """Read monthly gzipped CSV files under ``year=/month=`` folders and store them as Parquet by month.
+
+    A gzip file is read by one task, so its rows are spread over ``partitions``
+    tasks before they are written. Cells that are empty or don't fit the
+    declared type become null; their rows stay.
+    """
+    trips = rebalance(read_csv_typed(spark, folder, f"{HIRE_TRIP_COLUMNS}, year int, month int"), partitions)
+    texts = {name: F.nullif(F.col(name), F.lit("")) for name, kind in trips.dtypes if kind == "string"}
+    trips.withColumns(texts).write.partitionBy("year", "month").parquet(target)
+    return spark.read.schema(trips.schema).parquet(target).select(*trips.columns)
