@@ -324,6 +324,12 @@ class Star:
             self._cache["dim_products"] = dim_products(self.clean("product_info"), self.clean("product_categories"))
         return self._cache["dim_products"]
 
+    def with_dimensions(self, customers: DataFrame, products: DataFrame) -> Star:
+        """The same tables with stored dimensions in place of newly built ones."""
+        star = Star(self.spark, self.root)
+        star._cache.update({"dim_customers": customers, "dim_products": products})
+        return star
+
     def fact(self, attributes: list[str] | None = None) -> DataFrame:
         """The sales fact, with the named attributes of its product and customer."""
         products = self.dim_products().withColumnRenamed("cost", "product_cost")
@@ -396,13 +402,12 @@ def fact_sales_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def orders_wide_job(spark: SparkSession, root: str) -> DataFrame:
-    """Denormalised order lines keeping the cheapest product version per order and product number.
+    """Denormalised order lines with the cheapest version of each product."""
+    return orders_wide(Star(spark, root))
 
-    The minimum cost per (order, product number) is a small aggregate; a
-    semi-join on (order, product number, cost) keeps the tied rows without a
-    window over a possibly hot order.
-    """
-    star = Star(spark, root)
+
+def orders_wide(star: Star) -> DataFrame:
+    """Denormalised order lines keeping the cheapest product version per order and product number; ties stay."""
     prod = star.dim_products().select(
         "product_key", F.col("product_number").alias("_pnum"), "category", "subcategory",
         "product_name", F.col("cost").alias("product_cost"),
@@ -802,3 +807,45 @@ def bought_together(lines: DataFrame) -> DataFrame:
 def bought_together_job(spark: SparkSession, root: str) -> DataFrame:
     """Products that customers buy in the same order."""
     return bought_together(clean_order_lines(read_table(spark, root, "crm_sales_details")))
+
+
+# ---------------------------------------------------------------- published views
+
+
+def publish_views(star: Star) -> DataFrame:
+    """Publish the star schema as ``customers_view``, ``products_view``, ``sales_view`` and ``orders_view``.
+
+    The rows are written to a new folder and each name is pointed at them, so
+    readers of an earlier version are not disturbed. Facts are built from the
+    published dimensions, whose keys therefore agree. Returns row, column and
+    customer counts and total sales, read by name.
+    """
+    spark, folder = star.spark, scratch_path(star.spark, "views")
+
+    def publish(name: str, rows: DataFrame) -> DataFrame:
+        rows.write.parquet(f"{folder}/{name}")
+        spark.catalog.dropTempView(name)
+        if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType != "VIEW":
+            spark.sql(f"ALTER TABLE {name} RENAME TO {name}_before_{folder[-12:]}")  # a table's rows are kept
+        spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{folder}/{name}`")
+        return spark.table(name)
+
+    star = star.with_dimensions(
+        publish("customers_view", star.dim_customers()), publish("products_view", star.dim_products())
+    )
+    publish("sales_view", star.fact())
+    publish("orders_view", orders_wide(star))
+    reports = []
+    for name in ("customers_view", "products_view", "sales_view", "orders_view"):
+        rows = spark.table(name)
+        customers = F.countDistinct("customer_key") if "customer_key" in rows.columns else F.lit(None).cast("bigint")
+        sales = exact_sum(F.col("sales_amount")) if "sales_amount" in rows.columns else F.lit(None).cast("double")
+        reports.append(rows.agg(F.count(F.lit(1)).alias("row_count"), customers.alias("customer_count"), sales.alias("total_sales")).select(
+            F.lit(name).alias("relation_name"), "row_count", F.lit(len(rows.columns)).alias("column_count"), "customer_count", "total_sales"
+        ))
+    return reduce(DataFrame.unionByName, reports)
+
+
+def publish_views_job(spark: SparkSession, root: str) -> DataFrame:
+    """The star schema published under fixed names."""
+    return publish_views(Star(spark, root))

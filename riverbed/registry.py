@@ -91,4 +91,12 @@ JOBS = {
     "trips_publish_json": messages.publish_green_trips_job,
     "names_figure_enrichment": names.figure_enrichment_job,
     "name_meaning_extract": names.name_meaning_job,
+    "names_profiles": names.name_profiles_job,
+    # planning
+    "taxi_service_share": taxi.service_share_job,
+    "sales_publish_views": sales.publish_views_job,
+    "sales_schema_checks": sales.schema_checks_job,
+    "products_bought_together": sales.bought_together_job,
+    "station_outages": streams.station_outages_job,
+    "bike_demand_forecast": bike.demand_forecast_job,
 }
