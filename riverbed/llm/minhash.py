@@ -131,23 +131,25 @@ class _Sets:
 def _link_group(size: int):
     """Links that join the group's documents as all their links would.
 
-    Documents known to reach the group's first document need no comparison
-    with each other, so only the others are compared with all.
+    ``root`` tells which documents are joined already. Those joined with the
+    largest such set need no comparison with each other, so only the others
+    are compared with all.
     """
 
     def linked(group: pa.Table) -> pa.Table:
-        group = group.sort_by([("asks", "descending"), ("doc_id", "ascending")])
+        group = group.sort_by("doc_id")
         ids = group["doc_id"].to_numpy()
-        asks = group["asks"].to_numpy()
+        _, firsts, root, counts = np.unique(group["root"].to_numpy(), return_index=True, return_inverse=True, return_counts=True)
+        base = firsts[counts.argmax()]
         sets = _Sets(group["text"], size)
-        root = np.arange(len(ids))
         links = []
-        for which in range(len(ids)):
-            if not asks[which] or (which and root[which] == root[0]):
+        for turn, which in enumerate([base, *range(len(ids))]):
+            if turn and root[which] == root[base]:
                 continue
             near = sets.linked(which)
-            links += [(ids[which], ids[other]) for other in near if root[other] != root[which]]
-            root[np.isin(root, root[near])] = root[near].min()
+            roots, at = np.unique(root[near], return_index=True)
+            links += [(ids[which], ids[other]) for other in near[at] if root[other] != root[which]]
+            root[np.isin(root, roots)] = roots[0]
         a, b = zip(*links) if links else ((), ())
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
@@ -155,10 +157,10 @@ def _link_group(size: int):
 
 
 def _links(docs: DataFrame, groups: DataFrame, size: int) -> DataFrame:
-    """Links within groups of (``hub``, ``block``, ``doc_id``, ``asks``), decided on whole texts."""
+    """Links within groups of (``hub``, ``block``, ``doc_id``, ``root``), decided on whole texts."""
     members = groups.withColumnRenamed("doc_id", "member")
     joined = docs.join(members.hint("shuffle_hash"), F.col("doc_id") == F.col("member"))
-    return map_groups(joined.select("hub", "block", "doc_id", "asks", "text"), ["hub", "block"], _link_group(size), "a bigint, b bigint")
+    return map_groups(joined.select("hub", "block", "doc_id", "root", "text"), ["hub", "block"], _link_group(size), "a bigint, b bigint")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
@@ -197,7 +199,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Data
     every = F.sequence(F.lit(0), F.col("blocks") - 1)
     placed = pairs.join(sizes, "hub")
     groups = placed.select(
-        "hub", "doc_id", F.lit(True).alias("asks"),
+        "hub", "doc_id", F.col("doc_id").alias("root"),
         F.explode(F.when(F.col("hub") == F.col("doc_id"), every).otherwise(F.array(own))).alias("block"),
     )
     links = written(_links(docs, groups, shingle_words), "links")
@@ -207,9 +209,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Data
         reached = connected_components(links)
         root = lambda name: reached.select(F.col("id").alias(name), F.col("component").alias(f"{name}_root"))
         known = large.join(root("doc_id"), "doc_id", "left").join(root("hub"), "hub", "left")
-        apart = F.coalesce("doc_id_root", "doc_id") != F.coalesce("hub_root", "hub")
-        asking = known.where(apart).select("hub", "doc_id", F.lit(True).alias("asks"), F.explode(every).alias("block"))
-        asked = known.where(~apart).select("hub", "doc_id", F.lit(False).alias("asks"), own.alias("block"))
+        known = known.withColumn("root", F.coalesce("doc_id_root", "doc_id"))
+        apart = F.col("root") != F.coalesce("hub_root", "hub")
+        asking = known.where(apart).select("hub", "doc_id", "root", F.explode(every).alias("block"))
+        asked = known.where(~apart).select("hub", "doc_id", "root", own.alias("block"))
         links = links.union(_links(docs, asking.union(asked), shingle_words))
 
     reached = connected_components(links.union(members))

@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from riverbed.llm import embeddings, minhash
 
@@ -50,6 +51,22 @@ def test_documents_match_all_pairs(documents, monkeypatch, group):
     assert all(got[i]["kept"] == (want[i] == i) for i in got)
 
 
+def in_one_group(monkeypatch, size):
+    """Lets all documents share their only index key, so that no other group can make up for a lost link."""
+    signatures = minhash._signatures
+    monkeypatch.setattr(minhash, "_signatures", lambda *args: signatures(*args).withColumn("keys", F.array(F.lit(7).cast("long"))))
+    monkeypatch.setattr(minhash, "GROUP_DOCUMENTS", size)
+
+
+def test_links_to_the_first_document_reach_across_blocks(documents, monkeypatch):
+    in_one_group(monkeypatch, 2)
+    # Each of the first four texts shares over 80 percent with its neighbours in this order only: 0, 1, 3, 2.
+    places = [0, 10, 30, 20, *range(1_000, 2_200, 100)]
+    texts = [" ".join(f"w{i}" for i in range(place, place + 100)) for place in places]
+    rows = minhash.near_duplicates(documents(texts), 1).collect()
+    assert [r["component_id"] for r in sorted(rows)] == [0, 0, 0, 0, *range(4, 16)]
+
+
 def test_documents_odd_rows(documents):
     rows = [(4, None), (None, "x y z"), (6, "x y z"), (9, "x\ty\x0bZ"), (8, "")]
     got = sorted(map(str, minhash.near_duplicates(documents(rows)).select("doc_id", "component_id", "kept").collect()))
