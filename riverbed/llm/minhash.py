@@ -178,8 +178,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Data
     Documents with equal sets are joined first by a grouped minimum, so a
     large group of copies costs no more than its rows. A group of more than
     ``GROUP_DOCUMENTS`` different documents is split into blocks that all hold
-    its first document; those not joined with it are then compared with every
-    other block.
+    its first document. Those not joined with it are then compared with all
+    others, in pairs of half as large blocks, each pair in a task of its own.
+    The work for such documents grows with the square of their number.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     signatures = written(_signatures(docs, shingle_words), "signatures")
@@ -211,9 +212,16 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Data
         known = large.join(root("doc_id"), "doc_id", "left").join(root("hub"), "hub", "left")
         known = known.withColumn("root", F.coalesce("doc_id_root", "doc_id"))
         apart = F.col("root") != F.coalesce("hub_root", "hub")
-        asking = known.where(apart).select("hub", "doc_id", "root", F.explode(every).alias("block"))
-        asked = known.where(~apart).select("hub", "doc_id", "root", own.alias("block"))
-        links = links.union(_links(docs, asking.union(asked), shingle_words))
+        known = written(known.select("hub", "doc_id", "root", apart.alias("apart")), "known-groups")
+        halves = lambda which: F.ceil(2 * F.count_if(which) / GROUP_DOCUMENTS).cast("int")
+        sizes = known.groupBy("hub").agg(halves(F.col("apart")).alias("asking"), halves(~F.col("apart")).alias("asked"))
+        mine = F.pmod(F.xxhash64("doc_id"), F.when(F.col("apart"), F.col("asking")).otherwise(F.col("asked")))
+        paired = known.join(sizes.where("asking > 0"), "hub").select(
+            "hub", "doc_id", "root", (mine + F.when(F.col("apart"), 0).otherwise(F.col("asking"))).cast("int").alias("mine"),
+            F.explode(F.sequence(F.lit(0), F.col("asking") - 1 + F.when(F.col("apart"), F.col("asked")).otherwise(0))).alias("other"),
+        )
+        block = F.struct(F.least("mine", "other"), F.greatest("mine", "other")).alias("block")
+        links = links.union(_links(docs, paired.where("mine <> other").select("hub", "doc_id", "root", block), shingle_words))
 
     reached = connected_components(links.union(members))
     component = F.coalesce("component", "doc_id")

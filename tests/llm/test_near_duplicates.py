@@ -67,6 +67,21 @@ def test_links_to_the_first_document_reach_across_blocks(documents, monkeypatch)
     assert [r["component_id"] for r in sorted(rows)] == [0, 0, 0, 0, *range(4, 16)]
 
 
+def test_groups_without_links_stay_bounded(documents, monkeypatch):
+    in_one_group(monkeypatch, 16)
+    links, largest = minhash._links, []
+
+    def measured(docs, groups, size):
+        largest.append(groups.groupBy("hub", "block").count().agg(F.max("count")).first()[0])
+        return links(docs, groups, size)
+
+    monkeypatch.setattr(minhash, "_links", measured)
+    texts = [f"a b c d e f x{i} y{i} z{i}" for i in range(98)] + ["a b c d e f x97 y97 z97 end"]
+    rows = minhash.near_duplicates(documents(texts), 1).collect()
+    assert [r["component_id"] for r in sorted(rows)] == [*range(98), 97]
+    assert len(largest) == 2 and max(largest) <= 2 * 16
+
+
 def test_documents_odd_rows(documents):
     rows = [(4, None), (None, "x y z"), (6, "x y z"), (9, "x\ty\x0bZ"), (8, "")]
     got = sorted(map(str, minhash.near_duplicates(documents(rows)).select("doc_id", "component_id", "kept").collect()))
