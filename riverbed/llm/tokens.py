@@ -4,7 +4,7 @@ The byte-pair tokenizers used here never join characters across the border
 between a word and the white space after it. A text can therefore be encoded
 piece by piece (white space and the word that follows it), and every worker
 keeps the ids of pieces it has met, most of which are frequent words. Texts
-with white space outside ASCII are encoded whole.
+with white space outside ASCII or the name of a special token are encoded whole.
 """
 
 from __future__ import annotations
@@ -65,14 +65,18 @@ class _Pieces:
 
 
 class TextEncoder:
-    """Encodes texts to little-endian unsigned 32-bit ids, without special tokens."""
+    """Encodes texts to little-endian unsigned 32-bit ids, without adding special tokens.
+
+    The name of a special token in a text gets that token's id.
+    """
 
     def __init__(self, definition: str) -> None:
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task on each core already
         self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        names = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self._names = {*names, *map(str.lower, names)}  # a text in small letters may hold a name that it did not hold before
         self._lowers = '"Lowercase"' in json.dumps(json.loads(definition)["normalizer"])
         tokens = self._tokenizer.get_vocab()
         self._ends, self._starts = np.zeros((2, max(tokens.values()) + 1), bool)
@@ -122,6 +126,9 @@ class TextEncoder:
         for text in texts:
             if self._lowers:  # a capital sigma's small form depends on its place, so the tokenizer chooses it
                 text = text.replace("\u0130", "i\u0307") if "\u03a3" in text else text.lower()
+            if any(map(text.__contains__, self._names)):
+                ends.append(None)
+                continue
             if any(map(text.__contains__, _SEPARATORS)) if text.isascii() else _WIDE_SPACE.search(text):
                 ends.append(None)
                 continue

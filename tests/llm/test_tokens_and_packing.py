@@ -12,7 +12,7 @@ from riverbed.llm.tokens import text_encoder, tokenizer_definition
 
 TEXTS = [
     "", " ", None, "a", "Ab cd, ef's  x", "a   b\n\n c\t d \n", " lead", "trail  ", "nb  sp   em", "é ́x",
-    "<|endoftext|> <|startoftext|>x", "日本語 テキスト　次", "x" * 3000, "don't\r\n  stop 12 345", "\x1c a\x85 b", "İstanbul ΣΑΣ Σ", "Σ xİ, İ.",
+    "<|endoftext|> <|startoftext|>x", "a<|endoftext|>b <|ENDOFTEXT|> c", "Σ <|endoftext|>", "日本語 テキスト　次", "x" * 3000, "don't\r\n  stop 12 345", "\x1c a\x85 b", "İstanbul ΣΑΣ Σ", "Σ xİ, İ.",
 ]
 
 
@@ -20,7 +20,6 @@ TEXTS = [
 def test_pieces_give_the_ids_of_whole_texts(name):
     definition = tokenizer_definition(name)
     whole = Tokenizer.from_str(definition)
-    whole.encode_special_tokens = True
     chance = random.Random(1)
     parts = ["a", "b,", " ", "  ", "\n", "\t", " ", "Wörd", "'s", "12", "\r\n", "...", "é"]
     texts = TEXTS + ["".join(chance.choices(parts, k=30)) for _ in range(500)]
