@@ -22,6 +22,8 @@ _WORD_KINDS = np.ones(256, np.uint8)
 _WORD_KINDS[[9, 10, 11, 12, 13, 32]] = 0
 _TOKEN_KINDS = _WORD_KINDS.copy()
 _TOKEN_KINDS[[b for b in range(33, 128) if not chr(b).isalnum()]] = 2
+_PLAIN_KINDS = (_TOKEN_KINDS == 1).astype(np.uint8)
+_PLAIN_KINDS[:48] = _PLAIN_KINDS[127] = 0  # control characters
 
 _random = np.random.default_rng(20_240_607)
 _BYTE_CODES = _random.integers(1, 2**63, size=(2, 256), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -124,6 +126,11 @@ def token_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[Te
     return _slices(texts, _TOKEN_KINDS, slice_bytes)
 
 
+def plain_word_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[TextSlice]:
+    """As :func:`text_slices`, but words are runs of ASCII letters and digits and of characters outside ASCII."""
+    return _slices(texts, _PLAIN_KINDS, slice_bytes)
+
+
 def _slices(texts: pa.Array, kinds: np.ndarray, slice_bytes: int) -> Iterator[TextSlice]:
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
