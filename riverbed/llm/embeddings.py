@@ -27,7 +27,8 @@ MISSED = 0.001
 GROUP_VECTORS = 256
 BLOCK_VECTORS = 2_048
 
-_GROUP = ["table", "code", "low", "high"]
+_CODE = ["table", "size", "code"]  # vectors of unequal lengths never meet
+_GROUP = [*_CODE, "low", "high"]
 
 
 def _tables(rows: int) -> tuple[int, int]:
@@ -58,10 +59,9 @@ def _coded(dtype: str, planes: int, tables: int):
                 normals = np.random.default_rng(size).standard_normal((size, planes * tables))
                 sides = (_units(packed, dtype) @ normals > 0).reshape(len(rows), tables, planes)
                 codes = (sides @ (1 << np.arange(planes))).astype(np.int32)
-                # The length is part of every code: vectors of unequal lengths never meet.
-                codes = codes + np.int32(size % 1024 << 20)
                 yield pa.RecordBatch.from_pydict({
-                    "vec_id": pa.array(ids, pa.int64()), "vector": packed, "codes": pa.array(list(codes), pa.list_(pa.int32())),
+                    "vec_id": pa.array(ids, pa.int64()), "vector": packed, "size": pa.array([size] * len(ids), pa.int32()),
+                    "codes": pa.array(list(codes), pa.list_(pa.int32())),
                 })
 
     return coded
@@ -122,10 +122,10 @@ def near_vectors(vectors: DataFrame) -> DataFrame:
     dtype = "<f4" if vectors.schema["embedding"].dataType.elementType.typeName() == "float" else "<f8"
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").alias("vector"))
     planes, tables = _tables(rows.count())
-    coded = map_batches(rows, _coded(dtype, planes, tables), "vec_id bigint, vector binary, codes array<int>")
+    coded = map_batches(rows, _coded(dtype, planes, tables), "vec_id bigint, vector binary, size int, codes array<int>")
     coded = written(coded, "vector-codes")
     distinct = coded.groupBy("vector").agg(
-        F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"), F.first("codes").alias("codes")
+        F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"), F.first("size").alias("size"), F.first("codes").alias("codes")
     )
     distinct = written(distinct, "vectors")
     repeated = distinct.where("copies > 1").select("vector", F.col("vec_id").alias("near_id"), "copies")
@@ -133,8 +133,8 @@ def near_vectors(vectors: DataFrame) -> DataFrame:
     copies = written(copies, "vector-copies")
 
     placed = distinct.select("*", F.posexplode("codes").alias("table", "code"))
-    crowded = placed.groupBy("table", "code").agg(F.ceil(F.count("*") / BLOCK_VECTORS).cast("int").alias("blocks"))
-    placed = placed.join(crowded.where("blocks > 1"), ["table", "code"], "left").fillna(1, ["blocks"])
+    crowded = placed.groupBy(*_CODE).agg(F.ceil(F.count("*") / BLOCK_VECTORS).cast("int").alias("blocks"))
+    placed = placed.join(crowded.where("blocks > 1"), _CODE, "left").fillna(1, ["blocks"])
     placed = placed.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.col("blocks")).cast("int"))
     placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     placed = placed.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})

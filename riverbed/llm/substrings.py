@@ -76,7 +76,9 @@ def repeated_anchors(docs: DataFrame, window: int) -> np.ndarray:
         for batch in batches:
             for words in text_slices(batch["text"]):
                 anchors = np.sort(_anchored(words, words.hashes(), window)[2])
-                anchors = anchors[np.concatenate([[True] * min(2, len(anchors)), anchors[2:] != anchors[:-2]])]  # two do
+                needed = np.ones(len(anchors), bool)
+                needed[2:] = anchors[2:] != anchors[:-2]  # two of a kind do
+                anchors = anchors[needed]
                 for row, slots in enumerate(_slots(anchors)):
                     part = row * _CHUNKS + (slots >> _CHUNK_BITS)
                     yield packed_rows(part, 2 * _CHUNKS, slots=(slots & ((1 << _CHUNK_BITS) - 1)).astype(np.uint32))
@@ -111,6 +113,9 @@ def _later_windows(docs: DataFrame, window: int) -> DataFrame:
             ids = batch["doc_id"].to_numpy()
             for words in text_slices(batch["text"]):
                 hashes = words.hashes()
+                prints = packed_rows(ids[words.first : words.last] % parts, parts, docs=ids[words.first : words.last], one=_fingerprints(words, hashes))
+                empty = pa.array([b""] * len(prints), pa.binary())
+                yield pa.RecordBatch.from_arrays([prints["part"], prints["docs"], empty, prints["one"], empty], schema=batch_schema)
                 at, anchors, _ = _anchored(words, hashes, window)
                 for row, bits in enumerate(sketch.value):
                     slots = _slots(anchors)[row]
@@ -134,6 +139,9 @@ def _later_windows(docs: DataFrame, window: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([*passed.columns, empty, empty], schema=batch_schema)
 
     def later(group: pa.Table) -> pa.Table:
+        placed = pc.greater(pc.binary_length(group["starts"]), 0)
+        prints, group = group.filter(pc.invert(placed)), group.filter(placed)
+        _check_unique(unpacked(prints, "docs", np.int64), unpacked(prints, "one", np.uint64))
         hashed = pc.greater(pc.binary_length(group["one"]), 0)
         new, known = group.filter(hashed), group.filter(pc.invert(hashed))
         doc, start = unpacked(new, "docs", np.int64), unpacked(new, "starts", np.int32)
@@ -151,6 +159,21 @@ def _later_windows(docs: DataFrame, window: int) -> DataFrame:
     return map_groups(windows, ["part"], later, "doc_id bigint, starts binary")
 
 
+def _fingerprints(words: TextSlice, hashes: np.ndarray) -> np.ndarray:
+    """A hash of each row's whole sequence of words."""
+    place = np.arange(len(hashes)) - words.bounds[words.word_rows]
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(hashes + place.astype(np.uint64)))])
+    return sums[words.bounds[1:]] - sums[words.bounds[:-1]]
+
+
+def _check_unique(docs: np.ndarray, prints: np.ndarray) -> None:
+    order = np.argsort(docs, kind="stable")
+    docs, prints = docs[order], prints[order]
+    twice = np.flatnonzero((docs[1:] == docs[:-1]) & (prints[1:] != prints[:-1]))
+    if len(twice):
+        raise ValueError(f"doc_id {docs[twice[0]]} has several texts; repeated passages need one text for each id")
+
+
 def _earliest(one: np.ndarray, two: np.ndarray, doc: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Windows sorted by their words and place, and for each the earliest window with the same words."""
     order = np.lexsort((start, doc, two, one))
@@ -171,7 +194,8 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, join_words: bool = Fal
     is set, and a null stays null), ``n_words``, ``n_removed``, and the other
     columns of the input as ``document``, whatever they are called. Texts shorter than a
     window lose nothing, nor do rows without a ``doc_id``. Rows that repeat a
-    ``doc_id`` and text count as one place, so none of them is earlier.
+    ``doc_id`` and text count as one place, so none of them is earlier. Rows
+    with one ``doc_id`` and different words end the job with a ValueError.
     """
 
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -115,3 +115,9 @@ def test_vectors_match_all_pairs(spark, monkeypatch, block):
     want = components(len(rows), np.argwhere(linked).tolist())
     assert np.mean([got[i]["component_id"] == want[i] for i in range(len(rows))]) >= 0.99
     assert all(got[i]["n_links"] == 0 and got[i]["kept"] for i in range(1000, 1006))
+
+
+def test_vectors_of_common_lengths_never_meet(spark):
+    rows = [(i, [1.0 + i % 2] * size) for i, size in enumerate([512, 512, 1536, 1536, 512 + 1024 * 2])]
+    got = embeddings.near_vectors(spark.createDataFrame(rows, "vec_id bigint, embedding array<float>")).collect()
+    assert sorted((r["vec_id"], r["n_links"], r["component_id"]) for r in got) == [(0, 1, 0), (1, 1, 0), (2, 1, 2), (3, 1, 2), (4, 0, 4)]

@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 from riverbed.llm.substrings import remove_repeats
 
 
@@ -38,3 +40,14 @@ def test_odd_rows(documents):
     got = sorted((str(r["doc_id"]), r["n_words"], r["n_removed"], r["document"]["kept"]) for r in remove_repeats(documents(rows)).collect())
     assert got == [("5", 30, 0, True)] * 2 + [("7", 0, 0, True), ("8", 3, 0, True), ("9", 31, 30, True), ("None", 30, 0, True)]
     assert remove_repeats(documents(rows).where("false")).count() == 0
+
+
+@pytest.mark.parametrize("texts", [["one short text"], ["", None, "a b"], ["x " * 19, "x " * 10]])
+def test_partitions_without_a_window(documents, texts):
+    got = remove_repeats(documents(texts).coalesce(1)).collect()
+    assert [r["n_removed"] for r in got] == [0] * len(texts)
+
+
+def test_two_texts_for_one_id_are_refused(documents):
+    with pytest.raises(Exception, match="doc_id 5 has several texts"):
+        remove_repeats(documents([(5, "a b c"), (5, "b a c"), (6, "a")])).collect()
