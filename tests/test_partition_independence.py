@@ -3,7 +3,6 @@
 import pytest
 
 from riverbed.compare import normalize_rows
-from riverbed.plans.sales import Star
 from riverbed.registry import JOBS
 
 CASES = [
@@ -21,7 +20,6 @@ CASES = [
 def _run(spark, folder, name, partitions):
     before = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
-    Star._shared.clear()
     try:
         return normalize_rows(tuple(r) for r in JOBS[name](spark, folder).collect())
     finally:
