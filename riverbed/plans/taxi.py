@@ -8,6 +8,8 @@ twice to the zone lookup and rolled up per zone, month and service.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,6 +20,14 @@ from riverbed.functions.numbers import exact_avg, exact_sum
 from riverbed.operators.keys import bounded_broadcast, least_row_per_key
 from riverbed.operators.quality import not_accepted, rule_counts
 from riverbed.sources.files import read_csv_typed, rebalance
+from riverbed.sources.lake import (
+    declare_external_table,
+    ensure_database,
+    partition_row_counts,
+    register_partitions,
+    schema_ddl,
+    stored_partition_values,
+)
 from riverbed.sources.tables import read_table
 
 YELLOW = "tpep"
@@ -281,8 +291,6 @@ def incremental_append(
     mark is inclusive); with ``unique_key`` rows whose key is already in the
     target are skipped. Earlier rows are never rewritten.
     """
-    from riverbed.sources.lake import stored_partition_values
-
     rows = source
     months = stored_partition_values(spark, target, [LOAD_MONTH])
     if months:
@@ -302,32 +310,22 @@ def read_loaded(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.parquet(target).drop(LOAD_MONTH)
 
 
-def catalog_feeds(spark: SparkSession, database: str, feeds: dict[str, str]) -> DataFrame:
-    """Declare a partitioned table per landed feed and register its stored partitions.
+def register_feeds(spark: SparkSession, database: str, feeds: Mapping[str, str]) -> None:
+    """Declare a partitioned table per landed feed and add its new partitions; what is there stays.
 
-    ``feeds`` maps a table name to the folder holding its ``year=/month=``
-    Parquet files. Tables are created only if absent and only missing
-    partitions are added, so a rerun changes nothing. Returns the rows per
-    visible (table, year, month) partition.
+    ``feeds`` maps a table name to the folder holding its ``year=/month=`` Parquet files.
     """
-    from riverbed.sources.lake import (
-        declare_external_table,
-        ensure_database,
-        partition_row_counts,
-        register_partitions,
-        schema_ddl,
-    )
-
     ensure_database(spark, database)
-    out = None
     for name, location in feeds.items():
         table = f"`{database}`.`{name}`"
-        ddl = schema_ddl(spark.read.parquet(location))
-        declare_external_table(spark, table, location, ddl, ["year", "month"])
+        declare_external_table(spark, table, location, schema_ddl(spark.read.parquet(location)), ["year", "month"])
         register_partitions(spark, table)
-        counts = partition_row_counts(spark, table, name)
-        out = counts if out is None else out.unionByName(counts)
-    return out
+
+
+def catalog_feeds(spark: SparkSession, database: str, feeds: Mapping[str, str]) -> DataFrame:
+    """Register landed feeds (:func:`register_feeds`) and count the rows of every visible (table, year, month) partition."""
+    register_feeds(spark, database, feeds)
+    return reduce(DataFrame.unionByName, (partition_row_counts(spark, f"`{database}`.`{name}`", name) for name in feeds))
 
 
 def fhv_base_ids(trips: DataFrame) -> DataFrame:

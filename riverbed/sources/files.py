@@ -78,20 +78,6 @@ def append_to_table(spark: SparkSession, df: DataFrame, database: str, table: st
     df.write.mode("append").format("parquet").option("path", location).saveAsTable(f"`{database}`.`{table}`")
 
 
-def csv_to_catalog_table(spark: SparkSession, path: str, location_root: str, schema: str | None = None) -> str:
-    """Append one landed CSV file to the Parquet table its path names.
-
-    A file at ``.../<database>/<table>/<file>.csv`` goes to table
-    ``<database>.<table>`` stored under ``location_root/<database>/<table>``;
-    the database is created if absent. Returns the table name.
-    """
-    parts = path.rstrip("/").split("/")
-    database, table = parts[-3], parts[-2]
-    df = read_csv_typed(spark, path, schema) if schema else read_csv_inferred(spark, path)
-    append_to_table(spark, df, database, table, "/".join([location_root.rstrip("/"), database, table]))
-    return f"{database}.{table}"
-
-
 def convert_with_status(
     spark: SparkSession, folder: str, target: str, columns: Sequence[tuple[str, str]]
 ) -> DataFrame:

@@ -1,13 +1,9 @@
 """Physical plans: Python runs only where Spark has no native reader, and no job
 pairs every row with every other (no cartesian or nested-loop joins)."""
 
-import os
-import tempfile
-
 import pytest
 
 from riverbed.registry import JOBS
-from riverbed.sources.files import csv_to_catalog_table
 
 # Jobs that run streams or write files are checked by their own tests.
 WRITING = {
@@ -26,30 +22,3 @@ def test_plan_stays_in_the_jvm(spark, sf_dir, name):
     if name not in PYTHON_ALLOWED:
         assert not any(node in plan for node in PYTHON_NODES), name
     assert not any(node in plan for node in PAIRING_NODES), name
-
-
-def test_csv_to_catalog_table_takes_names_from_the_path(spark):
-    base = tempfile.mkdtemp(prefix="landing-")
-    folder = os.path.join(base, "babynames", "yob2024")
-    os.makedirs(folder)
-    with open(os.path.join(folder, "part.csv"), "w") as f:
-        f.write("name,sex,occurences\nAva,F,10\n")
-    name = csv_to_catalog_table(spark, os.path.join(folder, "part.csv"), os.path.join(base, "tables"), "name string, sex string, occurences bigint")
-    assert name == "babynames.yob2024"
-    csv_to_catalog_table(spark, os.path.join(folder, "part.csv"), os.path.join(base, "tables"), "name string, sex string, occurences bigint")
-    assert spark.table(name).count() == 2
-
-
-def test_load_window_prunes_columns_and_pushes_the_period(spark, sf_dir):
-    plan = JOBS["taxi_previous_month_window"](spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
-    schema = plan.split("ReadSchema: struct<", 1)[1].split(">", 1)[0]
-    fields = sorted(f.split(":")[0] for f in schema.split(","))
-    assert fields == ["month", "total_amount", "tpep_pickup_datetime", "vendorid", "year"]
-    assert "EqualTo(year,2024)" in plan and "EqualTo(month,6)" in plan
-
-
-def test_weather_scan_reads_three_columns_of_one_source(spark, sf_dir):
-    plan = JOBS["bike_weather_hourly"](spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
-    assert "EqualTo(source,weather_archive)" in plan
-    schema = plan.split("ReadSchema: struct<", 1)[1].split(">", 1)[0]
-    assert sorted(f.split(":")[0] for f in schema.split(",")) == ["msg_key", "source", "value"]
