@@ -2,22 +2,33 @@
 
 All sinks are keyed by the micro-batch id. An append sink writes each batch
 into its own ``batch=<id>`` folder, so a replay after a failure overwrites
-that folder. A versioned sink builds version ``<id>`` from the newest
-version below ``<id>`` and writes it to a new folder; readers take the
-newest complete version, so no path is ever read and overwritten by one
-plan. The bucketed variant rewrites only the buckets a batch touches, so a
-long-running keyed table costs each batch what it changes, not its size.
+that folder.
+
+A keyed table is merged with each batch. It has ``SLOTS`` folders for each
+bucket (or for the whole table, if it has no buckets). A batch writes the
+buckets that it touches into their next slots, which held the oldest rows, and
+then a manifest that names the current slot of every bucket. So a long-running
+stream stores a fixed number of copies, no folder is read and overwritten by
+one plan, and a reader has until the next batch but one to finish.
 """
 
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from riverbed.sources.lake import replace_partitions
+
+SLOTS = 3  # the current rows, those before the batch that is written, and those that readers may still hold
 
-_VERSION = "version="
 _BATCH = "batch="
+_PLACE = "manifest="
+_BUCKET = "bucket"
+_SLOT = "slot"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -50,17 +61,54 @@ def read_appended(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.option("basePath", path).parquet(os.path.join(path, f"{_BATCH}*")).drop("batch")
 
 
-def latest_version(spark: SparkSession, path: str, before: int | None = None) -> int | None:
-    versions = [v for v in _numbered_children(spark, path, _VERSION) if before is None or v < before]
-    return versions[-1] if versions else None
+_WHOLE = "all"  # the only bucket of a table that is written as a whole
+_MANIFEST = "batch bigint, place int, bucket string, slot int"
+
+
+class _Manifest:
+    """Which slot of each bucket holds its rows after one batch."""
+
+    def __init__(self, rows: list) -> None:
+        self.batch, self.place = (rows[0]["batch"], rows[0]["place"]) if rows else (None, -1)
+        self.slots = {row["bucket"]: row["slot"] for row in rows if row["bucket"] is not None}
+
+    @staticmethod
+    def newest(spark: SparkSession, path: str, before: int | None = None) -> _Manifest:
+        """The state after the last complete batch (below ``before``); at most ``SLOTS`` small files are read."""
+        places = [os.path.join(path, f"{_PLACE}{place}") for place in _numbered_children(spark, path, _PLACE)]
+        rows = spark.read.schema(_MANIFEST).parquet(*places).collect() if places else []
+        rows = [row for row in rows if before is None or row["batch"] < before]
+        last = max((row["batch"] for row in rows), default=None)
+        return _Manifest([row for row in rows if row["batch"] == last])
+
+    def next_slot(self, bucket: str) -> int:
+        return (self.slots.get(bucket, -1) + 1) % SLOTS
+
+    def commit(self, spark: SparkSession, path: str, batch_id: int, touched: list[str]) -> None:
+        """Record the batch in place of the oldest manifest. From then on readers see its rows."""
+        slots = {**self.slots, **{bucket: self.next_slot(bucket) for bucket in touched}}
+        place = (self.place + 1) % SLOTS
+        rows = [(batch_id, place, bucket, slot) for bucket, slot in slots.items()] or [(batch_id, place, None, None)]
+        manifest = spark.createDataFrame(rows, _MANIFEST).coalesce(1)
+        manifest.write.mode("overwrite").parquet(os.path.join(path, f"{_PLACE}{place}"))
+
+
+def _slot_path(path: str, bucket: str, slot: int) -> str:
+    return os.path.join(path, "rows", f"{_BUCKET}={bucket}", f"{_SLOT}={slot}")
+
+
+def read_bucketed(
+    spark: SparkSession, path: str, schema: str, before: int | None = None, buckets: list[str] | None = None
+) -> DataFrame:
+    """The rows of every bucket after the last batch (below ``before``; only ``buckets`` when given)."""
+    slots = _Manifest.newest(spark, path, before).slots
+    paths = [_slot_path(path, bucket, slot) for bucket, slot in sorted(slots.items()) if buckets is None or bucket in buckets]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
 
 def read_version(spark: SparkSession, path: str, schema: str, before: int | None = None) -> DataFrame:
-    """The newest complete version (below ``before`` when given); empty when none exists."""
-    v = latest_version(spark, path, before)
-    if v is None:
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(os.path.join(path, f"{_VERSION}{v}"))
+    """The table after the last batch (below ``before`` when given); empty when none was written."""
+    return read_bucketed(spark, path, schema, before)
 
 
 def write_version(
@@ -70,47 +118,15 @@ def write_version(
     schema: str,
     merge: Callable[[DataFrame, DataFrame], DataFrame],
 ) -> None:
-    """Write version ``batch_id`` = ``merge(previous version, batch)``.
+    """Replace the table by ``merge(table before this batch, batch)``.
 
-    The previous version is the newest one below ``batch_id``, so replaying a
-    batch recomputes the same version from the same input.
+    Replaying a batch starts from the same table, so it gives the same result.
     """
     spark = batch.sparkSession
-    previous = read_version(spark, path, schema, before=batch_id)
-    merged = merge(previous, batch)
-    merged.write.mode("overwrite").parquet(os.path.join(path, f"{_VERSION}{batch_id}"))
-
-
-_BUCKET = "bucket"
-
-
-def _bucket_versions(spark: SparkSession, path: str) -> dict[str, list[int]]:
-    """Committed versions per bucket: ``path/version=<id>/bucket=<b>`` with ``version=<id>/_SUCCESS``."""
-    out: dict[str, list[int]] = {}
-    fs, _ = _fs(spark, path)
-    for v in _numbered_children(spark, path, _VERSION):
-        vdir = os.path.join(path, f"{_VERSION}{v}")
-        for status in fs.listStatus(_fs(spark, vdir)[1]):
-            name = status.getPath().getName()
-            if status.isDirectory() and name.startswith(f"{_BUCKET}="):
-                out.setdefault(name.split("=", 1)[1], []).append(v)
-    return out
-
-
-def read_bucketed(
-    spark: SparkSession, path: str, schema: str, before: int | None = None, buckets: list[str] | None = None
-) -> DataFrame:
-    """The newest version of every bucket (below ``before``; only ``buckets`` when given)."""
-    paths = []
-    for bucket, versions in sorted(_bucket_versions(spark, path).items()):
-        if buckets is not None and bucket not in buckets:
-            continue
-        eligible = [v for v in versions if before is None or v < before]
-        if eligible:
-            paths.append(os.path.join(path, f"{_VERSION}{max(eligible)}", f"{_BUCKET}={bucket}"))
-    if not paths:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths)
+    manifest = _Manifest.newest(spark, path, before=batch_id)
+    merged = merge(read_bucketed(spark, path, schema, before=batch_id), batch)
+    merged.write.mode("overwrite").parquet(_slot_path(path, _WHOLE, manifest.next_slot(_WHOLE)))
+    manifest.commit(spark, path, batch_id, [_WHOLE])
 
 
 def write_bucketed_version(
@@ -123,21 +139,23 @@ def write_bucketed_version(
 ) -> None:
     """Upsert a micro-batch by rewriting only the buckets it touches.
 
-    ``bucket`` maps a row to its bucket (for example the day of its event
-    window). Version ``batch_id`` holds, for each touched bucket, ``merge``
-    of that bucket's newest earlier version and the batch rows; untouched
-    buckets keep their earlier versions. The touched-bucket list is one value
-    per bucket, so it is collected. A replay rebuilds the same version from
-    the same inputs.
+    ``bucket`` maps a row to its bucket, a text of letters, digits, ``-``,
+    ``_`` and ``.`` (for example the day of its event window). Each touched
+    bucket becomes ``merge`` of its rows before this batch and the batch's;
+    the merge may not remove a bucket's last row. Other buckets keep their
+    files. The touched buckets are collected, one value each. Replaying a
+    batch starts from the same rows, so it gives the same result.
     """
     spark = batch.sparkSession
     keyed = batch.withColumn(_BUCKET, bucket.cast("string"))
-    touched = [r[0] for r in keyed.select(_BUCKET).distinct().collect()]
-    previous = read_bucketed(spark, path, schema, before=batch_id, buckets=touched)
-    merged = merge(previous, keyed.drop(_BUCKET))
-    (
-        merged.withColumn(_BUCKET, bucket.cast("string"))
-        .write.mode("overwrite")
-        .partitionBy(_BUCKET)
-        .parquet(os.path.join(path, f"{_VERSION}{batch_id}"))
-    )
+    touched = [row[0] for row in keyed.select(_BUCKET).distinct().collect()]
+    for name in touched:
+        if name is None or not re.fullmatch(r"[\w.-]+", name, re.ASCII):
+            raise ValueError(f"not a bucket name: {name!r}")
+    manifest = _Manifest.newest(spark, path, before=batch_id)
+    if touched:
+        merged = merge(read_bucketed(spark, path, schema, before=batch_id, buckets=touched), keyed.drop(_BUCKET))
+        slots = F.create_map(*(F.lit(value) for name in touched for value in (name, manifest.next_slot(name))))
+        placed = merged.withColumn(_BUCKET, bucket.cast("string")).withColumn(_SLOT, slots[F.col(_BUCKET)])
+        replace_partitions(placed, os.path.join(path, "rows"), [_BUCKET, _SLOT])
+    manifest.commit(spark, path, batch_id, touched)

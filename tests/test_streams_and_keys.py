@@ -3,8 +3,10 @@
 import datetime as dt
 import json
 import os
+import pathlib
 import tempfile
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -179,12 +181,37 @@ def test_bucketed_upsert_rewrites_only_touched_buckets(spark):
     day = F.date_format(F.col("event_hour"), "yyyy-MM-dd")
     d1, d2 = dt.datetime(2024, 6, 1, 8, 0), dt.datetime(2024, 6, 2, 8, 0)
     write_bucketed_version(spark.createDataFrame([(d1, 1, 2), (d2, 1, 1)], schema), 0, folder, schema, day, add)
+    files = lambda bucket: {p: p.stat().st_mtime_ns for p in pathlib.Path(folder).rglob("*.parquet") if f"bucket={bucket}" in str(p)}
+    untouched = files("2024-06-01")
     batch = spark.createDataFrame([(d2, 1, 3)], schema)
     write_bucketed_version(batch, 1, folder, schema, day, add)
     write_bucketed_version(batch, 1, folder, schema, day, add)
     got = sorted((r["event_hour"], r["num_hits"]) for r in read_bucketed(spark, folder, schema).collect())
     assert got == [(d1, 2), (d2, 4)]
-    assert not os.path.exists(os.path.join(folder, "version=1", "bucket=2024-06-01"))
+    assert untouched and files("2024-06-01") == untouched
+
+
+def test_many_batches_store_few_copies(spark):
+    """After each of 50 batches, also a repeated one, the table is right, and its copies don't pile up."""
+    from riverbed.streaming.sinks import SLOTS, read_bucketed, write_bucketed_version
+    from riverbed.streaming.stateful import merge_counts
+
+    folder = tempfile.mkdtemp(prefix="batches-")
+    add = merge_counts(["k"], "n")
+    want = {}
+    for batch_id in range(50):
+        keys = [(batch_id * 3 + i) % 5 for i in range(batch_id % 3)]  # some batches are empty
+        batch = spark.createDataFrame([(k, batch_id) for k in keys], "k int, n bigint").coalesce(1)
+        for _ in range(2 if batch_id % 10 == 9 else 1):
+            write_bucketed_version(batch, batch_id, folder, "k int, n bigint", F.col("k") % 2, add)
+        for k in keys:
+            want[k] = want.get(k, 0) + batch_id
+        if batch_id % 7 == 0 or batch_id == 49:
+            assert {r["k"]: r["n"] for r in read_bucketed(spark, folder, "k int, n bigint").collect()} == want
+    folders = {path.parent for path in pathlib.Path(folder).rglob("*.parquet")}
+    assert len(folders) <= 3 * SLOTS  # two buckets and the manifest
+    with pytest.raises(ValueError, match="bucket name"):
+        write_bucketed_version(spark.createDataFrame([(1, 1)], "k int, n bigint"), 50, folder, "k int, n bigint", F.lit("a/b"), add)
 
 
 def test_tick_counts_restart_neither_loses_nor_double_counts(spark, odd_dir):
