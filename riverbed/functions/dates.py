@@ -47,14 +47,23 @@ def wall_clock(text: Column) -> Column:
     return F.when(trimmed.rlike(_WALL_CLOCK_SHAPE), cast)
 
 
-_EPOCH_NTZ = "1970-01-01 00:00:00"
-
-
 def epoch_seconds(ts: Column) -> Column:
     """Whole seconds of a wall-clock (TIMESTAMP_NTZ) value since 1970-01-01, fraction dropped.
 
-    Computed on the wall clock itself, so the session time zone and its
-    daylight-saving jumps never enter.
+    Put together from the fields of the wall clock, so the session time zone
+    and its daylight-saving jumps never enter.
     """
-    epoch = F.lit(_EPOCH_NTZ).cast("timestamp_ntz")
-    return F.timestamp_diff("SECOND", epoch, ts.cast("timestamp_ntz"))
+    ts = ts.cast("timestamp_ntz")
+    return F.unix_date(F.to_date(ts)).cast("long") * 86_400 + F.hour(ts) * 3_600 + F.minute(ts) * 60 + F.second(ts)
+
+
+def epoch_micros(ts: Column) -> Column:
+    """Microseconds of a wall-clock value since 1970-01-01; see :func:`epoch_seconds`."""
+    fraction = F.date_part(F.lit("SECOND"), ts.cast("timestamp_ntz")) - F.second(ts.cast("timestamp_ntz"))
+    return epoch_seconds(ts) * 1_000_000 + (fraction * 1_000_000).cast("long")
+
+
+def hour_start(ts: Column) -> Column:
+    """The full hour of a wall-clock value, also where the session's time zone skips that hour."""
+    ts = ts.cast("timestamp_ntz")
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.day(ts), F.hour(ts), F.lit(0), F.lit(0))

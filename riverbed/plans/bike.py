@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riverbed.functions.codes import WEEKDAYS, rider_type, weekday_name
-from riverbed.functions.dates import epoch_seconds
+from riverbed.functions.dates import epoch_seconds, hour_start
 from riverbed.functions.numbers import exact_avg
+from riverbed.operators.asof import join_latest
 from riverbed.operators.clean import drop_columns, drop_incomplete, normalize_column_names
 from riverbed.operators.extract import flatten_hourly_weather, parse_archive_listing
 from riverbed.operators.keys import bounded_broadcast, top_k_per_group
@@ -438,6 +439,29 @@ def station_net_flow_job(spark: SparkSession, root: str) -> DataFrame:
     return station_net_flow(clean_trips(read_table(spark, root, "bike_trips")))
 
 
+READING_HOURS = 3
+
+
+def trips_with_recent_weather(trips: DataFrame, weather: DataFrame, hours: int = READING_HOURS) -> DataFrame:
+    """Trips with the latest temperature reading of the ``hours`` before their start, whenever they landed.
+
+    :func:`trip_facts` needs a reading in the very hour and landing period; this
+    one bridges gaps in the readings. Trips without any recent one drop out.
+    """
+    readings = weather.where("temperature is not null").select(
+        F.col("timestamp").cast("timestamp_ntz").alias("reading_time"), "temperature", "weather"
+    )
+    return join_latest(trips, "started_at", readings, "reading_time", hours * 3_600)
+
+
+def recent_weather_job(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned trips with the weather at their start, bridging gaps of up to three hours."""
+    trips = clean_trips(read_table(spark, root, "bike_trips")).select(
+        "started_at", "ended_at", "start_station_id", "end_station_id", "rideable_type", "member_casual", "trip_duration"
+    )
+    return trips_with_recent_weather(trips, weather_hourly_job(spark, root))
+
+
 # ---------------------------------------------------------------- demand forecast
 
 
@@ -451,7 +475,7 @@ def demand_forecast(trips: DataFrame, weather: DataFrame, start: dt.datetime) ->
     The forecast is the mean of the same weekday and hour of day, times how
     much the hour's weather raised or lowered rides in the past.
     """
-    rides = trips.groupBy(F.date_trunc("hour", "started_at").cast("timestamp_ntz").alias("ride_hour")).agg(
+    rides = trips.groupBy(hour_start(F.col("started_at")).alias("ride_hour")).agg(
         F.count(F.lit(1)).alias("actual_rides")
     )
     hours = weather.groupBy(F.col("timestamp").cast("timestamp_ntz").alias("ride_hour")).agg(

@@ -7,6 +7,7 @@ keys for surrogate keys; the reports are aggregations over the fact.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -87,16 +88,18 @@ def clean_customers(raw: DataFrame) -> DataFrame:
     )
 
 
-def clean_products(raw: DataFrame, per_product: bool = False) -> DataFrame:
+def clean_products(raw: DataFrame, per_product: bool = False, end_dates: bool = True) -> DataFrame:
     """CRM products: fill costs, expand line codes, fill end dates from neighbours, split the key.
 
     Neighbours follow file order (``prd_id``) across products, as the export
     does; ``per_product=True`` takes them from the same product key instead.
+    ``end_dates=False`` leaves end dates as they are, which spares a sort.
     """
-    trimmed = trim_all(raw)
-    filled = fill_from_neighbors(
-        trimmed, "prd_end_dt", "prd_start_dt", [F.col("prd_id").asc()], partition_by=["prd_key"] if per_product else None
-    )
+    filled = trimmed = trim_all(raw)
+    if end_dates:
+        filled = fill_from_neighbors(
+            trimmed, "prd_end_dt", "prd_start_dt", [F.col("prd_id").asc()], partition_by=["prd_key"] if per_product else None
+        )
     cat = F.regexp_extract(F.col("prd_key"), PRODUCT_KEY_PATTERN, 1)
     sub = F.regexp_extract(F.col("prd_key"), PRODUCT_KEY_PATTERN, 2)
     matched = F.col("prd_key").rlike(PRODUCT_KEY_PATTERN)
@@ -261,18 +264,20 @@ def fact_sales(lines: DataFrame, products: DataFrame, customers: DataFrame, curr
     A line matches every version of its product number, so its revenue
     repeats per version, as the warehouse view does; ``current_only=True``
     joins the latest version only. ``attributes`` names columns of the
-    dimensions that the rows carry along, so no second join is needed.
+    dimensions that the rows carry along, so no second join is needed. A
+    dimension without surrogate keys leaves its key column out of the fact.
     """
     attributes = attributes or []
+    product_key, customer_key = ([key] * (key in side.columns) for key, side in (("product_key", products), ("customer_key", customers)))
     if current_only:
         products = current_versions(products)
-    prod = products.select("product_key", F.col("product_number").alias("_pnum"), *(c for c in products.columns if c in attributes))
-    cust = customers.select("customer_key", F.col("customer_id").alias("_cid"), *(c for c in customers.columns if c in attributes))
+    prod = products.select(*product_key, F.col("product_number").alias("_pnum"), *(c for c in products.columns if c in attributes))
+    cust = customers.select(*customer_key, F.col("customer_id").alias("_cid"), *(c for c in customers.columns if c in attributes))
     joined = lines.join(prod, F.col("sls_prd_key") == F.col("_pnum")).join(cust, F.col("sls_cust_id") == F.col("_cid"))
     return joined.select(
         F.col("sls_ord_num").alias("order_number"),
-        "product_key",
-        "customer_key",
+        *product_key,
+        *customer_key,
         F.col("sls_order_dt").alias("order_date"),
         F.col("sls_ship_dt").alias("shipping_date"),
         F.col("sls_due_dt").alias("due_date"),
@@ -283,6 +288,7 @@ def fact_sales(lines: DataFrame, products: DataFrame, customers: DataFrame, curr
     )
 
 
+FACT_KEYS = ["product_key", "customer_key"]
 PRODUCT_ATTRIBUTES = ["product_name", "category", "subcategory", "product_cost"]
 CUSTOMER_ATTRIBUTES = ["first_name", "last_name", "country", "marital_status", "gender"]
 
@@ -302,8 +308,9 @@ class Star:
     def clean(self, table: str) -> DataFrame:
         key = f"clean:{table}"
         if key not in self._cache:
-            source = dict(WAREHOUSE_TABLES)[table]
-            self._cache[key] = CLEANERS[table](read_table(self.spark, self.root, source))
+            rows = read_table(self.spark, self.root, dict(WAREHOUSE_TABLES)[table])
+            # No table of the star has the products' end dates.
+            self._cache[key] = clean_products(rows, end_dates=False) if table == "product_info" else CLEANERS[table](rows)
         return self._cache[key]
 
     def customer_rows(self) -> DataFrame:
@@ -330,18 +337,16 @@ class Star:
         star._cache.update({"dim_customers": customers, "dim_products": products})
         return star
 
-    def fact(self, attributes: list[str] | None = None) -> DataFrame:
-        """The sales fact, with the named attributes of its product and customer."""
-        products = self.dim_products().withColumnRenamed("cost", "product_cost")
-        return fact_sales(self.clean("sales_details"), products, self.dim_customers(), attributes=attributes)
-
-    def fact_with_products(self) -> DataFrame:
-        """Fact rows carrying product attributes (no customer attributes needed)."""
-        return self.fact(PRODUCT_ATTRIBUTES)
+    def fact(self, attributes: Sequence[str] = (), keys: Sequence[str] = FACT_KEYS) -> DataFrame:
+        """The sales fact, with the named attributes of its product and customer.
 
-    def fact_wide(self) -> DataFrame:
-        """Fact rows with customer and product attributes."""
-        return self.fact(PRODUCT_ATTRIBUTES + CUSTOMER_ATTRIBUTES)
+        ``keys`` names the surrogate keys that are needed. A dimension is only
+        numbered for its key; without it, its rows are joined as they are.
+        """
+        products = self.dim_products() if "product_key" in keys else self.product_rows()
+        customers = self.dim_customers() if "customer_key" in keys else self.customer_rows()
+        products = products.withColumnRenamed("cost", "product_cost")
+        return fact_sales(self.clean("sales_details"), products, customers, attributes=list(attributes))
 
 
 # ---------------------------------------------------------------- star-schema jobs
@@ -440,7 +445,7 @@ def orders_wide(star: Star) -> DataFrame:
 
 def profit_extract_job(spark: SparkSession, root: str) -> DataFrame:
     """Numbered flat extract of fact rows with attributes and profit."""
-    wide = Star(spark, root).fact_wide()
+    wide = Star(spark, root).fact(PRODUCT_ATTRIBUTES + CUSTOMER_ATTRIBUTES)
     rows = wide.select(
         "order_number", "order_date", "shipping_date", "customer_key",
         full_name(F.col("first_name"), F.col("last_name")).alias("customer_name"),
@@ -463,7 +468,7 @@ def product_catalog_job(spark: SparkSession, root: str) -> DataFrame:
 
 def order_date_span_job(spark: SparkSession, root: str) -> DataFrame:
     """First and last order date of the fact and the difference of their calendar years."""
-    fact = Star(spark, root).fact()
+    fact = Star(spark, root).fact(keys=[])
     span = fact.agg(F.min("order_date").alias("first_date"), F.max("order_date").alias("last_date"))
     return span.select(
         "first_date", "last_date",
@@ -474,7 +479,7 @@ def order_date_span_job(spark: SparkSession, root: str) -> DataFrame:
 def sales_kpis_job(spark: SparkSession, root: str) -> DataFrame:
     """Headline figures of the fact and the sizes of both dimensions."""
     star = Star(spark, root)
-    fact = star.fact().agg(
+    fact = star.fact(keys=["customer_key"]).agg(
         exact_sum(F.col("sales_amount")).alias("total_sales"),
         F.sum("quantity").cast("bigint").alias("total_quantity"),
         exact_avg(F.col("price")).alias("avg_price"),
@@ -483,7 +488,7 @@ def sales_kpis_job(spark: SparkSession, root: str) -> DataFrame:
     )
     return fact.withColumns(
         {
-            "product_count": F.lit(star.dim_products().count()).cast("bigint"),
+            "product_count": F.lit(star.product_rows().count()).cast("bigint"),
             "customer_count": F.lit(star.dim_customers().count()).cast("bigint"),
         }
     )
@@ -508,13 +513,13 @@ def products_by_category_job(spark: SparkSession, root: str) -> DataFrame:
 
 def revenue_by_category_job(spark: SparkSession, root: str) -> DataFrame:
     """Fact revenue per product category."""
-    return Star(spark, root).fact_with_products().groupBy("category").agg(exact_sum(F.col("sales_amount")).alias("total_revenue"))
+    return Star(spark, root).fact(["category"], keys=[]).groupBy("category").agg(exact_sum(F.col("sales_amount")).alias("total_revenue"))
 
 
 def revenue_by_customer_job(spark: SparkSession, root: str) -> DataFrame:
     """Fact revenue per customer with names, highest first."""
     star = Star(spark, root)
-    totals = star.fact().groupBy("customer_key").agg(exact_sum(F.col("sales_amount")).alias("total_revenue"))
+    totals = star.fact(keys=["customer_key"]).groupBy("customer_key").agg(exact_sum(F.col("sales_amount")).alias("total_revenue"))
     names = star.dim_customers().select("customer_key", "first_name", "last_name")
     return (
         totals.join(names, "customer_key")
@@ -525,7 +530,7 @@ def revenue_by_customer_job(spark: SparkSession, root: str) -> DataFrame:
 
 def monthly_sales_job(spark: SparkSession, root: str) -> DataFrame:
     """Sales, quantity and distinct customers per calendar year and month of order date."""
-    fact = Star(spark, root).fact()
+    fact = Star(spark, root).fact(keys=["customer_key"])
     return fact.groupBy(
         F.year("order_date").cast("bigint").alias("year"), F.month("order_date").cast("bigint").alias("month")
     ).agg(
@@ -541,7 +546,7 @@ def running_monthly_sales_job(spark: SparkSession, root: str) -> DataFrame:
     The running sum is a window over the monthly aggregate, one row per
     month, so the unpartitioned window sees only a few hundred rows.
     """
-    fact = Star(spark, root).fact()
+    fact = Star(spark, root).fact(keys=[])
     monthly = fact.groupBy(F.trunc("order_date", "month").alias("order_month")).agg(exact_sum(F.col("sales_amount")).alias("_month_sales"))
     upto = Window.orderBy("order_month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return monthly.select("order_month", F.sum(F.col("_month_sales").try_cast("decimal(38, 10)")).over(upto).cast("double").alias("running_total_sales"))
@@ -571,7 +576,7 @@ def customer_segments(fact: DataFrame, months: int = 12, spend: float = 5000.0,
 
 def customer_segments_job(spark: SparkSession, root: str) -> DataFrame:
     """Customer counts per spend and lifespan segment."""
-    return customer_segments(Star(spark, root).fact())
+    return customer_segments(Star(spark, root).fact(keys=["customer_key"]))
 
 
 def cost_band(cost: Column) -> Column:
@@ -616,11 +621,11 @@ def product_year_performance(fact: DataFrame) -> DataFrame:
 
 def product_year_performance_job(spark: SparkSession, root: str) -> DataFrame:
     """Yearly revenue per product name against its mean and its previous year row."""
-    return product_year_performance(Star(spark, root).fact_with_products())
+    return product_year_performance(Star(spark, root).fact(["product_name"], keys=[]))
 
 
 def _product_revenue(spark: SparkSession, root: str) -> DataFrame:
-    fact = Star(spark, root).fact_with_products()
+    fact = Star(spark, root).fact(["product_name"], keys=[])
     return fact.groupBy("product_name").agg(exact_sum(F.col("sales_amount")).alias("total_revenue"))
 
 

@@ -6,7 +6,7 @@ landed tables, and returns a DataFrame.
 
 from __future__ import annotations
 
-from riverbed.plans import bike, messages, names, sales, streams, taxi
+from riverbed.plans import bike, messages, names, sales, sales_customers, streams, taxi
 
 JOBS = {
     # taxi
@@ -73,6 +73,7 @@ JOBS = {
     "bike_monthly_rides_by_vehicle": bike.monthly_rides_by_vehicle_job,
     "bike_rides_by_hour": bike.rides_by_hour_job,
     "bike_peak_hours_weather": bike.peak_hours_job,
+    "bike_trips_recent_weather": bike.recent_weather_job,
     "bike_fact_tests": bike.fact_tests_job,
     "bike_archive_listing": bike.archive_listing_job,
     "bike_pending_archives": bike.pending_archives_job,
@@ -95,6 +96,7 @@ JOBS = {
     # planning
     "taxi_service_share": taxi.service_share_job,
     "sales_publish_views": sales.publish_views_job,
+    "sales_active_customers": sales_customers.active_customers_job,
     "sales_schema_checks": sales.schema_checks_job,
     "products_bought_together": sales.bought_together_job,
     "station_outages": streams.station_outages_job,
