@@ -195,6 +195,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Data
     keys = firsts.select("doc_id", F.explode("keys").alias("key"))
     hubs = keys.groupBy("key").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last")).where("hub < last")
     pairs = written(keys.join(hubs, "key").select("hub", "doc_id").distinct(), "groups")
+    # Few documents share a key. Their texts are taken out once, for both rounds of comparisons.
+    texts = docs.join(pairs.select("doc_id").distinct().hint("shuffle_hash"), "doc_id", "left_semi")
+    texts = written(texts, "member-texts")
     sizes = pairs.groupBy("hub").agg(F.ceil(F.count("*") / GROUP_DOCUMENTS).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
     every = F.sequence(F.lit(0), F.col("blocks") - 1)
@@ -203,7 +206,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Data
         "hub", "doc_id", F.col("doc_id").alias("root"),
         F.explode(F.when(F.col("hub") == F.col("doc_id"), every).otherwise(F.array(own))).alias("block"),
     )
-    links = written(_links(docs, groups, shingle_words), "links")
+    links = written(_links(texts, groups, shingle_words), "links")
 
     large = placed.where("blocks > 1")
     if not large.isEmpty():
@@ -221,7 +224,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Data
             F.explode(F.sequence(F.lit(0), F.col("asking") - 1 + F.when(F.col("apart"), F.col("asked")).otherwise(0))).alias("other"),
         )
         block = F.struct(F.least("mine", "other"), F.greatest("mine", "other")).alias("block")
-        links = links.union(_links(docs, paired.where("mine <> other").select("hub", "doc_id", "root", block), shingle_words))
+        links = links.union(_links(texts, paired.where("mine <> other").select("hub", "doc_id", "root", block), shingle_words))
 
     reached = connected_components(links.union(members))
     component = F.coalesce("component", "doc_id")
