@@ -2,7 +2,9 @@
 
 Each stage takes ``(spark, docs, sf_dir)`` and returns a DataFrame, which is
 written as Parquet and read again as the next stage's ``docs``. All stages but
-the last return the columns of the ``documents`` table.
+the last return the columns of the ``documents`` table. Null and empty texts
+and short ones fail the quality rules; of repeated rows one stays, and an
+empty table gives no rows.
 """
 
 from __future__ import annotations
@@ -26,8 +28,18 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return judge_documents(docs, ratios, carry=True).where("kept").select("document.*")
 
 
+def _one_row_per_id(docs: DataFrame) -> DataFrame:
+    """``docs`` without repeated rows; rows without an id all stay."""
+    repeated = docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    if repeated.isEmpty():
+        return docs
+    once = docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return docs.join(repeated, "doc_id", "left_anti").unionByName(once).select(*docs.columns)
+
+
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near-duplicates, that with the smallest id."""
+    docs = _one_row_per_id(docs)
     copies = near_duplicates(docs).where("not kept").select("doc_id")
     return docs.join(copies.hint("shuffle_hash"), "doc_id", "left_anti").select(*docs.columns)
 
@@ -40,13 +52,19 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents in the order of the source mixture, which packing follows."""
+    """All documents in the order of the source mixture."""
     return mix_sources(docs).orderBy("slot", "doc_id").select("document.*")
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The place of every document's tokens in the training sequences."""
-    return pack_documents(docs, tokenizer_definition(TOKENIZER))
+    """The place of every document's tokens in the training sequences, which follow the source mixture.
+
+    Spark reads files back in an order of its own, so each document's slot in
+    the mixture is worked out again; it depends on the documents alone.
+    """
+    mixed = mix_sources(docs).select("slot", "doc_id", F.col("document.text").alias("text"))
+    mixed = mixed.repartitionByRange("slot", "doc_id").sortWithinPartitions("slot", "doc_id")
+    return pack_documents(mixed, tokenizer_definition(TOKENIZER))
 
 
 STAGES = [

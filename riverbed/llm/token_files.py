@@ -113,7 +113,8 @@ def write_token_files(docs: DataFrame, folder: str, definition: str, end_id: int
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. A null
     or empty text has the end id alone. Rows without a ``doc_id`` come first,
-    and repeated rows are written as often as they occur.
+    and repeated rows are written as often as they occur, in the order of
+    their ids.
     """
 
     def tokenized(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,7 +151,7 @@ def write_token_files(docs: DataFrame, folder: str, definition: str, end_id: int
     lengths = spark.sparkContext.broadcast(code_lengths(counts))
     used = [(int(i), int(lengths.value[i])) for i in np.flatnonzero(lengths.value)]
     spark.createDataFrame(used, "id int, bits int").coalesce(1).write.parquet(f"{folder}/codebook")
-    ordered = tokens.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    ordered = tokens.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "ids")
     map_batches(ordered, coded, _BLOCK).write.option("compression", "none").parquet(f"{folder}/blocks")
 
 

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
+from riverbed.llm.mixing import mix_sources
 from riverbed.llm.quality import BUCKETS, bucket_ratios, judge_documents
 from riverbed.sources.tables import read_table
 
@@ -51,3 +52,24 @@ def test_pipeline(spark, folder):
         docs = after
     pieces = corpus_pipeline.run(spark, root)
     assert 0 < pieces.select("doc_id").distinct().count() == docs.count() < read_table(spark, root, "documents").count()
+
+
+def test_sequences_follow_the_mixture(spark):
+    docs = read_table(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), "documents")
+    slots = mix_sources(docs, block_chars=2_000).select("doc_id", "slot").collect()
+    assert len({row["slot"] for row in slots}) > 20
+    with pytest.MonkeyPatch.context() as patched:
+        patched.setattr(corpus_pipeline, "mix_sources", lambda docs: mix_sources(docs, block_chars=2_000))
+        with_ids = corpus_pipeline.packed_sequences(spark, docs, "").select("doc_id", "sequence_id").distinct().collect()
+    slot_of = {row["doc_id"]: row["slot"] for row in slots}
+    by_task = {}
+    for row in with_ids:
+        by_task.setdefault(row["sequence_id"] >> 33, []).append(slot_of[row["doc_id"]])
+    ranges = [(min(found), max(found)) for _, found in sorted(by_task.items())]
+    assert all(before[1] <= after[0] for before, after in zip(ranges, ranges[1:]))
+
+
+def test_repeated_rows_are_removed(spark, documents):
+    text = " ".join(f"w{i}" for i in range(60))
+    docs = documents([(1, text), (1, text), (2, "other " + text[:40]), (None, "x"), (None, "x")])
+    assert sorted(str(r["doc_id"]) for r in corpus_pipeline.distinct_documents(spark, docs, "").collect()) == ["1", "2", "None", "None"]
