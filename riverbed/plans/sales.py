@@ -60,6 +60,10 @@ TABLE_KEYS = [
     ("sales_details", ["sls_ord_num", "sls_prd_key"]),
 ]
 
+CUSTOMER_COLUMNS = [
+    "cst_id", "cst_key", "cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr", "cst_create_date",
+]
+
 # The category row the category export always gains.
 EXTRA_CATEGORY = ("CO_PE", "Components", "Wheels", "No")
 
@@ -73,11 +77,9 @@ PRODUCT_KEY_PATTERN = r"(\w+-\w+)-(.*)"
 # ---------------------------------------------------------------- cleaning
 
 
-def clean_customers(raw: DataFrame) -> DataFrame:
-    """CRM customers: strip text, keep each id's latest rows (ties kept), expand codes."""
-    trimmed = trim_all(raw)
-    latest = latest_with_ties(trimmed, "cst_id", "cst_create_date")
-    return latest.select(
+def customer_attributes(raw: DataFrame) -> DataFrame:
+    """All rows of a CRM customer export with stripped text and expanded codes."""
+    return trim_all(raw).select(
         F.col("cst_id").cast("bigint").alias("cst_id"),
         "cst_key",
         "cst_firstname",
@@ -88,6 +90,11 @@ def clean_customers(raw: DataFrame) -> DataFrame:
     )
 
 
+def clean_customers(raw: DataFrame) -> DataFrame:
+    """CRM customers: strip text, keep each id's latest rows (ties kept), expand codes."""
+    return latest_with_ties(customer_attributes(raw), "cst_id", "cst_create_date").select(*CUSTOMER_COLUMNS)
+
+
 def clean_products(raw: DataFrame, per_product: bool = False, end_dates: bool = True) -> DataFrame:
     """CRM products: fill costs, expand line codes, fill end dates from neighbours, split the key.
 
@@ -540,6 +547,44 @@ def monthly_sales_job(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def margin_by_month(lines: DataFrame, versions: DataFrame) -> DataFrame:
+    """Sales, cost and profit per month of order and category; every order line counts once.
+
+    ``versions`` are product versions with ``product_id``, ``product_number``,
+    ``start_date``, ``category`` and ``cost``. A line is valued at the version
+    that was valid when it was ordered; one ordered before the first version
+    is valued at the first. Of versions that start together the highest id
+    holds. Lines of unknown products drop out.
+
+    Lines are summed by product and day before they meet the versions, so a
+    product that sells a lot moves one row a day.
+    """
+    newest = F.max_by(F.struct("category", "cost"), "product_id").alias("version")
+    starts = versions.groupBy("product_number", "start_date").agg(newest)
+    order = Window.partitionBy("product_number").orderBy("start_date")
+    valid = starts.select(
+        "product_number", "version.category", "version.cost",
+        F.when(F.lag("start_date").over(order).isNotNull(), F.col("start_date")).alias("since"),
+        F.lead("start_date").over(order).alias("until"),
+    )
+    amount = F.coalesce(F.col("sls_sales"), F.lit(0.0))
+    days = lines.groupBy("sls_prd_key", "sls_order_dt").agg(exact_sum(amount).alias("sales"), F.sum("sls_quantity").alias("quantity"))
+    ordered = F.col("sls_order_dt")
+    holds = (F.col("since").isNull() | (ordered >= F.col("since"))) & (F.col("until").isNull() | (ordered < F.col("until")))
+    valued = days.join(valid, (F.col("sls_prd_key") == F.col("product_number")) & holds)
+    totals = valued.groupBy(F.trunc("sls_order_dt", "month").alias("order_month"), "category").agg(
+        exact_sum(F.col("sales")).alias("total_sales"),
+        F.coalesce(exact_sum(F.col("cost") * F.col("quantity")), F.lit(0.0)).alias("total_cost"),
+    )
+    return totals.withColumn("total_profit", F.col("total_sales") - F.col("total_cost"))
+
+
+def margin_by_month_job(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly sales, cost and profit per category."""
+    star = Star(spark, root)
+    return margin_by_month(star.clean("sales_details"), star.product_rows())
+
+
 def running_monthly_sales_job(spark: SparkSession, root: str) -> DataFrame:
     """Cumulative fact revenue by month.
 

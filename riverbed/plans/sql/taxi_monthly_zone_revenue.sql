@@ -1,57 +1,5 @@
 -- Monthly revenue per pickup zone, month and service.
-WITH f AS (WITH y AS (WITH ranked AS (
-  SELECT *, row_number() OVER (
-    PARTITION BY vendorid, tpep_pickup_datetime
-    ORDER BY tpep_dropoff_datetime NULLS FIRST, passenger_count NULLS FIRST, trip_distance NULLS FIRST,
-             ratecodeid NULLS FIRST, store_and_fwd_flag NULLS FIRST, pulocationid NULLS FIRST,
-             dolocationid NULLS FIRST, payment_type NULLS FIRST, fare_amount NULLS FIRST, extra NULLS FIRST,
-             mta_tax NULLS FIRST, tip_amount NULLS FIRST, tolls_amount NULLS FIRST,
-             improvement_surcharge NULLS FIRST, total_amount NULLS FIRST, congestion_surcharge NULLS FIRST,
-             airport_fee NULLS FIRST, cbd_congestion_fee NULLS FIRST, year NULLS FIRST, month NULLS FIRST) AS rn
-  FROM yellow_trips WHERE vendorid IS NOT NULL
-)
-SELECT md5(concat_ws('-', CAST(vendorid AS VARCHAR), strftime(tpep_pickup_datetime, '%Y-%m-%d %H:%M:%S.%f'))) AS tripid,
-       CAST(vendorid AS INTEGER) AS vendorid, CAST(ratecodeid AS INTEGER) AS ratecodeid,
-       CAST(pulocationid AS INTEGER) AS pickup_locationid, CAST(dolocationid AS INTEGER) AS dropoff_locationid,
-       tpep_pickup_datetime AS pickup_datetime, tpep_dropoff_datetime AS dropoff_datetime,
-       store_and_fwd_flag, CAST(passenger_count AS INTEGER) AS passenger_count, trip_distance,
-       1 AS trip_type, fare_amount, extra, mta_tax, tip_amount, tolls_amount, 0.0::DOUBLE AS ehail_fee,
-       improvement_surcharge, total_amount, CAST(coalesce(payment_type, 0) AS INTEGER) AS payment_type,
-       CASE payment_type WHEN 1 THEN 'Credit card' WHEN 2 THEN 'Cash' WHEN 3 THEN 'No charge'
-            WHEN 4 THEN 'Dispute' WHEN 5 THEN 'Unknown' WHEN 6 THEN 'Voided trip' END AS payment_type_description
-FROM ranked WHERE rn = 1
-), g AS (WITH ranked AS (
-  SELECT *, row_number() OVER (
-    PARTITION BY vendorid, lpep_pickup_datetime
-    ORDER BY lpep_dropoff_datetime NULLS FIRST, passenger_count NULLS FIRST, trip_distance NULLS FIRST,
-             ratecodeid NULLS FIRST, store_and_fwd_flag NULLS FIRST, pulocationid NULLS FIRST,
-             dolocationid NULLS FIRST, payment_type NULLS FIRST, fare_amount NULLS FIRST, extra NULLS FIRST,
-             mta_tax NULLS FIRST, tip_amount NULLS FIRST, tolls_amount NULLS FIRST,
-             improvement_surcharge NULLS FIRST, total_amount NULLS FIRST, congestion_surcharge NULLS FIRST,
-             ehail_fee NULLS FIRST, trip_type NULLS FIRST, cbd_congestion_fee NULLS FIRST, year NULLS FIRST, month NULLS FIRST) AS rn
-  FROM green_trips WHERE vendorid IS NOT NULL
-)
-SELECT md5(concat_ws('-', CAST(vendorid AS VARCHAR), strftime(lpep_pickup_datetime, '%Y-%m-%d %H:%M:%S.%f'))) AS tripid,
-       CAST(vendorid AS INTEGER) AS vendorid, CAST(ratecodeid AS INTEGER) AS ratecodeid,
-       CAST(pulocationid AS INTEGER) AS pickup_locationid, CAST(dolocationid AS INTEGER) AS dropoff_locationid,
-       lpep_pickup_datetime AS pickup_datetime, lpep_dropoff_datetime AS dropoff_datetime,
-       store_and_fwd_flag, CAST(passenger_count AS INTEGER) AS passenger_count, trip_distance,
-       1 AS trip_type, fare_amount, extra, mta_tax, tip_amount, tolls_amount, 0.0::DOUBLE AS ehail_fee,
-       improvement_surcharge, total_amount, CAST(coalesce(payment_type, 0) AS INTEGER) AS payment_type,
-       CASE payment_type WHEN 1 THEN 'Credit card' WHEN 2 THEN 'Cash' WHEN 3 THEN 'No charge'
-            WHEN 4 THEN 'Dispute' WHEN 5 THEN 'Unknown' WHEN 6 THEN 'Voided trip' END AS payment_type_description
-FROM ranked WHERE rn = 1
-), z AS (SELECT locationid, borough, zone, replace(service_zone, 'Boro', 'Green') AS service_zone
-FROM taxi_zones WHERE borough IS NOT NULL AND borough <> 'N/A'
-),
-u AS (SELECT *, 'Yellow' AS service_type FROM y UNION ALL SELECT *, 'Green' AS service_type FROM g)
-SELECT u.tripid, u.vendorid, u.service_type, u.ratecodeid, u.pickup_locationid, pz.borough AS pickup_borough,
-       pz.zone AS pickup_zone, u.dropoff_locationid, dz.borough AS dropoff_borough, dz.zone AS dropoff_zone,
-       u.pickup_datetime, u.dropoff_datetime, u.store_and_fwd_flag, u.passenger_count, u.trip_distance,
-       u.trip_type, u.fare_amount, u.extra, u.mta_tax, u.tip_amount, u.tolls_amount, u.ehail_fee,
-       u.improvement_surcharge, u.total_amount, u.payment_type, u.payment_type_description
-FROM u JOIN z pz ON u.pickup_locationid = pz.locationid JOIN z dz ON u.dropoff_locationid = dz.locationid
-)
+{taxi_facts}
 SELECT pickup_zone AS revenue_zone, date_trunc('month', pickup_datetime) AS revenue_month, service_type,
        CAST(sum(CAST(fare_amount AS DECIMAL(38, 10))) AS DOUBLE) AS revenue_monthly_fare, CAST(sum(CAST(extra AS DECIMAL(38, 10))) AS DOUBLE) AS revenue_monthly_extra,
        CAST(sum(CAST(mta_tax AS DECIMAL(38, 10))) AS DOUBLE) AS revenue_monthly_mta_tax, CAST(sum(CAST(tip_amount AS DECIMAL(38, 10))) AS DOUBLE) AS revenue_monthly_tip_amount,

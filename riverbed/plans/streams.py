@@ -305,3 +305,44 @@ def station_outages(messages: DataFrame) -> DataFrame:
 def station_outages_job(spark: SparkSession, root: str) -> DataFrame:
     """Periods without bikes or without free docks per station."""
     return station_outages(read_table(spark, root, "landed_messages"))
+
+
+# ---------------------------------------------------------------- network history
+
+
+def network_history(messages: DataFrame, minutes: int = 15) -> DataFrame:
+    """Free bikes and docks of all known stations at every full quarter hour (or other step) in UTC.
+
+    A station counts with its last status until then, however old. First only
+    the last status of each station and step is kept; then each is turned into
+    the change since the station's previous one, and the changes are added up
+    over time. So a step costs what changed in it, not one row for each station,
+    and the only sum over the whole table is over one row for each step.
+    """
+    step = minutes * 60 * 1_000_000
+    micros = F.unix_micros("event_time")
+    known = current_info(messages).select("station_id")
+    status = _status_rows(messages).where("station_id is not null").join(known, "station_id", "left_semi")
+    free = {"bikes": "num_bikes_available", "docks": "num_docks_available"}
+    counts = F.struct(*(F.coalesce(F.col(column), F.lit(0)).cast("bigint").alias(name) for name, column in free.items()))
+    last = status.groupBy("station_id", (micros + F.pmod(-micros, F.lit(step))).alias("at")).agg(
+        F.max_by(counts, F.struct(*INFO_ORDER)).alias("now")
+    )
+    before = F.lag("now").over(Window.partitionBy("station_id").orderBy("at"))
+    changes = last.withColumn("before", before).groupBy("at").agg(
+        F.count_if(F.col("before").isNull()).alias("stations"),
+        *(F.sum(F.col("now")[name] - F.coalesce(F.col("before")[name], F.lit(0))).alias(name) for name in free),
+    )
+    following = F.coalesce(F.lead("at").over(Window.orderBy("at")), F.col("at") + step)
+    so_far = Window.orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = changes.select("at", following.alias("next"), *(F.sum(name).over(so_far).alias(name) for name in ("stations", *free)))
+    instants = F.explode(F.sequence("at", F.col("next") - step, F.lit(step).cast("bigint")))
+    return totals.withColumn("instant", instants).select(
+        F.timestamp_micros("instant").alias("instant"), F.col("stations").alias("station_count"),
+        F.col("bikes").alias("bikes_available"), F.col("docks").alias("docks_available"),
+    )
+
+
+def network_history_job(spark: SparkSession, root: str) -> DataFrame:
+    """Free bikes and docks of the whole network every 15 minutes."""
+    return network_history(read_table(spark, root, "landed_messages"))

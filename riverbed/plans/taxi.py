@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riverbed.functions.codes import payment_description
+from riverbed.functions.dates import epoch_micros
 from riverbed.functions.ids import hash_key, timestamp_text
 from riverbed.functions.numbers import exact_avg, exact_sum
 from riverbed.operators.keys import bounded_broadcast, least_row_per_key
@@ -395,6 +396,32 @@ def service_share_job(spark: SparkSession, root: str) -> DataFrame:
     return service_share(fact_trips_job(spark, root), read_table(spark, root, "fhv_trips"), zones_job(spark, root))
 
 
+def route_times(fact: DataFrame) -> DataFrame:
+    """Trips, median travel time and the time within which nine of ten trips end, per pair of zones.
+
+    Trips that do not end after their start are left out. Both times are exact:
+    trips are counted by route and second first, so however busy a route is,
+    what is sorted is its distinct travel times.
+    """
+    route = ["pickup_locationid", "dropoff_locationid"]
+    seconds = F.floor((epoch_micros(F.col("dropoff_datetime")) - epoch_micros(F.col("pickup_datetime"))) / 1_000_000)
+    ended = fact.where("dropoff_datetime > pickup_datetime").select(*route, seconds.cast("bigint").alias("seconds"))
+    counts = ended.groupBy(*route, "seconds").agg(F.count(F.lit(1)).alias("trips"))
+    by_route = Window.partitionBy(*route)
+    upto = F.sum("trips").over(by_route.orderBy("seconds"))
+    placed = counts.withColumn("upto", upto).withColumn("all_trips", F.sum("trips").over(by_route))
+    return placed.groupBy(*route).agg(
+        F.sum("trips").alias("trip_count"),
+        F.min(F.when(F.col("upto") * 2 >= F.col("all_trips"), F.col("seconds"))).alias("typical_seconds"),
+        F.min(F.when(F.col("upto") * 10 >= F.col("all_trips") * 9, F.col("seconds"))).alias("slow_seconds"),
+    )
+
+
+def route_times_job(spark: SparkSession, root: str) -> DataFrame:
+    """Typical and slow travel times between taxi zones."""
+    return route_times(fact_trips_job(spark, root))
+
+
 HIRE_TRIP_COLUMNS = (
     "hvfhs_license_num string, dispatching_base_num string, pickup_datetime timestamp_ntz, "
     "dropoff_datetime timestamp_ntz, PULocationID int, DOLocationID int, SR_Flag string"

@@ -95,10 +95,13 @@ JOBS = {
     "names_profiles": names.name_profiles_job,
     # planning
     "taxi_service_share": taxi.service_share_job,
+    "taxi_route_times": taxi.route_times_job,
+    "sales_margin_by_month": sales.margin_by_month_job,
     "sales_publish_views": sales.publish_views_job,
     "sales_active_customers": sales_customers.active_customers_job,
     "sales_schema_checks": sales.schema_checks_job,
     "products_bought_together": sales.bought_together_job,
     "station_outages": streams.station_outages_job,
+    "station_network_history": streams.network_history_job,
     "bike_demand_forecast": bike.demand_forecast_job,
 }

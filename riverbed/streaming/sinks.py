@@ -93,6 +93,12 @@ class _Manifest:
         manifest.write.mode("overwrite").parquet(os.path.join(path, f"{_PLACE}{place}"))
 
 
+def next_batch(spark: SparkSession, path: str) -> int:
+    """The id of the batch that follows the last complete one, for loads that have no ids of their own."""
+    last = _Manifest.newest(spark, path).batch
+    return 0 if last is None else last + 1
+
+
 def _slot_path(path: str, bucket: str, slot: int) -> str:
     return os.path.join(path, "rows", f"{_BUCKET}={bucket}", f"{_SLOT}={slot}")
 

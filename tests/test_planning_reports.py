@@ -1,11 +1,13 @@
 """Reports for planning, on small made-up rows with known answers."""
 
 import datetime as dt
+import json
 
 from riverbed.plans.bike import demand_forecast
 from riverbed.plans.names import name_profiles
-from riverbed.plans.sales import schema_checks
-from riverbed.plans.taxi import service_share
+from riverbed.plans.sales import margin_by_month, schema_checks
+from riverbed.plans.streams import network_history
+from riverbed.plans.taxi import route_times, service_share
 
 
 def rows_of(df):
@@ -71,3 +73,42 @@ def test_forecast_uses_only_past_rides(spark):
     )
     assert len(first) == 7 * 24 and second[start].actual_rides == 9
     assert all(first[h].predicted_rides == second[h].predicted_rides == (4.0 if h.hour == 8 else 0.0) for h in first)
+
+
+def test_route_times_are_true_quantiles(spark):
+    start = dt.datetime(2024, 3, 10, 1, 59, 59, 900_000)
+    lasting = lambda here, there, seconds: (here, there, start, start + dt.timedelta(seconds=seconds))
+    trips = [lasting(1, 2, s) for s in (*range(10, 110, 10), 0, -5)] + [lasting(2, 1, 0.9), lasting(3, 3, 7), lasting(3, 3, 7.5)]
+    fact = spark.createDataFrame(trips, "pickup_locationid int, dropoff_locationid int, pickup_datetime timestamp_ntz, dropoff_datetime timestamp_ntz")
+    assert rows_of(route_times(fact)) == [(1, 2, 10, 50, 90), (2, 1, 1, 0, 0), (3, 3, 2, 7, 7)]
+
+
+def test_margin_takes_the_version_valid_at_the_order(spark):
+    day = lambda month, number: dt.date(2024, month, number)
+    versions = spark.createDataFrame(
+        [(1, "P", day(1, 10), "Old", 1.0), (2, "P", day(2, 10), "Lower id", 9.0), (3, "P", day(2, 10), "New", 2.0)],
+        "product_id bigint, product_number string, start_date date, category string, cost double",
+    )
+    lines = spark.createDataFrame(
+        [("P", day(1, 1), 10.0, 1), ("P", day(1, 1), 10.0, 1), ("P", day(2, 9), None, 3), ("P", day(2, 10), 5.0, 1), ("Q", day(2, 10), 5.0, 1)],
+        "sls_prd_key string, sls_order_dt date, sls_sales double, sls_quantity bigint",
+    )
+    assert rows_of(margin_by_month(lines, versions)) == [
+        (day(1, 1), "Old", 20.0, 2.0, 18.0), (day(2, 1), "New", 5.0, 2.0, 3.0), (day(2, 1), "Old", 0.0, 3.0, -3.0),
+    ]
+
+
+def test_network_history_has_every_quarter_hour(spark):
+    at = lambda hour, minute: dt.datetime(2024, 6, 1, hour, minute)
+    told = [
+        ("station_information", {"station_id": "a"}, at(9, 0)), ("station_information", {"station_id": "b"}, at(9, 0)),
+        ("station_status", {"station_id": "a", "num_bikes_available": 3, "num_docks_available": 1}, at(8, 1)),
+        ("station_status", {"station_id": "a", "num_bikes_available": 4, "num_docks_available": None}, at(8, 15)),
+        ("station_status", {"station_id": "unknown", "num_bikes_available": 4}, at(7, 0)),
+        ("station_status", {"station_id": "b", "num_bikes_available": 5, "num_docks_available": 6}, at(8, 46)),
+    ]
+    rows = [(i, source, json.dumps(value).encode(), time, i) for i, (source, value, time) in enumerate(told)]
+    messages = spark.createDataFrame(rows, "msg_id bigint, source string, value binary, received_at timestamp, broker_offset bigint")
+    found = network_history(messages)
+    assert rows_of(found) == [(at(8, 15), 1, 4, 0), (at(8, 30), 1, 4, 0), (at(8, 45), 1, 4, 0), (at(9, 0), 2, 9, 6)]
+    assert network_history(messages.where("source = 'none'")).count() == 0
