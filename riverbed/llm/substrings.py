@@ -10,27 +10,37 @@ two passes suffice without sorting all of them:
    tells which anchors may occur twice. It overestimates, so it loses none.
 2. Windows with such an anchor, and only those, are grouped by 128 bits of
    hash of their words, and all but the earliest of each group are removed.
+
+The sketch grows with the corpus, so the share of windows that pass by chance
+stays the same. It is cut into segments that a worker can hold. Each segment
+has its own anchors, and the second step reads the texts once for each.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riverbed.llm.parts import binary_rows, map_batches, map_groups, packed_rows, parts_for, unpacked
+from riverbed.llm.parts import binary_rows, map_batches, map_groups, packed_rows, parts_for, unpacked, written
 from riverbed.llm.words import TextSlice, mix, text_slices
 from riverbed.sources.tables import read_table
 
 WINDOW = 20
 ANCHOR = 10
-WIDTH_BITS = 27  # counters in each of the sketch's two rows; the merged sketch takes a bit for each
-_CHUNK_BITS = 20
-_CHUNKS = 1 << (WIDTH_BITS - _CHUNK_BITS)
+SEGMENT_BITS = 29  # most counters in each of a segment's two rows; a merged segment takes a bit for each
+COUNTERS = 4  # in each row for an anchor
+
+_ANCHOR_BYTES = 32  # of usual text for an anchor; other texts fill the sketch more, or less
+_CHUNK_BITS = 20  # counters that are merged at a time
+_SENT_ANCHORS = 1 << 22  # gathered by a task before it sends them
 _LAST = np.uint64(2**64 - 1)
 
 
@@ -60,34 +70,67 @@ def _anchored(words: TextSlice, hashes: np.ndarray, window: int) -> tuple[np.nda
     return at, least[at], runs[chosen & (runs != _LAST)]
 
 
-def _slots(anchors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The counter of each anchor in the sketch's two rows."""
-    return tuple((anchors >> np.uint64(shift) & np.uint64((1 << WIDTH_BITS) - 1)).astype(np.int64) for shift in (0, 36))
+class SketchSize(NamedTuple):
+    """Counters in each row of a segment, number of segments, and counters in a chunk, all as powers of two."""
 
+    width_bits: int
+    segment_bits: int = 0
+    chunk_bits: int = _CHUNK_BITS
 
-def repeated_anchors(docs: DataFrame, window: int) -> np.ndarray:
-    """Two rows of bits: set where the merged sketch counts two anchors or more.
+    @staticmethod
+    def for_texts(docs: DataFrame) -> SketchSize:
+        size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+        bits = max(_CHUNK_BITS, (size * COUNTERS // _ANCHOR_BYTES).bit_length())
+        return SketchSize(min(bits, SEGMENT_BITS), max(0, bits - SEGMENT_BITS))
 
-    The result has a fixed size. In a corpus with more anchors than counters,
-    more windows pass to the exact step; the final result stays the same.
-    """
+    @property
+    def chunks(self) -> int:
+        return 1 << (self.width_bits - self.chunk_bits)
+
+    def segments(self, anchors: np.ndarray) -> np.ndarray:
+        """The segment of each anchor."""
+        return (mix(anchors) & np.uint64((1 << self.segment_bits) - 1)).astype(np.int64)
+
+    def slots(self, anchors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The counter of each anchor in the two rows of its segment."""
+        last = np.uint64((1 << self.width_bits) - 1)
+        return tuple((anchors >> np.uint64(shift) & last).astype(np.int64) for shift in (0, 64 - SEGMENT_BITS))
+
+
+def _at_most_two(anchors: np.ndarray) -> np.ndarray:
+    """Sorted anchors, each of them twice at most, which is all that a sketch of repeats has to know."""
+    anchors = np.sort(anchors)
+    needed = np.ones(len(anchors), bool)
+    needed[2:] = anchors[2:] != anchors[:-2]
+    return anchors[needed]
+
+
+def anchor_sketch(docs: DataFrame, window: int, size: SketchSize) -> DataFrame:
+    """The merged sketch in chunks: a bit for each counter, set where it counts two anchors or more."""
+    parts = 2 * size.chunks << size.segment_bits
+
+    def sent(gathered: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        anchors = _at_most_two(np.concatenate(gathered))
+        for row, slots in enumerate(size.slots(anchors)):
+            part = (2 * size.segments(anchors) + row) * size.chunks + (slots >> size.chunk_bits)
+            yield packed_rows(part, parts, slots=(slots & ((1 << size.chunk_bits) - 1)).astype(np.uint32))
 
     def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        gathered: list[np.ndarray] = []
         for batch in batches:
             for words in text_slices(batch["text"]):
-                anchors = np.sort(_anchored(words, words.hashes(), window)[2])
-                needed = np.ones(len(anchors), bool)
-                needed[2:] = anchors[2:] != anchors[:-2]  # two of a kind do
-                anchors = anchors[needed]
-                for row, slots in enumerate(_slots(anchors)):
-                    part = row * _CHUNKS + (slots >> _CHUNK_BITS)
-                    yield packed_rows(part, 2 * _CHUNKS, slots=(slots & ((1 << _CHUNK_BITS) - 1)).astype(np.uint32))
+                gathered.append(_at_most_two(_anchored(words, words.hashes(), window)[2]))
+                if sum(map(len, gathered)) >= _SENT_ANCHORS:
+                    yield from sent(gathered)
+                    gathered = []
+        if gathered:
+            yield from sent(gathered)
 
     def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counters: dict[int, np.ndarray] = {}
         for batch in batches:
             for part, slots in zip(batch["part"].to_pylist(), batch["slots"].to_pylist()):
-                counts = counters.setdefault(part, np.zeros(1 << _CHUNK_BITS, np.uint8))
+                counts = counters.setdefault(part, np.zeros(1 << size.chunk_bits, np.uint8))
                 slots, seen = np.unique(np.frombuffer(slots, np.uint32), return_counts=True)
                 counts[slots] = np.minimum(counts[slots] + np.minimum(seen, 2), 2)
         for part, counts in counters.items():
@@ -95,17 +138,20 @@ def repeated_anchors(docs: DataFrame, window: int) -> np.ndarray:
             yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "bits": [bits]})
 
     sketches = map_batches(docs.select("text"), sketched, "part int, slots binary").repartition("part")
-    repeated = np.zeros((2 * _CHUNKS, 1 << (_CHUNK_BITS - 3)), np.uint8)
-    for row in map_batches(sketches, merged, "part int, bits binary").toLocalIterator():
-        repeated[row["part"]] = np.frombuffer(row["bits"], np.uint8)
-    return repeated.reshape(2, -1)
+    return written(map_batches(sketches, merged, "part int, bits binary"), "anchor-sketch")
 
 
-def _later_windows(docs: DataFrame, window: int) -> DataFrame:
-    """``doc_id`` and packed first words of the windows whose words start earlier elsewhere."""
-    parts = parts_for(docs)
-    sketch = docs.sparkSession.sparkContext.broadcast(repeated_anchors(docs, window))
+def _segment_bits(sketch: DataFrame, size: SketchSize, segment: int) -> np.ndarray:
+    """The two rows of one segment."""
+    first = 2 * size.chunks * segment
+    bits = np.zeros((2 * size.chunks, 1 << (size.chunk_bits - 3)), np.uint8)
+    for row in sketch.where(F.col("part").between(first, first + len(bits) - 1)).toLocalIterator():
+        bits[row["part"] - first] = np.frombuffer(row["bits"], np.uint8)
+    return bits.reshape(2, -1)
+
 
+def _candidates(docs: DataFrame, window: int, parts: int, size: SketchSize, segment: int, sketch: Broadcast) -> DataFrame:
+    """Packed windows of one segment whose anchor may occur twice; with the first segment, a fingerprint of each text."""
     batch_schema = pa.schema([("part", pa.int32()), *((name, pa.binary()) for name in ("docs", "starts", "one", "two"))])
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,12 +159,16 @@ def _later_windows(docs: DataFrame, window: int) -> DataFrame:
             ids = batch["doc_id"].to_numpy()
             for words in text_slices(batch["text"]):
                 hashes = words.hashes()
-                prints = packed_rows(ids[words.first : words.last] % parts, parts, docs=ids[words.first : words.last], one=_fingerprints(words, hashes))
-                empty = pa.array([b""] * len(prints), pa.binary())
-                yield pa.RecordBatch.from_arrays([prints["part"], prints["docs"], empty, prints["one"], empty], schema=batch_schema)
+                if segment == 0:
+                    prints = packed_rows(ids[words.first : words.last] % parts, parts, docs=ids[words.first : words.last], one=_fingerprints(words, hashes))
+                    empty = pa.array([b""] * len(prints), pa.binary())
+                    yield pa.RecordBatch.from_arrays([prints["part"], prints["docs"], empty, prints["one"], empty], schema=batch_schema)
                 at, anchors, _ = _anchored(words, hashes, window)
+                if size.segment_bits:
+                    own = size.segments(anchors) == segment
+                    at, anchors = at[own], anchors[own]
                 for row, bits in enumerate(sketch.value):
-                    slots = _slots(anchors)[row]
+                    slots = size.slots(anchors)[row]
                     twice = (bits[slots >> 3] >> (slots & 7).astype(np.uint8) & 1).astype(bool)
                     at, anchors = at[twice], anchors[twice]
                 if not len(at):
@@ -138,6 +188,13 @@ def _later_windows(docs: DataFrame, window: int) -> DataFrame:
                 empty = pa.array([b""] * len(passed), pa.binary())
                 yield pa.RecordBatch.from_arrays([*passed.columns, empty, empty], schema=batch_schema)
 
+    schema = "part int, docs binary, starts binary, one binary, two binary"
+    return map_batches(docs.select("doc_id", "text").where("doc_id is not null"), candidates, schema)
+
+
+def _later_windows(docs: DataFrame, window: int, size: SketchSize) -> DataFrame:
+    """``doc_id`` and packed first words of the windows whose words start earlier elsewhere."""
+
     def later(group: pa.Table) -> pa.Table:
         placed = pc.greater(pc.binary_length(group["starts"]), 0)
         prints, group = group.filter(pc.invert(placed)), group.filter(placed)
@@ -154,9 +211,15 @@ def _later_windows(docs: DataFrame, window: int) -> DataFrame:
         edges = np.flatnonzero(np.concatenate([[True], doc[1:] != doc[:-1]])) if len(doc) else np.zeros(0, np.int64)
         return pa.table({"doc_id": doc[edges], "starts": binary_rows(start, np.concatenate([edges, [len(doc)]]))})
 
-    schema = "part int, docs binary, starts binary, one binary, two binary"
-    windows = map_batches(docs.select("doc_id", "text").where("doc_id is not null"), candidates, schema)
-    return map_groups(windows, ["part"], later, "doc_id bigint, starts binary")
+    parts, sketch = parts_for(docs), anchor_sketch(docs, window, size)
+    passes = []
+    for segment in range(1 << size.segment_bits):
+        if passes:  # workers hold one segment at a time
+            passes[-1] = written(passes[-1], "repeated-windows")
+            held.unpersist()
+        held = docs.sparkSession.sparkContext.broadcast(_segment_bits(sketch, size, segment))
+        passes.append(_candidates(docs, window, parts, size, segment, held))
+    return map_groups(reduce(DataFrame.union, passes), ["part"], later, "doc_id bigint, starts binary")
 
 
 def _fingerprints(words: TextSlice, hashes: np.ndarray) -> np.ndarray:
@@ -184,7 +247,7 @@ def _earliest(one: np.ndarray, two: np.ndarray, doc: np.ndarray, start: np.ndarr
     return order, order[np.flatnonzero(new)[np.cumsum(new) - 1]]
 
 
-def remove_repeats(docs: DataFrame, window: int = WINDOW, join_words: bool = False) -> DataFrame:
+def remove_repeats(docs: DataFrame, window: int = WINDOW, join_words: bool = False, sketch: SketchSize | None = None) -> DataFrame:
     """Each document without the words of windows that start earlier in the corpus.
 
     ``docs`` needs ``doc_id`` and ``text``. Earlier means a smaller ``doc_id``,
@@ -196,6 +259,8 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, join_words: bool = Fal
     window lose nothing, nor do rows without a ``doc_id``. Rows that repeat a
     ``doc_id`` and text count as one place, so none of them is earlier. Rows
     with one ``doc_id`` and different words end the job with a ValueError.
+    The size of the ``sketch`` follows the texts unless it is given; it changes
+    the cost, never the result.
     """
 
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -218,7 +283,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, join_words: bool = Fal
 
     rest = [column for column in docs.columns if column != "text"]
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.struct(*rest).alias("document"))
-    later = _later_windows(rows.select("doc_id", "text"), window)
+    later = _later_windows(rows.select("doc_id", "text"), window, sketch or SketchSize.for_texts(rows))
     later = later.groupBy(F.col("doc_id").alias("later_id")).agg(F.collect_list("starts").alias("starts"))
     joined = rows.join(later.hint("shuffle_hash"), F.col("doc_id") == F.col("later_id"), "left").drop("later_id")
     document = rows.schema["document"].dataType.simpleString()

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from riverbed.llm.substrings import remove_repeats
+from riverbed.llm.substrings import SketchSize, remove_repeats
 
 
 def brute_force(rows, window):
@@ -34,6 +34,23 @@ def test_matches_a_direct_count(documents):
         assert got == brute_force(rows, window)
 
 
+def test_the_sketch_changes_no_result(documents):
+    chance = random.Random(8)
+    passages = [" ".join(chance.choices("abcdefgh", k=30)) for _ in range(8)]
+    rows = list(enumerate(" ".join(chance.choices(passages, k=3)) for _ in range(40)))
+    want = brute_force(rows, 20)
+    assert any(removed for *_, removed in want.values())
+    for size in (SketchSize(3, 0, 3), SketchSize(4, 2, 3), SketchSize(20, 1)):  # eight counters let nearly all windows pass
+        got = {r["doc_id"]: (r["text"], r["n_words"], r["n_removed"]) for r in remove_repeats(documents(rows), sketch=size).collect()}
+        assert got == want
+
+
+def test_the_sketch_grows_with_the_texts(documents, monkeypatch):
+    monkeypatch.setattr("riverbed.llm.substrings.SEGMENT_BITS", 21)
+    assert SketchSize.for_texts(documents([(1, None), (2, "")])) == SketchSize(20)
+    assert SketchSize.for_texts(documents([(i, "x" * 4_000_000) for i in range(8)])) == SketchSize(21, 1)
+
+
 def test_odd_rows(documents):
     text = " ".join(f"w{i}" for i in range(30))
     rows = [(5, text), (5, text), (None, text), (7, None), (9, text + " tail"), (8, "  é\t\tx\x0b")]
