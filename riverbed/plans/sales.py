@@ -734,11 +734,7 @@ def export_customers(spark: SparkSession, customers: DataFrame, path: str) -> Da
     columns = customers.columns
     export_csv_ordered(customers, path, [F.col(c).asc_nulls_last() for c in CUSTOMER_EXPORT_ORDER])
     back = read_csv_text(spark, path, columns)
-    typed = [
-        F.col("cst_id").cast("bigint").asc_nulls_last(),
-        F.col("cst_create_date").cast("date").asc_nulls_last(),
-    ] + [F.col(c).asc_nulls_last() for c in CUSTOMER_EXPORT_ORDER[2:]]
-    numbered = number_exported_lines(back, typed)
+    numbered = number_exported_lines(back)
     return numbered.select(
         F.col("line_no").cast("bigint").alias("line_no"), *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in columns]
     )

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riverbed.operators.keys import sequence_key
+from riverbed.operators.keys import materialize_fixed
 
 
 def list_file_names(spark: SparkSession, folder: str) -> list[str]:
@@ -35,18 +35,24 @@ def read_csv_text(spark: SparkSession, path: str, columns: Sequence[str]) -> Dat
         .option("header", True)
         .option("encoding", "UTF-8")
         .csv(path)
-        .withColumn("_file", F.col("_metadata.file_name"))
+        .select("*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.file_block_start").alias("_split"))
     )
 
 
-def number_exported_lines(read_back: DataFrame, order: Sequence[Column], name: str = "line_no") -> DataFrame:
-    """Line numbers of read-back export rows in the concatenation of the files.
+def number_exported_lines(read_back: DataFrame, name: str = "line_no") -> DataFrame:
+    """Line numbers of the rows of :func:`read_csv_text` in the concatenation of the files, in name order.
 
-    Files are concatenated in name order and each file is sorted by
-    ``order`` (as written by :func:`export_csv_ordered`), so the position of
-    a row is its rank by (file name, ``order``).
+    A row's number is its place in its split of a file, after all rows of
+    earlier splits. Nothing is sorted, so the numbers show the order in which
+    the rows were written. One row for each split is sent to all tasks.
     """
-    return sequence_key(read_back, [F.col("_file").asc(), *order], name).drop("_file")
+    placed = materialize_fixed(read_back.withColumn("_row", F.monotonically_increasing_id()))
+    splits = placed.groupBy("_file", "_split").agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_rows"))
+    earlier = Window.orderBy("_file", "_split").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select("_file", "_split", "_first", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_earlier"))
+    numbered = placed.join(F.broadcast(offsets), ["_file", "_split"])
+    line = F.col("_earlier") + F.col("_row") - F.col("_first") + 1
+    return numbered.withColumn(name, line).drop("_file", "_split", "_row", "_first", "_earlier")
 
 
 # Yearly name files: headerless Latin-1 "name,sex,count" lines in yobYYYY.txt.

@@ -12,7 +12,15 @@ from riverbed.operators.incremental import pending_keys
 from riverbed.operators.quality import column_rules
 from riverbed.plans.taxi import preview
 from riverbed.sources.catalog import materialize
-from riverbed.sources.files import read_csv_inferred, read_csv_typed, read_headerless, rebalance, write_csv
+from riverbed.sources.files import (
+    number_exported_lines,
+    read_csv_inferred,
+    read_csv_text,
+    read_csv_typed,
+    read_headerless,
+    rebalance,
+    write_csv,
+)
 
 
 def _write(path, text, gz=False):
@@ -112,3 +120,17 @@ def test_conversion_status_honours_quotes_and_field_counts(spark):
     assert got == {"good.csv": ("processed", 2), "extra.csv": ("failed", 0), "short.csv": ("failed", 0), "empty.csv": ("processed", 0)}
     names = sorted(r["name"] for r in spark.read.parquet(os.path.join(base, "out")).collect())
     assert names == ["Ann", "Lee, Jr"]
+
+
+def test_exported_lines_are_numbered_by_their_place(spark, tmp_path):
+    files = {"part-1.csv": [9, 3, 7], "part-0.csv": [5, 1, *range(400, 0, -1)], "part-2.csv": [], "part-3.csv": [2]}
+    for name, values in files.items():
+        (tmp_path / name).write_text("\n".join(["id", *map(str, values)]) + "\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "200")  # several splits for one file
+    try:
+        numbered = number_exported_lines(read_csv_text(spark, str(tmp_path), ["id"])).orderBy("line_no").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    written = [value for name in sorted(files) for value in files[name]]
+    assert [(r["line_no"], int(r["id"])) for r in numbered] == list(enumerate(written, 1))
