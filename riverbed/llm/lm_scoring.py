@@ -11,7 +11,13 @@ each level up to its own. Probing level by level until one is missing gives the
 rounded count back. The filter grows with the number of pairs. It is cut into
 segments that a worker can hold, and sent out one segment at a time: each pass
 over the texts adds the terms of its own pairs, so no text is ever shuffled.
-Exact scores of single words come from the exact word counts in the same way.
+
+The logarithm of a token's probability is a sum of three terms: that of the word
+alone, that of ``1 - trust`` after v, and the gain from the pair, if the corpus
+has it. The first two need one exact word count each and are summed in passes
+over segments of the word counts. The gain needs the counts of both words. All
+workers hold those of the most frequent words; the few pairs with a rarer word
+are joined with its count.
 """
 
 from __future__ import annotations
@@ -25,7 +31,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riverbed.llm.parts import map_batches, map_groups, packed_rows, parts_for, summed_counts, unpacked, written
+from riverbed.llm.parts import binary_rows, map_batches, map_groups, packed_rows, parts_for, summed_counts, unpacked, written
 from riverbed.llm.words import TextSlice, mix, text_slices
 from riverbed.session import share_package
 from riverbed.sources.tables import read_table
@@ -41,9 +47,8 @@ _LOG_BINS = 8  # per doubling, to find the least count of frequent words
 _LEVELS = np.unique(np.concatenate([[1, 2, 3], *([2**k, 3 * 2 ** (k - 1)] for k in range(2, 40))]))
 _ROUNDED = np.concatenate([[0], _LEVELS[:3], (_LEVELS[3:-1] + _LEVELS[4:] - 1) / 2, _LEVELS[-1:]])  # count by levels passed
 _STEP = 0x9E3779B97F4A7C15
-_PARTIAL = (
-    "doc_id bigint, words bigint, copies bigint, n_tokens bigint, n_known bigint, base_score double, score double"
-)
+_SUMS = "doc_id bigint, words bigint, copies bigint, n_tokens bigint, n_known bigint, base_score double, score double"
+_PAIR = np.dtype([("before", "i8"), ("word", "i8"), ("before_count", "i8"), ("word_count", "i8"), ("pair_count", "f8")])
 
 
 def _tokens(words: TextSlice) -> np.ndarray:
@@ -171,8 +176,11 @@ class PairCounts:
         return _ROUNDED[reached]
 
 
-def count_pairs(texts: DataFrame, table: Broadcast, parts: int) -> tuple[DataFrame, np.ndarray]:
-    """The filter of all word pairs of ``text``, a row for each part of the hash space, and the trust in each class of contexts."""
+def count_pairs(texts: DataFrame, table: Broadcast, complete: bool, parts: int) -> tuple[DataFrame, np.ndarray]:
+    """The filter of all word pairs of ``text``, a row for each part of the hash space, and the trust in each class of contexts.
+
+    ``complete`` tells whether ``table`` has all words of ``text``.
+    """
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -189,6 +197,7 @@ def count_pairs(texts: DataFrame, table: Broadcast, parts: int) -> tuple[DataFra
         pairs, counts = _summed(unpacked(group, "words", np.uint64), unpacked(group, "counts", np.int32).astype(np.int64))
         classes = (pairs & np.uint64(_CLASSES - 1)).astype(np.int64)
         seen, again = np.bincount(classes, counts, _CLASSES), np.bincount(classes, counts - 1, _CLASSES)
+        seen[0] = again[0] = 0  # contexts outside the table are told apart by their own counts
         cells = _filter(pairs & ~np.uint64(_CLASSES - 1) | np.uint64(1), counts)
         return pa.table({
             "part": group["part"][:1], "cells": [cells.tobytes()],
@@ -198,12 +207,46 @@ def count_pairs(texts: DataFrame, table: Broadcast, parts: int) -> tuple[DataFra
     pairs = map_batches(texts, counted, "part int, words binary, counts binary")
     pairs = written(map_groups(pairs, ["part"], merged, "part int, cells binary, seen binary, again binary"), "pair-filter")
 
+    repeats = _repeats(pairs)
+    if not complete:
+        repeats += _repeats(_rare_contexts(texts, table, parts))
+    seen, again = repeats
+    trust = np.clip(again / np.maximum(seen, 1), 0.001, 0.999)
+    trust[0] = 0  # no pair follows a word that the corpus does not have
+    return pairs.select("part", "cells"), trust
+
+
+def _repeats(rows: DataFrame) -> np.ndarray:
+    """For each class of contexts, the tokens after them, and how many of these repeat a pair."""
+
     def tallied(batch: pa.RecordBatch, tally: np.ndarray) -> None:
         for at, name in enumerate(("seen", "again")):
             tally[at * _CLASSES : (at + 1) * _CLASSES] += unpacked(batch, name, np.int64).reshape(-1, _CLASSES).sum(axis=0)
 
-    seen, again = summed_counts(pairs.select("seen", "again"), tallied, 2 * _CLASSES).reshape(2, _CLASSES)
-    return pairs.select("part", "cells"), np.clip(again / np.maximum(seen, 1), 0.001, 0.999)
+    return summed_counts(rows.select("seen", "again"), tallied, 2 * _CLASSES).reshape(2, _CLASSES)
+
+
+def _rare_contexts(texts: DataFrame, table: Broadcast, parts: int) -> DataFrame:
+    """``seen`` and ``again`` for contexts that are not in the table. Each one's pairs meet in one part, so they give its count."""
+
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for words in text_slices(batch["text"]):
+                tokens = _tokens(words)
+                rare = np.roll(_looked_up(table.value, tokens), 1) == 0
+                before = np.roll(tokens, 1)[rare]
+                yield packed_rows(_part(before, parts), parts, words=before, pairs=_pairs(tokens)[rare])
+
+    def merged(group: pa.Table) -> pa.Table:
+        _, which, counts = np.unique(unpacked(group, "words", np.uint64), return_inverse=True, return_counts=True)
+        classes = _classes(counts)[which]
+        _, firsts = np.unique(unpacked(group, "pairs", np.uint64), return_index=True)
+        seen = np.bincount(classes, minlength=_CLASSES)
+        again = seen - np.bincount(classes[firsts], minlength=_CLASSES)
+        return pa.table({"seen": [seen.tobytes()], "again": [again.tobytes()]})
+
+    pairs = map_batches(texts, found, "part int, words binary, pairs binary")
+    return map_groups(pairs, ["part"], merged, "seen binary, again binary")
 
 
 def _classes(counts: np.ndarray) -> np.ndarray:
@@ -230,7 +273,10 @@ def _segment(rows: DataFrame, first: int, last: int) -> Iterator:
 
 
 def _partial_scores(docs: DataFrame, terms: Callable[[np.ndarray], dict[str, np.ndarray]], first: bool) -> DataFrame:
-    """One pass: for each text, the sums over its tokens of the terms that the pass can tell."""
+    """One pass: for each text, the sums over its tokens of the terms that the pass can tell, and the pairs that it leaves open.
+
+    ``terms`` may give ``open``, the places of such tokens, and ``pairs``, what is known of them.
+    """
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -238,7 +284,9 @@ def _partial_scores(docs: DataFrame, terms: Callable[[np.ndarray], dict[str, np.
                 tokens, lengths = _tokens(words), np.diff(words.bounds) + 1
                 start = np.cumsum(lengths) - lengths
                 place = np.arange(len(tokens)) - np.repeat(start, lengths)
-                sums = {name: np.add.reduceat(values, start) for name, values in terms(tokens).items()}
+                found = terms(tokens)
+                left, pairs = found.pop("open", np.zeros(0, np.int64)), found.pop("pairs", np.zeros(0, _PAIR))
+                sums = {name: np.add.reduceat(values, start) for name, values in found.items()}
                 nothing = np.zeros(words.rows)
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": batch["doc_id"].slice(words.first, words.rows),
@@ -246,9 +294,48 @@ def _partial_scores(docs: DataFrame, terms: Callable[[np.ndarray], dict[str, np.
                     "copies": np.full(words.rows, int(first)), "n_tokens": lengths * first,
                     "n_known": sums.get("n_known", nothing).astype(np.int64),
                     "base_score": sums.get("base_score", nothing), "score": sums.get("score", nothing),
+                    "pairs": binary_rows(pairs, np.searchsorted(left, [*start, len(tokens)])),
                 })
 
-    return written(map_batches(docs, scored, _PARTIAL), "partial-scores")
+    return written(map_batches(docs, scored, f"{_SUMS}, pairs binary"), "partial-scores")
+
+
+def _rare_pair_gains(passes: DataFrame, counts: DataFrame, least: int, gain: Callable[..., np.ndarray]) -> DataFrame:
+    """The terms of the pairs that the passes left open, now with the counts of their rare words."""
+
+    def opened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pairs = unpacked(batch, "pairs", _PAIR)
+            sizes = [len(packed) // _PAIR.itemsize for packed in batch["pairs"].to_pylist()]
+            rows = pa.array(np.repeat(np.arange(len(batch)), sizes))
+            yield pa.RecordBatch.from_pydict({
+                **{name: batch[name].take(rows) for name in ("doc_id", "words")},
+                **{name: np.ascontiguousarray(pairs[name]) for name in _PAIR.names},
+            })
+
+    def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words, found = unpacked(batch, "words", np.int64), unpacked(batch, "counts", np.int64)
+            yield pa.RecordBatch.from_pydict({"key": words[found < least], "n": found[found < least]})
+
+    def gained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            nothing = np.zeros(len(batch), np.int64)
+            yield pa.RecordBatch.from_pydict({
+                "doc_id": batch["doc_id"], "words": batch["words"], "copies": nothing, "n_tokens": nothing, "n_known": nothing,
+                "base_score": nothing.astype(float),
+                "score": gain(*(batch[name].to_numpy() for name in ("pair_count", "before_count", "word_count"))),
+            })
+
+    pairs = map_batches(
+        passes.where(F.length("pairs") > 0).select("doc_id", "words", "pairs"), opened,
+        "doc_id bigint, words bigint, before bigint, word bigint, before_count bigint, word_count bigint, pair_count double",
+    )
+    known = map_batches(counts.select("words", "counts"), rare, "key bigint, n bigint")
+    for name in ("before", "word"):
+        pairs = pairs.join(known.withColumnRenamed("key", name), name, "left")
+        pairs = pairs.withColumn(f"{name}_count", F.coalesce("n", f"{name}_count")).drop("n")
+    return map_batches(pairs, gained, _SUMS)
 
 
 def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -262,8 +349,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     (the model). Repeated rows are scored each; without training texts, both
     scores are those of unknown words.
 
-    The model knows the counts of the ``FREQUENT_WORDS`` most frequent words.
-    Another word counts as met if its pair was, and then as often as the pair.
+    The model uses the exact counts of all words, however many there are.
     """
     share_package(docs.sparkSession)
     context = docs.sparkSession.sparkContext
@@ -272,22 +358,32 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     counts = count_words(texts, parts)
     frequent = frequent_words(counts)
     train_tokens, unknown = frequent.tokens, -np.log10(frequent.tokens + frequent.distinct + 1)
+    least, complete = frequent.least, frequent.least == 1
     table = context.broadcast(frequent)
     del frequent  # the workers' copy is all that is needed
-    pairs, trust = count_pairs(texts, table, parts)
+    pairs, trust = count_pairs(texts, table, complete, parts)
     passes = []
 
-    word_segments = _segments(counts, "words", 8 * FREQUENT_WORDS, parts)
-    for first, last in word_segments:
-        exact = table if len(word_segments) == 1 else context.broadcast(_exact_counts(_segment(counts, first, last)))
+    for first, last in [(0, parts - 1)] if complete else _segments(counts, "words", 8 * FREQUENT_WORDS, parts):
+        exact = table if complete else context.broadcast(_exact_counts(_segment(counts, first, last)))
 
         def alone(tokens: np.ndarray) -> dict[str, np.ndarray]:
             part = _part(tokens, parts)
             mine = (part >= first) & (part <= last)
             found = _looked_up(exact.value, tokens)
-            return {"n_known": mine & (found > 0), "base_score": np.where(mine, np.log10(found + 1) + unknown, 0)}
+            base = np.where(mine, np.log10(found + 1) + unknown, 0)
+            # Every token is also the context of one: the end that of the first word.
+            return {"n_known": mine & (found > 0), "base_score": base, "score": base + mine * np.log10(1 - trust)[_classes(found)]}
 
         passes.append(_partial_scores(rows, alone, first=not passes))
+        if not complete:
+            exact.unpersist()
+
+    def gain(pair: np.ndarray, before: np.ndarray, word: np.ndarray) -> np.ndarray:
+        """What a pair adds to the logarithm, from the counts of the pair and its words; nothing if one of them is 0."""
+        share = trust[_classes(before)]
+        ratio = share / (1 - share) * np.minimum(pair, before) / np.maximum(before, 1)
+        return np.where(word > 0, np.log10(1 + ratio / ((word + 1) * 10**unknown)), 0)
 
     for first, last in _segments(pairs, "cells", SEGMENT_BYTES, parts):
         cells = {row["part"]: np.frombuffer(row["cells"], np.uint64) for row in _segment(pairs, first, last)}
@@ -299,18 +395,27 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
             pairs, word = _pairs(tokens), _looked_up(table.value, tokens)
             at = segment.value.held(pairs)
             found = segment.value.counts(pairs[at])
-            before, word = np.roll(word, 1)[at], word[at]  # the last token is an end, which the first follows
-            share = trust[_classes(before)]
-            before, word = np.where(before > 0, before, found), np.where(word > 0, word, found)
-            share = np.where(before > 0, share, 0)
+            before = np.roll(word, 1)  # the last token is an end, which the first follows
             score = np.zeros(len(tokens))
-            score[at] = np.log10(share * np.minimum(found, before) / np.maximum(before, 1) + (1 - share) * (word + 1) * 10**unknown)
-            return {"score": score}
+            score[at] = gain(found, before[at], word[at])
+            if complete:
+                return {"score": score}
+            left = (found > 0) & ((before[at] == 0) | (word[at] == 0))
+            at, found = at[left], found[left]
+            rare = np.zeros(len(at), _PAIR)
+            rare["pair_count"], rare["before_count"], rare["word_count"] = found, before[at], word[at]
+            # Where the count is known, the pair's own key stands for the word: it matches none and is as rare as the pair.
+            rare["before"] = np.where(before[at] > 0, pairs[at], np.roll(tokens, 1)[at]).view(np.int64)
+            rare["word"] = np.where(word[at] > 0, pairs[at], tokens[at]).view(np.int64)
+            return {"score": score, "open": at, "pairs": rare}
 
         passes.append(_partial_scores(rows, paired, first=False))
         segment.unpersist()
 
-    sums = reduce(DataFrame.union, passes).groupBy("doc_id", "words").agg(*(F.sum(name).alias(name) for name in passes[0].columns[2:]))
+    sums = reduce(DataFrame.union, passes)
+    if not complete:
+        sums = sums.drop("pairs").union(_rare_pair_gains(sums, counts, least, gain))
+    sums = sums.groupBy("doc_id", "words").agg(*(F.sum(name).alias(name) for name in passes[0].columns[2:-1]))
     each = lambda name: F.col(name) / F.col("copies")
     return sums.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(
         "doc_id", each("n_tokens").cast("long").alias("n_tokens"), each("n_known").cast("long").alias("n_known"),

@@ -34,7 +34,7 @@ def test_scores(documents, monkeypatch, frequent):
         assert rows[i]["n_known"] == sum(counts[t] > 0 for t in tokens)
         assert rows[i]["base_score"] == pytest.approx(sum(math.log10((counts[t] + 1) / (n + v + 1)) for t in tokens))
     gain = sum(rows[i]["score"] - rows[i]["base_score"] for i in range(60))
-    assert gain > (200 if frequent > 100 else 0)
+    assert gain > 200
 
 
 @pytest.mark.parametrize("frequent", [4_000_000, 8])
@@ -49,8 +49,7 @@ def test_pairs_count_however_rare(documents, monkeypatch, frequent):
         tokens = [*text.split(), None]
         words.update(tokens)
         pairs.update(zip([None, *tokens], tokens))
-    table = words if frequent > 10 else Counter({word: n for word, n in words.items() if n > 1})
-    kind = lambda word: 1 + int(math.log2(table[word])) if table[word] else 0
+    kind = lambda word: 1 + int(math.log2(words[word])) if words[word] else 0
     for k in {kind(word) for word in words}:
         of_kind = [n for (before, _), n in pairs.items() if kind(before) == k]
         trust[k] = min(max(sum(n - 1 for n in of_kind) / sum(of_kind), 0.001), 0.999)
@@ -59,13 +58,23 @@ def test_pairs_count_however_rare(documents, monkeypatch, frequent):
         want, tokens = 0, [*text.split(), None]
         for before, word in zip([None, *tokens], tokens):
             pair = pairs[before, word]
-            context = table[before] or pair
-            share = trust[kind(before)] if context else 0
-            alone = ((table[word] or pair) + 1) / (words.total() + len(words) + 1)
-            want += math.log10(share * pair / max(context, 1) + (1 - share) * alone)
+            share = trust[kind(before)] if words[before] else 0
+            alone = (words[word] + 1) / (words.total() + len(words) + 1)
+            want += math.log10(share * pair / max(words[before], 1) + (1 - share) * alone)
         assert rows[i]["score"] == pytest.approx(want)
 
 
+def test_scores_do_not_depend_on_the_size_of_the_word_table(documents, monkeypatch):
+    chance = random.Random(3)
+    texts = [" ".join(f"w{int(chance.paretovariate(0.7))}" for _ in range(chance.randint(0, 60))) for _ in range(300)]
+    docs, training = documents(texts), documents(texts[:250])
+    scores = []
+    for frequent in (4_000_000, 300, 20):
+        monkeypatch.setattr(lm_scoring, "FREQUENT_WORDS", frequent)
+        scores.append({r["doc_id"]: r["score"] for r in lm_scoring.score_texts(docs, training).collect()})
+    assert scores[1] == pytest.approx(scores[0]) and scores[2] == pytest.approx(scores[0])
+
+
 def test_rounded_counts_stay_near_the_exact_ones():
     chance = np.random.default_rng(6)
     pairs = np.unique(chance.integers(0, 2**64, 60_000, dtype=np.uint64) & ~np.uint64(15) | np.uint64(1))
