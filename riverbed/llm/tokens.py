@@ -3,8 +3,10 @@
 The byte-pair tokenizers used here never join characters across the border
 between a word and the white space after it. A text can therefore be encoded
 piece by piece (white space and the word that follows it), and every worker
-keeps the ids of pieces it has met, most of which are frequent words. Texts
-with white space outside ASCII or the name of a special token are encoded whole.
+keeps the ids of pieces it has met, most of which are frequent words. Arrow
+splits many texts at a time and numbers their distinct words, so only these are
+looked up one by one. Texts with white space outside ASCII or the name of a
+special token are encoded whole.
 """
 
 from __future__ import annotations
@@ -15,16 +17,19 @@ import re
 from array import array
 from collections.abc import Callable, Iterable
 from functools import lru_cache
+from itertools import pairwise
 from string import punctuation
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 CACHED_PIECES = 600_000
 
 _PIECES = re.compile(r"\s*\S+|\s+", re.ASCII)
 _WIDE_SPACE = re.compile("[\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 _SPACE_AFTER_SPACE = tuple(space + " " for space in " \n\t\r\v\f")
-_TEXTS_AT_ONCE = 256
+_TEXTS_AT_ONCE = 1024
 _SEPARATORS = "\x1c\x1d\x1e\x1f"  # white space to Python, not to the tokenizers
 _WORDS_AT_ONCE = 128
 
@@ -121,36 +126,52 @@ class TextEncoder:
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         pieces: list[str] = []  # as they stand in the texts
-        spaced: list[str] = []  # words that follow one space
-        ends: list[tuple[int, int] | None] = []
+        spaced: list[str | None] = []  # the rest of each text, whose words all follow one space
+        ends: list[int | None] = []
         for text in texts:
             if self._lowers:  # a capital sigma's small form depends on its place, so the tokenizer chooses it
                 text = text.replace("\u0130", "i\u0307") if "\u03a3" in text else text.lower()
-            if any(map(text.__contains__, self._names)):
+            rest = None
+            if any(map(text.__contains__, self._names)) or (
+                any(map(text.__contains__, _SEPARATORS)) if text.isascii() else _WIDE_SPACE.search(text)
+            ):
                 ends.append(None)
-                continue
-            if any(map(text.__contains__, _SEPARATORS)) if text.isascii() else _WIDE_SPACE.search(text):
-                ends.append(None)
-                continue
-            if self._drops_space:
-                spaced += text.split()
-            elif any(map(text.__contains__, _SPACE_AFTER_SPACE)):
-                pieces += _PIECES.findall(text)
             else:
-                first, *words = text.split(" ")
-                pieces.append(first)
-                spaced += words
-            ends.append((len(pieces), len(spaced)))
-        piece_ids, spaced_ids = self._pieces.look_up(pieces), self._spaced.look_up(spaced)
-        out, piece, word = [], 0, 0
-        for text, end in zip(texts, ends):
+                if self._drops_space:
+                    rest = text
+                elif any(map(text.__contains__, _SPACE_AFTER_SPACE)):
+                    pieces += _PIECES.findall(text)
+                else:
+                    first, space, after = text.partition(" ")
+                    pieces.append(first)
+                    rest = after if space else None
+                ends.append(len(pieces))
+            spaced.append(rest)
+        piece_ids = self._pieces.look_up(pieces)
+        out, piece = [], 0
+        for text, end, rest_ids in zip(texts, ends, self._spaced_words(spaced)):
             if end is None:
                 out += self._whole([text])
                 continue
-            out.append(b"".join(piece_ids[piece : end[0]] + spaced_ids[word : end[1]]))
-            piece, word = end
+            out.append(b"".join([*piece_ids[piece:end], rest_ids]))
+            piece = end
         return out
 
+    def _spaced_words(self, texts: list[str | None]) -> list[bytes]:
+        """The ids of each text's words, all taken as after a space; none for null."""
+        column = pa.array(texts, pa.large_string())
+        words = pc.ascii_split_whitespace(column) if self._drops_space else pc.split_pattern(column, " ")
+        numbered = words.values.dictionary_encode()
+        distinct = numbered.dictionary.to_numpy(zero_copy_only=False).tolist()  # much faster than to_pylist
+        found, which = self._spaced.look_up(distinct), numbered.indices.to_numpy()
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        starts, lengths = (np.cumsum(sizes) - sizes)[which], sizes[which]
+        ends = np.concatenate([[0], np.cumsum(lengths)])
+        places = np.repeat(starts - ends[:-1], lengths) + np.arange(ends[-1])
+        ids = np.frombuffer(b"".join(found), np.uint32)[places].tobytes()
+        bounds = 4 * ends[words.offsets.to_numpy()]
+        return [ids[start:end] for start, end in pairwise(bounds.tolist())]
+
 
 @lru_cache(maxsize=2)
 def text_encoder(definition: str) -> TextEncoder:

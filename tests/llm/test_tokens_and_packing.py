@@ -8,7 +8,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from riverbed.llm import packing, token_files
-from riverbed.llm.tokens import text_encoder, tokenizer_definition
+from riverbed.llm.tokens import TextEncoder, text_encoder, tokenizer_definition
 
 TEXTS = [
     "", " ", None, "a", "Ab cd, ef's  x", "a   b\n\n c\t d \n", " lead", "trail  ", "nb  sp   em", "é ́x",
@@ -27,6 +27,16 @@ def test_pieces_give_the_ids_of_whole_texts(name):
     assert text_encoder(definition).encode(texts) == want
 
 
+@pytest.mark.parametrize("name", [packing.TOKENIZER, token_files.TOKENIZER])
+def test_repeated_words_are_looked_up_once(name, monkeypatch):
+    encoder, asked = TextEncoder(tokenizer_definition(name)), []
+    look_up = encoder._spaced.look_up
+    monkeypatch.setattr(encoder._spaced, "look_up", lambda words: asked.extend(words) or look_up(words))
+    first, *others = encoder.encode(["the cat saw the other cat and the dog"] * 300)
+    assert first and set(others) == {first}
+    assert len(asked) == len(set(asked)) <= 8
+
+
 def test_packing_places_every_token_once(documents):
     chance = random.Random(2)
     texts = TEXTS + [" ".join(chance.choices(["one", "two", "three"], k=chance.choice([3, 30, 200]))) for _ in range(300)]
