@@ -5,7 +5,6 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
 from riverbed.compare import diff_rows
 from riverbed.plans import taxi_lake
 from riverbed.plans.taxi import LOAD_MONTH, fact_trips_from, incremental_append, monthly_zone_revenue, read_loaded
@@ -19,7 +18,7 @@ PERIOD = "year * 100 + month"
 
 @pytest.fixture(scope="module")
 def landed(spark):
-    return [read_table(spark, os.path.join(data_dir(), "sf0.001"), name) for name in ("yellow_trips", "green_trips", "taxi_zones")]
+    return [read_table(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), name) for name in ("yellow_trips", "green_trips", "taxi_zones")]
 
 
 def _lake(spark):
