@@ -120,11 +120,9 @@ def write_token_files(docs: DataFrame, folder: str, definition: str, end_id: int
     def tokenized(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = text_encoder(definition)
         for batch in batches:
-            for at in range(0, len(batch), 512):
-                some = batch.slice(at, 512)
-                ids = encoder.encode(some["text"].to_pylist())
-                packed = [np.append(np.frombuffer(x, "<u4"), end_id).astype("<u2").tobytes() for x in ids]
-                yield pa.RecordBatch.from_arrays([some["doc_id"], pa.array(packed, pa.binary())], names=["doc_id", "ids"])
+            ids = encoder.encode(batch["text"].to_pylist())
+            packed = [np.append(np.frombuffer(x, "<u4"), end_id).astype("<u2").tobytes() for x in ids]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(packed, pa.binary())], names=["doc_id", "ids"])
 
     def count(batch: pa.RecordBatch, counts: np.ndarray) -> None:
         counts += np.bincount(unpacked(batch, "ids", np.dtype("<u2")), minlength=len(counts))

@@ -24,12 +24,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CACHED_PIECES = 600_000
+CACHED_PIECES = 1_000_000
 
 _PIECES = re.compile(r"\s*\S+|\s+", re.ASCII)
 _WIDE_SPACE = re.compile("[\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 _SPACE_AFTER_SPACE = tuple(space + " " for space in " \n\t\r\v\f")
-_TEXTS_AT_ONCE = 1024
+_CHARACTERS_AT_ONCE = 1 << 24
 _SEPARATORS = "\x1c\x1d\x1e\x1f"  # white space to Python, not to the tokenizers
 _WORDS_AT_ONCE = 128
 
@@ -39,34 +39,50 @@ class _Pieces:
 
     def __init__(self, encode: Callable[[list[str]], Iterable[tuple[str, bytes]]], marks: Callable[[str], bytes]) -> None:
         self._encode, self._marks = encode, marks
-        self._ids: dict[str, bytes] = {}
-        self._older: dict[str, bytes] = {}
+        self._known, self._ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
+        self._met, self._now = np.zeros(0, np.int64), 0  # when each piece was last met
 
-    def look_up(self, pieces: list[str]) -> list[bytes]:
+    def look_up(self, pieces: pa.Array) -> pa.Array:
         """The ids of every piece, in order."""
-        found = list(map(self._ids.get, pieces))
-        new = [at for at, ids in enumerate(found) if ids is None]
-        if new:
-            self._learn({pieces[at] for at in new})
-            for at in new:
-                found[at] = self._ids[pieces[at]]
-        return found
-
-    def _learn(self, new: set[str]) -> None:
-        if len(self._ids) > CACHED_PIECES // 2:
-            self._older, self._ids = self._ids, {}
-        ids, older = self._ids, self._older
-        known = [piece for piece in new if piece in older]
-        ids.update(zip(known, map(older.__getitem__, known)))
         # Marks after a letter are tokens of their own, so the bare word's ids come first, then theirs.
-        marked = {}
-        for piece in new.difference(known):
-            word = piece.rstrip(punctuation)
-            if len(word) < len(piece) and word[-1:].isalpha():
-                marked[piece] = word
-        ids.update(self._encode(list(new.union(marked.values()).difference(marked).difference(ids))))
-        for piece, word in marked.items():
-            ids[piece] = ids[word] + self._marks(piece[len(word) :])
+        words = pc.utf8_rtrim(pieces, characters=punctuation)
+        words = pc.if_else(pc.utf8_is_alpha(pc.utf8_slice_codeunits(words, -1)), words, pieces)
+        places = self._places(words)
+        ids = self._ids.take(places)
+        self._forget()
+        sizes = pc.subtract(pc.binary_length(pieces), pc.binary_length(words)).to_numpy()
+        marked = np.flatnonzero(sizes)
+        if not len(marked):
+            return ids
+        ends = [self._marks(piece[-size:]) for piece, size in zip(_strings(pieces.take(marked)), sizes[marked].tolist())]
+        mask = pa.array(sizes > 0)
+        whole = pc.binary_join_element_wise(ids.filter(mask), pa.array(ends, pa.large_binary()), pa.scalar(b"", pa.large_binary()))
+        return pc.replace_with_mask(ids, mask, whole)
+
+    def _places(self, words: pa.Array) -> np.ndarray:
+        """Where each word stands among the known ones, after learning those that are new."""
+        found = pc.index_in(words, value_set=self._known)
+        missing = found.is_null()
+        new = words.filter(missing).dictionary_encode()
+        places = found.fill_null(0).to_numpy().copy()
+        if len(new):
+            ids = dict(self._encode(distinct := _strings(new.dictionary)))
+            places[missing.to_numpy(zero_copy_only=False)] = new.indices.to_numpy() + len(self._known)
+            self._known = pa.concat_arrays([self._known, new.dictionary])
+            self._ids = pa.concat_arrays([self._ids, pa.array(map(ids.__getitem__, distinct), pa.large_binary())])
+            self._met = np.concatenate([self._met, np.zeros(len(distinct), np.int64)])
+        self._now += 1
+        self._met[places] = self._now
+        return places
+
+    def _forget(self) -> None:
+        if len(self._known) > CACHED_PIECES:
+            kept = np.argsort(self._met, kind="stable")[-CACHED_PIECES // 2 :]
+            self._known, self._ids, self._met = self._known.take(kept), self._ids.take(kept), self._met[kept]
+
+
+def _strings(column: pa.Array) -> list[str]:
+    return column.to_numpy(zero_copy_only=False).tolist()  # much faster than to_pylist
 
 
 class TextEncoder:
@@ -120,9 +136,14 @@ class TextEncoder:
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text; none for an empty or null text."""
         out: list[bytes] = []
-        for at in range(0, len(texts), _TEXTS_AT_ONCE):
-            out += self._encode([text or "" for text in texts[at : at + _TEXTS_AT_ONCE]])
-        return out
+        waiting, size = [], 0
+        for text in texts:
+            waiting.append(text or "")
+            size += len(waiting[-1])
+            if size >= _CHARACTERS_AT_ONCE:
+                out += self._encode(waiting)
+                waiting, size = [], 0
+        return out + self._encode(waiting) if waiting else out
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         pieces: list[str] = []  # as they stand in the texts
@@ -147,13 +168,13 @@ class TextEncoder:
                     rest = after if space else None
                 ends.append(len(pieces))
             spaced.append(rest)
-        piece_ids = self._pieces.look_up(pieces)
+        data, bounds = self._joined(self._pieces, pa.array(pieces, pa.large_string()))
         out, piece = [], 0
         for text, end, rest_ids in zip(texts, ends, self._spaced_words(spaced)):
             if end is None:
                 out += self._whole([text])
                 continue
-            out.append(b"".join([*piece_ids[piece:end], rest_ids]))
+            out.append(data[bounds[piece] : bounds[end]] + rest_ids)
             piece = end
         return out
 
@@ -161,16 +182,16 @@ class TextEncoder:
         """The ids of each text's words, all taken as after a space; none for null."""
         column = pa.array(texts, pa.large_string())
         words = pc.ascii_split_whitespace(column) if self._drops_space else pc.split_pattern(column, " ")
-        numbered = words.values.dictionary_encode()
-        distinct = numbered.dictionary.to_numpy(zero_copy_only=False).tolist()  # much faster than to_pylist
-        found, which = self._spaced.look_up(distinct), numbered.indices.to_numpy()
-        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
-        starts, lengths = (np.cumsum(sizes) - sizes)[which], sizes[which]
-        ends = np.concatenate([[0], np.cumsum(lengths)])
-        places = np.repeat(starts - ends[:-1], lengths) + np.arange(ends[-1])
-        ids = np.frombuffer(b"".join(found), np.uint32)[places].tobytes()
-        bounds = 4 * ends[words.offsets.to_numpy()]
-        return [ids[start:end] for start, end in pairwise(bounds.tolist())]
+        data, bounds = self._joined(self._spaced, words.values)
+        return [data[start:end] for start, end in pairwise(bounds[words.offsets.to_numpy()].tolist())]
+
+    @staticmethod
+    def _joined(table: _Pieces, pieces: pa.Array) -> tuple[bytes, np.ndarray]:
+        """The ids of all pieces end to end, and the bounds of each piece's bytes in them."""
+        numbered = pieces.dictionary_encode()
+        ids = table.look_up(numbered.dictionary).take(numbered.indices)
+        _, bounds, data = ids.buffers()
+        return memoryview(data or b"").tobytes(), np.frombuffer(bounds, np.int64, len(ids) + 1)
 
 
 @lru_cache(maxsize=2)

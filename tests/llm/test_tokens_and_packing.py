@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from riverbed.llm import packing, token_files
+from riverbed.llm import packing, token_files, tokens
 from riverbed.llm.tokens import TextEncoder, text_encoder, tokenizer_definition
 
 TEXTS = [
@@ -37,6 +37,24 @@ def test_repeated_words_are_looked_up_once(name, monkeypatch):
     assert len(asked) == len(set(asked)) <= 8
 
 
+@pytest.mark.parametrize("name", [packing.TOKENIZER, token_files.TOKENIZER])
+def test_a_word_is_kept_once_whatever_marks_follow(name, monkeypatch):
+    monkeypatch.setattr(tokens, "CACHED_PIECES", 100)
+    encoder, asked = TextEncoder(tokenizer_definition(name)), []
+    whole = encoder._whole
+    monkeypatch.setattr(encoder, "_whole", lambda texts: asked.extend(texts) or whole(texts))
+    words = [a + b + "ik" for a in "bdfgklmn" for b in "aeiou"]
+    first = encoder.encode(["so " + " ".join(words)])
+    asked.clear()
+    for mark in ",.;!?":
+        encoder.encode(["so " + " ".join(word + mark for word in words)])
+    assert encoder.encode(["so " + " ".join(words)]) == first
+    assert sorted(asked) == sorted(",.;!?")  # the marks alone
+    many = " ".join(a + b for a in words for b in words[:9])  # more than are kept
+    assert encoder.encode(["so " + many]) == whole(["so " + many])
+    assert encoder.encode(["so " + " ".join(words)]) == first
+
+
 def test_packing_places_every_token_once(documents):
     chance = random.Random(2)
     texts = TEXTS + [" ".join(chance.choices(["one", "two", "three"], k=chance.choice([3, 30, 200]))) for _ in range(300)]
