@@ -116,12 +116,15 @@ class TextEncoder:
         return zip(pieces, self._whole(pieces))
 
     def _after_space(self, words: list[str]) -> Iterable[tuple[str, bytes]]:
-        """Each word with its ids after a space. Words of letters alone are encoded many at a time.
+        """Each word with its ids after a space. Most words are encoded many at a time.
 
-        Their first or last token shows where each of them begins or ends.
+        Their first or last token shows where each of them begins or ends. Where
+        words end with a token of their own kind, only those of letters alone
+        are sure to have one such token.
         """
-        letters = [word for word in words if word.isalpha()]
-        others = [word for word in words if not word.isalpha()]
+        single = str.isalpha if self._drops_space else lambda word: word[-1:].strip()
+        letters = [word for word in words if single(word)]
+        others = [word for word in words if not single(word)]
         yield from zip(others, self._whole([" " + word for word in others]))
         groups = [letters[at : at + _WORDS_AT_ONCE] for at in range(0, len(letters), _WORDS_AT_ONCE)]
         for group, packed in zip(groups, self._whole([" " + " ".join(group) for group in groups])):

@@ -55,6 +55,15 @@ def test_a_word_is_kept_once_whatever_marks_follow(name, monkeypatch):
     assert encoder.encode(["so " + " ".join(words)]) == first
 
 
+def test_words_around_a_line_end_are_encoded_many_at_a_time(monkeypatch):
+    encoder, asked = TextEncoder(tokenizer_definition(packing.TOKENIZER)), []
+    whole = encoder._whole
+    text = "so " + " ".join(f"{a}{b}ik.\n{b}{a}o" for a in "bdfgklmn" for b in "aeiou")
+    monkeypatch.setattr(encoder, "_whole", lambda texts: asked.extend(texts) or whole(texts))
+    assert encoder.encode([text]) == whole([text])
+    assert len(asked) <= 3
+
+
 def test_packing_places_every_token_once(documents):
     chance = random.Random(2)
     texts = TEXTS + [" ".join(chance.choices(["one", "two", "three"], k=chance.choice([3, 30, 200]))) for _ in range(300)]
