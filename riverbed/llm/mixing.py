@@ -17,6 +17,7 @@ from __future__ import annotations
 import heapq
 import math
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,6 +61,12 @@ def smoothed_weights(sizes: dict[str, int], smoothing: float = SMOOTHING) -> dic
     return {name: max(size, 1) ** smoothing for name, size in sizes.items()}
 
 
+def _small_table(spark: SparkSession, **columns: list) -> DataFrame:
+    """Names in the first column, numbers in the others; made from Arrow, so that executors start no Python for it."""
+    types = [pa.string()] + [pa.int64()] * (len(columns) - 1)
+    return spark.createDataFrame(pa.table([pa.array(c, t) for c, t in zip(columns.values(), types)], names=list(columns)))
+
+
 def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, block_chars: int = BLOCK_CHARS) -> DataFrame:
     """Each document's place in the mixture, with the input row as ``document``.
 
@@ -84,10 +91,10 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, block_
         weights = smoothed_weights(sizes)
     shares = whole_shares(weights, max(PERIOD, 10 * len(sizes))) if sizes else {}
     period = sum(shares.values())
-    counts = [(name, -(-sizes[name] // block_chars), share) for name, share in shares.items()]
-    counts = spark.createDataFrame(counts, "of string, blocks bigint, share bigint")
-    slots = [(name, j, slot) for slot, (name, j) in enumerate(fair_schedule(shares))] if shares else []
-    slots = spark.createDataFrame(slots, "slot_of string, turn bigint, at bigint")
+    blocks = [-(-sizes[name] // block_chars) for name in shares]
+    counts = _small_table(spark, of=list(shares), blocks=blocks, share=list(shares.values()))
+    schedule = fair_schedule(shares) if shares else []
+    slots = _small_table(spark, slot_of=[name for name, _ in schedule], turn=[j for _, j in schedule], at=list(range(period)))
 
     dealt = docs.select(F.col("doc_id"), source.alias("source"), F.struct(*docs.columns).alias("document"))
     dealt = dealt.join(F.broadcast(counts), F.col("source") == F.col("of"))

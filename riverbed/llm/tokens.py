@@ -7,6 +7,9 @@ keeps the ids of pieces it has met, most of which are frequent words. Arrow
 splits many texts at a time and numbers their distinct words, so only these are
 looked up one by one. Texts with white space outside ASCII or the name of a
 special token are encoded whole.
+
+Python workers live on after a task and serve later steps of a job, so what an
+encoder has freed goes back to the system after every few megabytes of text.
 """
 
 from __future__ import annotations
@@ -29,9 +32,10 @@ CACHED_PIECES = 1_000_000
 _PIECES = re.compile(r"\s*\S+|\s+", re.ASCII)
 _WIDE_SPACE = re.compile("[\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 _SPACE_AFTER_SPACE = tuple(space + " " for space in " \n\t\r\v\f")
-_CHARACTERS_AT_ONCE = 1 << 24
+_CHARACTERS_AT_ONCE = 1 << 22
 _SEPARATORS = "\x1c\x1d\x1e\x1f"  # white space to Python, not to the tokenizers
 _WORDS_AT_ONCE = 128
+_TEXTS_AT_ONCE = 64  # the tokenizer's own results take far more memory than the ids
 
 
 class _Pieces:
@@ -85,6 +89,12 @@ def _strings(column: pa.Array) -> list[str]:
     return column.to_numpy(zero_copy_only=False).tolist()  # much faster than to_pylist
 
 
+def _return_freed_memory() -> None:
+    """Give the system back what Arrow, and Python with its libraries, hold without using it."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 class TextEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids, without adding special tokens.
 
@@ -109,8 +119,11 @@ class TextEncoder:
         self._spaced = _Pieces(self._after_space, marks)
 
     def _whole(self, texts: list[str]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [array("I", encoding.ids).tobytes() for encoding in encodings]
+        ids: list[bytes] = []
+        for at in range(0, len(texts), _TEXTS_AT_ONCE):
+            encodings = self._tokenizer.encode_batch_fast(texts[at : at + _TEXTS_AT_ONCE], add_special_tokens=False)
+            ids += [array("I", encoding.ids).tobytes() for encoding in encodings]
+        return ids
 
     def _alone(self, pieces: list[str]) -> Iterable[tuple[str, bytes]]:
         return zip(pieces, self._whole(pieces))
@@ -146,7 +159,11 @@ class TextEncoder:
             if size >= _CHARACTERS_AT_ONCE:
                 out += self._encode(waiting)
                 waiting, size = [], 0
-        return out + self._encode(waiting) if waiting else out
+                _return_freed_memory()
+        if waiting:
+            out += self._encode(waiting)
+            _return_freed_memory()
+        return out
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         pieces: list[str] = []  # as they stand in the texts

@@ -1,7 +1,10 @@
 """Tokenising by pieces, packing and token files: exact round trips. All texts are made up."""
 
+import multiprocessing
+import os
 import random
 import zlib
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -64,6 +67,28 @@ def test_words_around_a_line_end_are_encoded_many_at_a_time(monkeypatch):
     assert len(asked) <= 3
 
 
+def _encode_much(definition, used):
+    def megabytes():
+        resident, shared = map(int, Path("/proc/self/statm").read_text().split()[1:3])
+        return (resident - shared) * os.sysconf("SC_PAGE_SIZE") / 1e6
+
+    encoder, chance = TextEncoder(definition), random.Random(4)
+    words = ["".join(chance.choices("abcdeiou", k=6)) for _ in range(20_000)]
+    texts = [" ".join(chance.choices(words, k=3_000)) for _ in range(800)]
+    before = megabytes()
+    encoder.encode(texts)
+    used.put(megabytes() - before)
+
+
+def test_an_encoder_keeps_little_memory_after_its_texts():
+    context = multiprocessing.get_context("spawn")  # a process whose memory no other test has used
+    used = context.Queue()
+    process = context.Process(target=_encode_much, args=(tokenizer_definition(packing.TOKENIZER), used))
+    process.start()
+    assert used.get(timeout=300) < 60  # of 17 MB of text
+    process.join()
+
+
 def test_packing_places_every_token_once(documents):
     chance = random.Random(2)
     texts = TEXTS + [" ".join(chance.choices(["one", "two", "three"], k=chance.choice([3, 30, 200]))) for _ in range(300)]
