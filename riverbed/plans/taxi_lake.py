@@ -12,8 +12,9 @@ journal's state and finds the trips that it had added, so none is added twice.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from decimal import Decimal
 from functools import reduce
@@ -24,6 +25,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from riverbed.functions.numbers import EXACT, exact_sum
 from riverbed.plans.taxi import LOAD_MONTH, fact_trips_from, monthly_zone_revenue, register_feeds
+from riverbed.session import scratch_path
 from riverbed.sources.lake import append_partitions, replace_partitions, stored_partition_values
 
 ADDED_BY = "added_by"  # the landed month whose load added a fact row
@@ -159,6 +161,16 @@ def refresh_trips(spark: SparkSession, lake: TaxiLake, zones: DataFrame) -> Data
     return _load(spark, lake, zones, [[month] for month in pending_months(spark, lake)])
 
 
+def _folder(month: dt.datetime) -> str:
+    """The value of :func:`pickup_month` for the trips of a month."""
+    return month.isoformat()[:7]
+
+
+def _in_folders(months: Iterable[dt.datetime]) -> Column:
+    """Whether a row is in the folder of one of ``months``; literal, so that other folders aren't read."""
+    return F.col(LOAD_MONTH).isin(*map(_folder, months))
+
+
 def _by_pickup_month(trips: DataFrame, side: str) -> DataFrame:
     """Revenue of each pickup month, and a count and a sum of row hashes that tell whether two tables differ there."""
     return trips.groupBy(F.date_trunc("month", "pickup_datetime").cast("timestamp_ntz").alias("pickup_month")).agg(
@@ -172,7 +184,8 @@ def repair_trips(spark: SparkSession, target: str, correct: DataFrame, added_by:
 
     ``target`` is a Parquet table in folders by pickup month, as monthly
     refreshes and incremental appends leave it. Months are compared by a sum
-    of row hashes first, which moves no rows. In months that differ, rows are
+    of row hashes first, which moves no rows. For months that differ, the right
+    rows are kept in the shared checkpoint folder, by month. There rows are
     compared on all columns, nulls being equal and copies counting, and those
     months alone are written again; ``added_by`` fills the column of that name
     that refreshed facts have. Returns ``pickup_month``, ``rows_added``,
@@ -180,20 +193,25 @@ def repair_trips(spark: SparkSession, target: str, correct: DataFrame, added_by:
     reports no difference and writes nothing.
     """
     schema = StructType([*correct.schema.fields, StructField(LOAD_MONTH, StringType())])
-    stored = spark.read.schema(schema).parquet(target).select(*correct.columns)
-    months = _by_pickup_month(stored, "before").join(_by_pickup_month(correct, "after"), "pickup_month", "full").collect()
-    differing = [row["pickup_month"] for row in months if row["rows_before"] != row["rows_after"]]
-    changed = _differences(stored, correct, differing) if differing else {}
-
-    rewritten = correct.where(pickup_month().isin(*(f"{month:%Y-%m}" for month in changed)))
-    if added_by is not None:
-        rewritten = rewritten.withColumn(ADDED_BY, F.lit(added_by))
+    stored = spark.read.schema(schema).parquet(target)
+    before, after = _by_pickup_month(stored.drop(LOAD_MONTH), "before"), _by_pickup_month(correct, "after")
+    months = before.join(after, "pickup_month", "full").collect()
+    differing = [row["pickup_month"] for row in months if row["pickup_month"] and row["rows_before"] != row["rows_after"]]
+    changed = {}
+    if differing:
+        kept, differs = scratch_path(spark, "right-trips"), _in_folders(differing)
+        append_partitions(correct.withColumn(LOAD_MONTH, pickup_month()).where(differs), kept, [LOAD_MONTH])
+        right = spark.read.schema(schema).parquet(kept)
+        changed = _differences(stored.where(differs).drop(LOAD_MONTH), right.drop(LOAD_MONTH), differing)
     if changed:
-        replace_partitions(rewritten.withColumn(LOAD_MONTH, pickup_month()), target, [LOAD_MONTH])
+        rewritten = right.where(_in_folders(changed))
+        if added_by is not None:
+            rewritten = rewritten.withColumn(ADDED_BY, F.lit(added_by))
+        replace_partitions(rewritten, target, [LOAD_MONTH])
     for row in months:
         if row["rows_after"] is None and row["pickup_month"] in changed:  # no trip is left to replace the folder's files
-            folder = os.path.join(target, f"{LOAD_MONTH}={row['pickup_month']:%Y-%m}")
-            spark.createDataFrame([], rewritten.schema).write.mode("overwrite").parquet(folder)
+            folder = os.path.join(target, f"{LOAD_MONTH}={_folder(row['pickup_month'])}")
+            spark.createDataFrame([], rewritten.drop(LOAD_MONTH).schema).write.mode("overwrite").parquet(folder)
     report = [
         (row["pickup_month"], *changed.get(row["pickup_month"], (0, 0)), row["revenue_before"] or 0.0, row["revenue_after"] or 0.0)
         for row in months

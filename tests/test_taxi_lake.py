@@ -1,5 +1,6 @@
 """Monthly loads of the taxi lake against a plain replay, and repairs of an incrementally loaded fact."""
 
+import datetime as dt
 import os
 
 import pytest
@@ -109,3 +110,28 @@ def test_repair_makes_the_fact_right(spark, landed):
     again = repair_trips(spark, target, correct).collect()
     assert again and not any(r["rows_added"] or r["rows_removed"] or r["revenue_before"] != r["revenue_after"] for r in again)
     assert _files(target) == after
+
+
+def test_repair_reads_the_right_trips_twice_and_only_folders_that_differ(spark):
+    trips = lambda *rows: spark.createDataFrame([(day and dt.datetime.fromisoformat(day), amount) for day, amount in rows], "pickup_datetime timestamp_ntz, total_amount double")
+    target = os.path.join(scratch_path(spark, "repair-test"), "fact")
+    incremental_append(spark, trips(("1999-02-03", 9.0), ("2024-01-05", 1.0), ("2024-02-05", 2.0), ("2024-02-05", 2.0), ("2024-03-01", None), (None, 4.0)), target)
+    right, seen = trips(("1999-02-03", 8.0), ("2024-01-05", 1.0), ("2024-02-05", 2.0), ("2024-03-01", None), (None, 5.0)), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    before = _files(target)
+    report = repair_trips(spark, target, right.mapInArrow(counted, right.schema)).collect()
+    assert seen.value == 2 * right.count()
+    corrected = {row["pickup_month"]: tuple(row)[1:] for row in report if row["pickup_month"]}
+    assert corrected == {
+        dt.datetime(1999, 2, 1): (1, 1, 9.0, 8.0), dt.datetime(2024, 1, 1): (0, 0, 1.0, 1.0),
+        dt.datetime(2024, 2, 1): (0, 1, 4.0, 2.0), dt.datetime(2024, 3, 1): (0, 0, 0.0, 0.0),
+    }
+    assert sorted(tuple(row)[1:] for row in report if not row["pickup_month"]) == [(0, 0, 0.0, 5.0), (0, 0, 4.0, 0.0)]  # trips without a time stay as they are
+    assert sorted(map(str, read_loaded(spark, target).collect())) == sorted(map(str, right.where("pickup_datetime is not null").union(trips((None, 4.0))).collect()))
+    after = _files(target)
+    assert {path.split("=")[1][:7] for path in before if path not in after} == {"1999-02", "2024-02"}
