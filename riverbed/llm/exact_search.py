Exact search: add up terms that most rows hold in one product

Symptom: exact_search over dense vectors spent most of its CPU time in Python, adding one term at a time to scattered rows.
Evidence: Over 51,282 vectors Python took 1185 of 1525 CPU seconds a GB. A term that nearly all rows of a block hold was still added through its list of rows.
Fix: Terms that at least half of a block's rows hold are kept as full columns, which take no more room than their lists. A query's weights are multiplied with all of them at once, in doubles when the sums are exact in them; rarer terms go through their lists as before.
Effect: at 0.6 GB of input CPU 186 -> 146 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 3695 -> 914 s, shuffle 0.33 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.02 GB, longest task 229 -> 53 s, peak JVM execution memory of a task 107 -> 107 MB; with hot keys, at 0.6 GB of input CPU 181 -> 145 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -3,7 +3,9 @@
 Rows are cut into blocks. A block of stored rows is turned into postings: for
 each term, the rows that hold it and their weights. Every query of a block of
 queries goes through its own terms one after the other and adds the weighted
-postings to a dense array with a score for each stored row. A partition of
+postings to a dense array with a score for each stored row. Terms that at
+least half of the rows hold are kept as full columns, and a query's are added
+up in one product of doubles, which are exact for such numbers. A partition of
 that array yields the block's best rows, and the best of all blocks are merged
 for each query. Nothing is skipped, so the result is exact.
 """
@@ -24,6 +26,7 @@ LEAST_BLOCK_ROWS = 1 << 10
 BLOCKS = 32  # that smaller tables are cut into, for parallel work
 
 _LOWEST = np.iinfo(np.int64).min
+_EXACT = 2.0**52  # doubles hold all whole numbers up to here
 
 
 class Postings:
@@ -35,20 +38,32 @@ class Postings:
         order = np.argsort(terms, kind="stable")
         found, firsts = np.unique(terms[order], return_index=True)
         bounds = [*firsts.tolist(), len(order)]
-        self._by_term = {
-            term: (rows[order[a:b]], weights[order[a:b]]) for term, a, b in zip(found.tolist(), bounds, bounds[1:])
-        }
+        self._largest = max(float(weights.max(initial=0)), -float(weights.min(initial=0)))
+        often = (2 * np.diff(bounds) >= len(ids)) & (self._largest < _EXACT)
+        self._common = {term: column for column, term in enumerate(found[often].tolist())}
+        self._columns = np.zeros((len(self._common), len(ids)))
+        self._by_term = {}
+        for term, a, b in zip(found.tolist(), bounds, bounds[1:]):
+            held, posted = rows[order[a:b]], weights[order[a:b]]
+            if term in self._common:
+                self._columns[self._common[term], held] = posted
+            else:
+                self._by_term[term] = held, posted
 
     def scores(self, terms: list[int], weights: list[int]) -> np.ndarray:
         """The inner product of one query with every row."""
         scores = np.zeros(len(self.ids), np.int64)
+        asked = np.zeros(len(self._columns), np.int64)
         for term, weight in zip(terms, weights):
-            if term in self._by_term:
+            if term in self._common:
+                asked[self._common[term]] += weight
+            elif term in self._by_term:
                 rows, posted = self._by_term[term]
-                if len(rows) == len(scores):
-                    scores += weight * posted
-                else:
-                    scores[rows] += weight * posted
+                scores[rows] += weight * posted
+        if np.abs(asked.astype(float)).sum() * self._largest < _EXACT:
+            return scores + (asked @ self._columns).astype(np.int64)
+        for weight, column in zip(asked.tolist(), self._columns):
+            scores += weight * column.astype(np.int64)
         return scores
 
     def best(self, query_id: int, scores: np.ndarray, k: int) -> np.ndarray:

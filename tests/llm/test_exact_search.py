@@ -1,7 +1,10 @@
 import random
 
+import numpy as np
+import pytest
+
 from riverbed.llm import exact_search
-from riverbed.llm.exact_search import search, whole_number_vectors
+from riverbed.llm.exact_search import Postings, search, whole_number_vectors
 
 SPARSE = "id bigint, terms array<int>, weights array<bigint>, block int, asks string"
 
@@ -41,3 +44,16 @@ def test_vectors_become_whole_numbers(spark):
     rows = [(1, [0.5, -0.001, 0.0]), (2, None), (3, [1.0, None]), (4, [float("nan")]), (5, [float("-inf")]), (6, [])]
     got = whole_number_vectors(spark.createDataFrame(rows, "vec_id bigint, embedding array<float>"))
     assert {row["id"]: (row["terms"], row["weights"]) for row in got.collect()} == {1: ([0, 1], [128, -1]), 6: ([], [])}
+
+
+@pytest.mark.parametrize("largest", [9, 2**30, 2**55])  # sums that doubles hold, then sums and weights that they don't
+def test_terms_of_most_rows_are_added_up_at_once(largest):
+    pick = random.Random(2)
+    rows = [{t: pick.randint(-largest, largest) for t in range(12) if pick.random() < (0.9 if t < 8 else 0.1)} for _ in range(60)]
+    terms, weights = (np.array([x for held in rows for x in part(held)]) for part in (dict.keys, dict.values))
+    postings = Postings(np.arange(60), np.array([*map(len, rows)]), terms, weights)
+    assert sorted(postings._common) == ([] if largest == 2**55 else [*range(8)])
+    for asked in [*rows[:9], {}, {3: 1, 99: 5}]:
+        asked = {t: w % 2**31 - 2**30 if largest == 2**30 else w % 10 for t, w in asked.items()}
+        want = [sum(w * held.get(t, 0) for t, w in asked.items()) for held in rows]
+        assert postings.scores([*asked], [*asked.values()]).tolist() == want
