@@ -15,11 +15,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riverbed.llm.components import connected_components
-from riverbed.llm.parts import map_batches, map_groups, written
+from riverbed.llm.parts import binary_rows, map_batches, map_groups, unpacked, written
 from riverbed.sources.tables import read_table
 
 COSINE = 0.9
@@ -38,9 +39,9 @@ def _tables(rows: int) -> tuple[int, int]:
     return planes, math.ceil(math.log(MISSED) / math.log(1 - agree))
 
 
-def _units(packed: list[bytes], dtype: str) -> np.ndarray:
+def _units(vectors: np.ndarray) -> np.ndarray:
     """Vectors of one length in double precision, scaled to length 1."""
-    vectors = np.stack([np.frombuffer(vector, dtype) for vector in packed]).astype(np.float64)
+    vectors = vectors.astype(np.float64)
     vectors /= np.abs(vectors).max(axis=1, keepdims=True)  # squares of what is left can't overflow
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
@@ -50,18 +51,22 @@ def _coded(dtype: str, planes: int, tables: int):
 
     def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            by_size: dict[int, list[tuple[int, bytes]]] = {}
-            for vec_id, vector in zip(batch["vec_id"].to_pylist(), batch["vector"].to_pylist()):
-                if vec_id is not None and vector and None not in vector and np.isfinite(vector).all() and any(vector):
-                    by_size.setdefault(len(vector), []).append((vec_id, np.array(vector, dtype).tobytes()))
-            for size, rows in by_size.items():
-                ids, packed = zip(*rows)
+            batch = batch.filter(batch["vec_id"].is_valid())
+            sizes = pc.list_value_length(batch["vector"])
+            for size in filter(None, sizes.unique().to_pylist()):
+                rows = batch.filter(pc.equal(sizes, size))
+                vectors = rows["vector"].flatten().to_numpy(zero_copy_only=False).astype(dtype).reshape(-1, size)  # nulls become NaN
+                usable = np.isfinite(vectors).all(axis=1) & vectors.any(axis=1)
+                if not usable.any():
+                    continue
+                vectors, n = vectors[usable], np.count_nonzero(usable)
                 normals = np.random.default_rng(size).standard_normal((size, planes * tables))
-                sides = (_units(packed, dtype) @ normals > 0).reshape(len(rows), tables, planes)
+                sides = (_units(vectors) @ normals > 0).reshape(n, tables, planes)
                 codes = (sides @ (1 << np.arange(planes))).astype(np.int32)
                 yield pa.RecordBatch.from_pydict({
-                    "vec_id": pa.array(ids, pa.int64()), "vector": packed, "size": pa.array([size] * len(ids), pa.int32()),
-                    "codes": pa.array(list(codes), pa.list_(pa.int32())),
+                    "vec_id": rows["vec_id"].filter(pa.array(usable)), "vector": binary_rows(vectors, np.arange(n + 1) * size),
+                    "size": pa.array(np.full(n, size, np.int32)),
+                    "codes": pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * tables), codes.ravel()),
                 })
 
     return coded
@@ -87,8 +92,8 @@ def _compared(dtype: str):
     def compared(group: pa.Table) -> pa.Table:
         table, low, high = (group[name][0].as_py() for name in ("table", "low", "high"))
         ids, copies, block = (group[name].to_numpy() for name in ("vec_id", "copies", "block"))
-        vectors = _units(group["vector"].to_pylist(), dtype)
-        codes = np.stack(group["codes"].to_pylist())[:, :table]
+        vectors = _units(unpacked(group, "vector", dtype).reshape(len(ids), -1))
+        codes = group["codes"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)[:, :table]
         left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
         n_links, root = np.zeros(len(ids), np.int64), np.arange(len(ids))
         for at in range(0, len(left), 256):

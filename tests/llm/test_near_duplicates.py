@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -121,3 +122,22 @@ def test_vectors_of_common_lengths_never_meet(spark):
     rows = [(i, [1.0 + i % 2] * size) for i, size in enumerate([512, 512, 1536, 1536, 512 + 1024 * 2])]
     got = embeddings.near_vectors(spark.createDataFrame(rows, "vec_id bigint, embedding array<float>")).collect()
     assert sorted((r["vec_id"], r["n_links"], r["component_id"]) for r in got) == [(0, 1, 0), (1, 1, 0), (2, 1, 2), (3, 1, 2), (4, 0, 4)]
+
+
+def test_vectors_that_no_cosine_is_defined_for_are_linked_with_nothing(spark):
+    same = [1.0, -0.0, 2.0]
+    odd = [None, [], [0.0, -0.0, 0.0], [1.0, None, 2.0], [1.0, float("inf"), 2.0], [1.0, float("nan"), 2.0], [1.0, 2.0]]
+    rows = [(0, same), (1, same), (None, same), *enumerate(odd, 2), (9, [1e300, 0.0, 2e300])]
+    found = embeddings.near_vectors(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>").coalesce(1)).collect()
+    linked = {0: (2, 0, True), 1: (2, 0, False), 9: (2, 0, False)}
+    want = [(i, *linked.get(i, (0, i, True))) for i in (None, *range(10))]
+    assert sorted(map(str, map(tuple, found))) == sorted(map(str, want))
+
+
+def test_codes_and_vectors_are_whole_columns():
+    rows = pa.table({"vec_id": [5, None, 7, 8], "vector": pa.array([[3, 4], [3, 4], None, [6, 8]], pa.list_(pa.float32()))})
+    coded = pa.Table.from_batches(embeddings._coded("<f4", planes=3, tables=2)(iter(rows.to_batches())))
+    assert coded["vec_id"].to_pylist() == [5, 8] and coded["size"].to_pylist() == [2, 2]
+    assert [np.frombuffer(vector, "<f4").tolist() for vector in coded["vector"].to_pylist()] == [[3, 4], [6, 8]]
+    assert coded["codes"][0] == coded["codes"][1] and len(coded["codes"][0]) == 2
+    assert np.allclose(embeddings._units(np.array([[3, 4], [6, 8]], "<f4")), [0.6, 0.8])
